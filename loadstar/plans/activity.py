@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstar.functions.values import real_number
+from loadstar.runtime import ship_package
 from loadstar.sources.tables import read_table
 
 
@@ -106,6 +107,7 @@ def batch_map(
             for start in range(0, len(arrow_batch), batch_size):
                 yield fn(arrow_batch.iloc[start : start + batch_size])
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck_rows
 from helpers import assert_same_rows
-from loadstar.plans import activity, changes, logs, merges, orders, staging
+from loadstar.plans import activity, changes, exports, logs, merges, objects, orders, staging
 
 CASES = [
     (changes.change_latest_per_order, changes.CHANGE_LATEST_PER_ORDER_SQL, ["order_changes"]),
@@ -39,6 +39,16 @@ CASES = [
     (activity.activity_chunked_totals, activity.ACTIVITY_CHUNKED_TOTALS_SQL, ["activity"]),
     (staging.load_report, staging.LOAD_REPORT_SQL, ["staged_rows"]),
     (logs.sqlstate_transient_flags, logs.SQLSTATE_TRANSIENT_FLAGS_SQL, ["error_log"]),
+    (objects.object_exists, objects.OBJECT_EXISTS_SQL, ["batch_manifest", "landing_files"]),
+    (objects.object_write, objects.OBJECT_WRITE_SQL, ["query_log"]),
+    (objects.object_mirror, objects.OBJECT_MIRROR_SQL, ["batch_manifest", "landing_files"]),
+    (objects.page_object_roundtrip, objects.PAGE_OBJECT_ROUNDTRIP_SQL, ["pages"]),
+    (objects.lake_scan, objects.LAKE_SCAN_SQL, ["activity"]),
+    (exports.query_csv_export, exports.QUERY_CSV_EXPORT_SQL, ["query_log"]),
+    (exports.query_json_export, exports.QUERY_JSON_EXPORT_SQL, ["error_log"]),
+    (exports.document_csv_roundtrip, exports.DOCUMENT_CSV_ROUNDTRIP_SQL, ["documents"]),
+    (exports.bulk_insert, exports.BULK_INSERT_SQL, ["source_orders"]),
+    (exports.frame_insert, exports.FRAME_INSERT_SQL, ["activity"]),
 ]
 
 
