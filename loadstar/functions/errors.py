@@ -18,9 +18,8 @@ code.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exception types that retrying can never help.
@@ -129,7 +128,8 @@ def _col(c) -> Column:
 
 
 def _any_contains(text: Column, markers: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.instr(text, m) > 0 for m in markers])
+    """True when ``text`` contains any marker (one regular expression of quoted literals)."""
+    return text.rlike("|".join(r"\Q" + m.replace(r"\E", r"\E\\E\Q") + r"\E" for m in markers))
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -240,32 +240,43 @@ def backend_verdict(backend, error_type, sqlstate, code, message) -> Column:
     )
 
 
-def classify(
-    backend,
-    error_type,
-    sqlstate,
-    code,
-    message,
+def with_verdict(
+    df: DataFrame,
+    backend: str = "backend",
+    error_type: str = "error_type",
+    sqlstate: str = "sqlstate",
+    code: str = "code",
+    message: str = "message",
     retry_on: Sequence[str] = (),
     never_retry: Sequence[str] = (),
-) -> Column:
-    """A struct ``(retryable boolean, rule string)``: the verdict and the rule that gave it."""
-    t = _col(error_type)
-    state = F.upper(_blank_to_null(_col(sqlstate)))
-    text = F.lower(F.concat_ws(": ", t, _col(message)))
+) -> DataFrame:
+    """``df`` with ``retryable`` (boolean) and ``rule`` (the rule that decided).
+
+    The inputs of the rules are computed once as columns of their own, so
+    each rule reads them instead of re-evaluating them, which keeps the
+    generated code small.
+    """
+    t = F.col(error_type)
+    staged = df.withColumn(
+        "__backend_verdict", backend_verdict(F.col(backend), t, F.col(sqlstate), F.col(code), F.col(message))
+    ).withColumn("__text", F.lower(F.concat_ws(": ", t, F.col(message))))
+    state = F.upper(_blank_to_null(F.col(sqlstate)))
     never = tuple(NEVER_RETRY_TYPES) + tuple(NEVER_RETRY_SUBTYPES) + tuple(never_retry)
-    verdict = backend_verdict(backend, error_type, sqlstate, code, message)
     steps = [
         (t.isin(*never), F.lit(False), "never_retry_type"),
         (t.isin(*retry_on) if retry_on else F.lit(False), F.lit(True), "retry_on_type"),
-        (verdict.isNotNull(), verdict, "backend"),
+        (F.col("__backend_verdict").isNotNull(), F.col("__backend_verdict"), "backend"),
         (state.isin(*TRANSIENT_SQLSTATES) | F.substring(state, 1, 2).isin(*TRANSIENT_SQLSTATE_CLASSES),
          F.lit(True), "transient_sqlstate"),
-        (_any_contains(text, PERMANENT_MARKERS), F.lit(False), "permanent_marker"),
+        (_any_contains(F.col("__text"), PERMANENT_MARKERS), F.lit(False), "permanent_marker"),
         (t.isin(*RETRYABLE_OS_TYPES), F.lit(True), "connection_or_os_type"),
-        (_any_contains(text, TRANSIENT_MARKERS), F.lit(True), "transient_marker"),
+        (_any_contains(F.col("__text"), TRANSIENT_MARKERS), F.lit(True), "transient_marker"),
     ]
-    result = F.struct(F.lit(False).alias("retryable"), F.lit("unknown").alias("rule"))
-    for cond, value, rule in reversed(steps):
-        result = F.when(F.coalesce(cond, F.lit(False)), F.struct(value.alias("retryable"), F.lit(rule).alias("rule"))).otherwise(result)
-    return result
+    rule = F.lit("unknown")
+    for cond, _, name in reversed(steps):
+        rule = F.when(F.coalesce(cond, F.lit(False)), F.lit(name)).otherwise(rule)
+    staged = staged.withColumn("rule", rule)
+    retryable = F.lit(False)
+    for _, value, name in reversed(steps):
+        retryable = F.when(F.col("rule") == name, value).otherwise(retryable)
+    return staged.withColumn("retryable", retryable.cast("boolean")).drop("__backend_verdict", "__text")

@@ -100,18 +100,12 @@ FROM error_log
 def classified_errors(errors_log: DataFrame, connections: DataFrame, retry_on=(), never_retry=()) -> DataFrame:
     """Each error with its connection's backend, a verdict and the deciding rule."""
     conns = connections.select(F.col("name").alias("connection"), "backend")
-    with_backend = join_small(errors_log, conns, "connection", "left")
-    verdict = errors.classify("backend", "error_type", "sqlstate", "code", "message", retry_on, never_retry)
-    return with_backend.select(
-        "id",
-        "connection",
-        errors.canonical_backend("backend").alias("backend"),
-        "error_type",
-        "sqlstate",
-        "code",
-        "occurred_at",
-        verdict["retryable"].alias("retryable"),
-        verdict["rule"].alias("rule"),
+    with_backend = join_small(errors_log, conns, "connection", "left").withColumn(
+        "backend", errors.canonical_backend("backend")
+    )
+    judged = errors.with_verdict(with_backend, retry_on=retry_on, never_retry=never_retry)
+    return judged.select(
+        "id", "connection", "backend", "error_type", "sqlstate", "code", "occurred_at", "retryable", "rule"
     )
 
 

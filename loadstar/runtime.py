@@ -57,14 +57,17 @@ def local_path(path: str) -> str:
     return path
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Zips the package once on the driver and registers the zip with
     ``addPyFile``; Spark serves it to every executor.
     """
-    conf_key = "loadstar.shipped"
-    if spark.conf.get(conf_key, "false") == "true":
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="loadstar-package-"), "loadstar.zip")
@@ -75,4 +78,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
-    spark.conf.set(conf_key, "true")
+    _SHIPPED.add(app)
