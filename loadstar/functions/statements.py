@@ -20,13 +20,20 @@ DDL_WORDS = (
 # First words of statements that return rows.
 ROW_RETURNING_WORDS = ("select", "with", "show", "describe", "desc", "explain", "pragma", "values")
 
-# Whitespace as Python's str.split() sees it: Unicode spaces plus \x1c-\x1f.
-_WS = r"[\s\x{1c}-\x{1f}]"
+# Whitespace as Python's str.split() sees it, spelled out so the regex engine
+# needs no Unicode class lookups: ASCII spaces and controls \t-\r, \x1c-\x1f,
+# and the Unicode space separators.
+_WS_CHARS = r"\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_WS = "[" + _WS_CHARS + "]"
 # A leftover str.format / f-string placeholder such as {} or {name}.
 FORMAT_BRACES = r"(?U)\{[\p{L}\p{N}_]*\}"
-# A quoted string literal sitting where a bind parameter belongs.
+# A quoted string literal sitting where a bind parameter belongs: after a
+# comparison (=, <>, !=, <=, >=, <, >; each ends in one of = < >, which is
+# enough to find a match) or after a whole word LIKE, ILIKE or IN.
+_NOT_WORD = r"[\p{L}\p{N}_]"
 INTERPOLATED_LITERAL = (
-    r"(?iU)(?:=|<>|!=|<=|>=|<|>|\bLIKE\b|\bILIKE\b|\bIN\b)" + _WS + r"*\(?" + _WS + r"*'[^']*'"
+    r"(?i)(?:[=<>]|(?<!" + _NOT_WORD + r")(?:LIKE|ILIKE|IN)(?!" + _NOT_WORD + r"))"
+    + _WS + r"*\(?" + _WS + r"*'[^']*'"
 )
 SNIPPET_LIMIT = 160
 
@@ -37,35 +44,39 @@ def _col(c) -> Column:
 
 def first_word(sql) -> Column:
     """The first whitespace-separated word, lower-cased; '' for a blank statement."""
-    return F.lower(F.regexp_extract(_col(sql), r"(?U)^" + _WS + r"*([^\s\x{1c}-\x{1f}]+)", 1))
+    return F.lower(F.regexp_extract(_col(sql), "^" + _WS + "*([^" + _WS_CHARS + "]+)", 1))
 
 
 def is_blank(sql) -> Column:
-    return _col(sql).rlike(r"(?U)^" + _WS + r"*$")
+    return _col(sql).rlike("^" + _WS + "*$")
 
 
-def returns_rows(sql) -> Column:
-    return first_word(sql).isin(*ROW_RETURNING_WORDS)
+def returns_rows(sql=None, word=None) -> Column:
+    word = first_word(sql) if word is None else _col(word)
+    return word.isin(*ROW_RETURNING_WORDS)
 
 
-def unsafe_reason(sql, n_params) -> Column:
-    """'braces', 'literal' or null (also null for unchecked statements)."""
+def unsafe_reason(sql, n_params, word=None) -> Column:
+    """'braces', 'literal' or null (also null for unchecked statements).
+
+    ``word`` may pass the statement's first word when it is already computed.
+    """
     sql = _col(sql)
-    unchecked = (
-        (F.coalesce(_col(n_params), F.lit(0)) > 0) | is_blank(sql) | first_word(sql).isin(*DDL_WORDS)
-    )
+    word = first_word(sql) if word is None else _col(word)
+    # A blank statement has no first word.
+    unchecked = (F.coalesce(_col(n_params), F.lit(0)) > 0) | (word == "") | word.isin(*DDL_WORDS)
     return (
         F.when(unchecked, F.lit(None).cast("string"))
-        .when(sql.rlike(FORMAT_BRACES), F.lit("braces"))
-        .when(sql.rlike(INTERPOLATED_LITERAL), F.lit("literal"))
+        .when((F.instr(sql, "{") > 0) & sql.rlike(FORMAT_BRACES), F.lit("braces"))
+        .when((F.instr(sql, "'") > 0) & sql.rlike(INTERPOLATED_LITERAL), F.lit("literal"))
     )
 
 
 def snippet(sql, limit: int = SNIPPET_LIMIT) -> Column:
     """One line: whitespace runs collapsed, ends trimmed, cut to ``limit`` with '...'."""
-    flat = F.regexp_replace(
-        F.regexp_replace(_col(sql), r"(?U)" + _WS + r"+", " "), r"^ | $", ""
-    )
+    # Runs of two or more, and single whitespace other than a space, become
+    # one space; the ends then hold at most one space each.
+    flat = F.trim(F.regexp_replace(_col(sql), _WS + "{2,}|[" + _WS_CHARS + "&&[^ ]]", " "))
     return F.when(
         F.char_length(flat) > limit, F.concat(F.substring(flat, 1, limit - 3), F.lit("..."))
     ).otherwise(flat)

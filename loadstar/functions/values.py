@@ -54,7 +54,8 @@ def to_cents(amount) -> Column:
 def strip_whitespace(c) -> Column:
     """Text without leading and trailing whitespace, Unicode spaces included
     (as Python's ``str.strip`` removes them)."""
-    return F.regexp_replace(_col(c), r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", "")
+    ws = r"[\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
 
 
 def region_key(region) -> Column:

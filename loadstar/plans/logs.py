@@ -18,13 +18,15 @@ from loadstar.sources.tables import read_table
 
 def audited_statements(log: DataFrame) -> DataFrame:
     """Per statement: flagged, the reason, whether it returns rows, and a snippet."""
-    reason = statements.unsafe_reason("sql", "n_params")
-    return log.select(
+    judged = log.withColumn("__word", statements.first_word("sql")).withColumn(
+        "reason", statements.unsafe_reason("sql", "n_params", "__word")
+    )
+    return judged.select(
         "id",
         "connection",
-        reason.isNotNull().alias("flagged"),
-        reason.alias("reason"),
-        statements.returns_rows("sql").alias("returns_rows"),
+        F.col("reason").isNotNull().alias("flagged"),
+        "reason",
+        statements.returns_rows(word="__word").alias("returns_rows"),
         statements.snippet("sql").alias("snippet"),
     )
 

@@ -38,9 +38,8 @@ class LakeTable:
     def create(cls, spark: SparkSession, name: str, root: str, schema: StructType) -> "LakeTable":
         """Create an empty table with a fixed definition under ``root``."""
         table = cls(spark, name, root)
-        first = table._new_version_path()
-        spark.createDataFrame([], schema).write.parquet(first)
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION {_sql_string(first)}")
+        # A catalog call, not a job: the table starts empty at its first location.
+        spark.catalog.createTable(name, path=table._new_version_path(), source="parquet", schema=schema)
         return table
 
     @classmethod
