@@ -104,6 +104,7 @@ def upsert(
     update_columns: Sequence[str] | None = None,
     defaults: dict[str, Column] | None = None,
     action_column: str | None = None,
+    keys_never_null: bool = False,
 ) -> DataFrame:
     """The target after applying ``changes`` one by one in ``order_by`` order.
 
@@ -120,6 +121,9 @@ def upsert(
     - A change whose key holds a NULL never matches, so it is inserted as is.
     - ``action_column``, when given, names an added column holding 'insert',
       'update' or 'keep' for each output row.
+    - ``keys_never_null``: the caller has already removed changes with a NULL
+      key part, so the second pass over the changes that inserts them is
+      skipped.
     """
     target_cols = target.columns
     if columns is None:
@@ -138,7 +142,7 @@ def upsert(
     for k in keys:
         cond = F.col(k).isNull()
         null_key = cond if null_key is None else (null_key | cond)
-    keyed = changes.filter(~null_key)
+    keyed = changes if keys_never_null else changes.filter(~null_key)
     loose = changes.filter(null_key)
 
     # max_by / min_by need a non-empty struct; a key column stands in.
@@ -173,7 +177,10 @@ def upsert(
             action = action.when(in_c, F.lit("update"))
         out.append(action.otherwise(F.lit("keep")).alias(action_column))
         loose_cols.append(F.lit("insert").alias(action_column))
-    return joined.select(*out).unionByName(loose.select(*loose_cols))
+    merged = joined.select(*out)
+    if keys_never_null:
+        return merged
+    return merged.unionByName(loose.select(*loose_cols))
 
 
 def insert_if_absent(

@@ -54,6 +54,7 @@ def next_orders_state(target: DataFrame, changes: DataFrame, action_column: str
         order_by=APPLY_ORDER,
         columns=TARGET_COLUMNS,
         action_column=action_column,
+        keys_never_null=True,
     )
 
 
@@ -173,6 +174,7 @@ def upsert_amounts(target: DataFrame, valid: DataFrame) -> DataFrame:
         order_by=APPLY_ORDER,
         columns=TARGET_COLUMNS,
         update_columns=["amount", "is_cancelled"],
+        keys_never_null=True,
     )
 
 
