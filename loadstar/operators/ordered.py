@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstar.runtime import checkpoint_root
+
 _PID = "__range_part"
 
 
@@ -21,6 +23,7 @@ def min_over_later(
     greater ``order_col`` (null for the last row). ``order_col`` must be unique.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling; checkpointing fixes them so that a
     # recomputed task sees the same partition ids.
