@@ -155,25 +155,29 @@ def sync_table(spark: SparkSession, orders: DataFrame, root: str) -> LakeTable:
     return table
 
 
-def apply_newer_changes(target: DataFrame, valid_changes: DataFrame) -> DataFrame:
-    """Upsert changes whose (batch_id, seq) is later than what each key holds.
+_VALUES = ["customer", "region", "amount", "is_cancelled", "status", "loaded_at"]
 
-    A late change never overwrites a later one, and re-applying a change
-    already held is a no-op, so a replayed micro-batch changes nothing.
-    """
+
+def latest_per_key(valid_changes: DataFrame) -> DataFrame:
+    """Valid changes collapsed to the latest per order, with its (batch_id, seq)."""
     stamped = valid_changes.select(
         "order_id", "customer", "region", "amount", "is_cancelled", "status",
         F.col("arrived_at").alias("loaded_at"),
         F.col("batch_id").alias("applied_batch_id"),
         F.col("seq").alias("applied_seq"),
     )
-    collapsed = merge.collapse_changes(
-        stamped,
-        ["order_id"],
-        ORDER_POSITION,
-        ["customer", "region", "amount", "is_cancelled", "status", "loaded_at", *ORDER_POSITION],
-    ).withColumn("__c", F.lit(True))
-    joined = target.withColumn("__t", F.lit(True)).join(collapsed, "order_id", "full_outer")
+    collapsed = merge.collapse_changes(stamped, ["order_id"], ORDER_POSITION, [*_VALUES, *ORDER_POSITION])
+    return collapsed.select("order_id", *[F.col(f"__last.{c}").alias(c) for c in [*_VALUES, *ORDER_POSITION]])
+
+
+def apply_newer(target: DataFrame, collapsed: DataFrame) -> DataFrame:
+    """Upsert collapsed changes whose (batch_id, seq) is later than what each key holds.
+
+    A late change never overwrites a later one, and re-applying a change
+    already held is a no-op, so applying the same changes twice changes nothing.
+    """
+    latest = latest_per_key_of_collapsed(collapsed).withColumn("__c", F.lit(True))
+    joined = target.withColumn("__t", F.lit(True)).join(latest, "order_id", "full_outer")
     incoming = F.struct(F.col("__last.applied_batch_id"), F.col("__last.applied_seq"))
     held = F.struct(F.col("applied_batch_id"), F.col("applied_seq"))
     take = F.col("__c").isNotNull() & (
@@ -188,6 +192,11 @@ def apply_newer_changes(target: DataFrame, valid_changes: DataFrame) -> DataFram
     return joined.select(*cols)
 
 
+def latest_per_key_of_collapsed(collapsed: DataFrame) -> DataFrame:
+    """Collapsed change sets (from several micro-batches) reduced to one row per key."""
+    return merge.collapse_changes(collapsed, ["order_id"], ORDER_POSITION, [*_VALUES, *ORDER_POSITION])
+
+
 def sync_orders(
     spark: SparkSession,
     source_dir: str,
@@ -197,19 +206,25 @@ def sync_orders(
 ) -> DataFrame:
     """Upsert each micro-batch of a change stream into the orders lake table.
 
-    Invalid changes (null key or NOT NULL column) go to a per-batch
-    quarantine. The table keeps the applied (batch_id, seq) per key; each
-    micro-batch publishes the table's next version atomically. Returns the
+    Each micro-batch is split into valid and invalid changes (null key or
+    NOT NULL column; those go to a per-batch quarantine), and its valid
+    changes, collapsed to the latest per key with their (batch_id, seq), are
+    written to the table's change log under the batch id. That costs work in
+    proportion to the micro-batch, not to the table. When the stream has
+    caught up, the log is compacted into the table's next version in one
+    atomic publish; a key takes a logged change only when it is later than
+    the one it holds, so late batches and replays are harmless. Returns the
     table's rows without the position columns.
     """
     schema = spark.read.parquet(source_dir).schema
     changes = _source(spark, source_dir, schema, max_files)
     quarantine = f"{paths.output}/quarantine"
+    log = f"{paths.output}/change_log"
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         split = merge.split_valid(batch, merge.not_null_rules("order_id", REQUIRED))
         _write_epoch(split.invalid.dropDuplicates(["change_id"]), quarantine, epoch)
-        table.publish(apply_newer_changes(orders_with_positions(table.read()), split.valid))
+        _write_epoch(latest_per_key(split.valid), log, epoch)
 
     query = (
         changes.writeStream.option("checkpointLocation", f"{paths.checkpoint}/orders")
@@ -218,9 +233,25 @@ def sync_orders(
         .start()
     )
     _run(query)
+    compact_change_log(spark, table, log)
     return table.read().drop(*ORDER_POSITION)
 
 
+def compact_change_log(spark: SparkSession, table: LakeTable, log: str) -> None:
+    """Publish the table with every logged change applied.
+
+    Compaction is idempotent (only later changes apply), so a failure after
+    the publish and before the next one simply re-applies the same log.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        logged = spark.read.parquet(log).drop("batch")
+    except AnalysisException:
+        return
+    table.publish(apply_newer(orders_with_positions(table.read()), logged))
+
+
 def load_landing_stream(
     spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = 1
 ) -> DataFrame:
