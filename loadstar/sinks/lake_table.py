@@ -26,20 +26,42 @@ def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _schema_ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 @dataclass
 class LakeTable:
-    """A catalog table over Parquet folders, one folder per published version."""
+    """A catalog table over Parquet folders, one folder per published version.
+
+    ``bucket_by`` = (key column, number of buckets) stores every version
+    hash-bucketed and sorted on the key. Joins and aggregations on the key
+    then read the table already partitioned, so a merge shuffles only the
+    changes, not the (much larger) table.
+    """
 
     spark: SparkSession
     name: str
     root: str
+    bucket_by: tuple[str, int] | None = None
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, root: str, schema: StructType) -> "LakeTable":
+    def create(
+        cls, spark: SparkSession, name: str, root: str, schema: StructType, bucket_by: tuple[str, int] | None = None
+    ) -> "LakeTable":
         """Create an empty table with a fixed definition under ``root``."""
-        table = cls(spark, name, root)
-        # A catalog call, not a job: the table starts empty at its first location.
-        spark.catalog.createTable(name, path=table._new_version_path(), source="parquet", schema=schema)
+        table = cls(spark, name, root, bucket_by)
+        first = table._new_version_path()
+        if bucket_by is None:
+            # A catalog call, not a job: the table starts empty at its first location.
+            spark.catalog.createTable(name, path=first, source="parquet", schema=schema)
+        else:
+            key, n = bucket_by
+            spark.sql(
+                f"CREATE TABLE {_quote(name)} ({_schema_ddl(schema)}) USING parquet "
+                f"CLUSTERED BY ({_quote(key)}) SORTED BY ({_quote(key)}) INTO {int(n)} BUCKETS "
+                f"LOCATION {_sql_string(first)}"
+            )
         return table
 
     @classmethod
@@ -81,7 +103,15 @@ class LakeTable:
         if observation is not None:
             conformed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
         path = self._new_version_path()
-        conformed.write.parquet(path)
+        if self.bucket_by is None:
+            conformed.write.parquet(path)
+        else:
+            # Bucketed files are written through a throwaway external table
+            # entry; dropping the entry leaves the files for the new version.
+            key, n = self.bucket_by
+            staging = f"{self.name}__v{uuid.uuid4().hex[:8]}"
+            conformed.write.format("parquet").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(staging)
+            self.spark.sql(f"DROP TABLE {_quote(staging)}")
         self.spark.sql(f"ALTER TABLE {_quote(self.name)} SET LOCATION {_sql_string(path)}")
         self.spark.catalog.refreshTable(self.name)
         return path
