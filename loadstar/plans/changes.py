@@ -123,6 +123,21 @@ FROM order_changes
 WHERE order_id IS NULL OR customer IS NULL OR region IS NULL OR amount IS NULL OR is_cancelled IS NULL
 """
 
+
+def rejections_per_batch(changes: DataFrame) -> DataFrame:
+    """Per batch and reason: distinct changes the orders target would refuse."""
+    return change_rejections(changes).groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_changes"))
+
+
+def change_rejections_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes of each batch cannot be applied, by first broken rule."""
+    return rejections_per_batch(read_table(spark, data_dir, "order_changes"))
+
+
+CHANGE_REJECTIONS_PER_BATCH_SQL = (
+    "SELECT batch_id, reason, count(*) AS n_changes FROM (" + NULL_KEY_QUARANTINE_SQL + ") GROUP BY batch_id, reason"
+)
+
 _DAY_MICROS = 24 * 3600 * 1_000_000
 
 

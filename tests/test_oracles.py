@@ -17,6 +17,7 @@ CASES = [
     (changes.late_change_report, changes.LATE_CHANGE_REPORT_SQL, ["order_changes"]),
     (changes.target_key_audit, changes.TARGET_KEY_AUDIT_SQL, ["clean_orders"]),
     (changes.batch_reconcile, changes.BATCH_RECONCILE_SQL, ["order_changes", "batch_manifest"]),
+    (changes.change_rejections_per_batch, changes.CHANGE_REJECTIONS_PER_BATCH_SQL, ["order_changes"]),
     (merges.order_change_upsert, merges.NEXT_ORDERS_STATE_SQL, ["clean_orders", "order_changes"]),
     (merges.customer_order_totals, merges.CUSTOMER_ORDER_TOTALS_SQL, ["clean_orders", "order_changes"]),
     (merges.upsert_columns, merges.UPSERT_COLUMNS_SQL, ["clean_orders", "order_changes"]),
