@@ -85,9 +85,13 @@ def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_fi
     )
     _run(query)
     latest = _latest_per_key(spark, out, ["kind", "user_id"], ["n"])
-    return latest.groupBy("kind").agg(
+    counts = latest.groupBy("kind").agg(
         F.sum("n").cast("bigint").alias("n_events"), F.count(F.lit(1)).alias("n_users")
     )
+    # The counts table is rewritten whole after each run; it is small (one row per kind).
+    counts_path = f"{paths.output}/kind_counts/{uuid.uuid4().hex}"
+    counts.write.parquet(counts_path)
+    return spark.read.parquet(counts_path)
 
 
 def classify_error_stream(
