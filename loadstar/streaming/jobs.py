@@ -88,7 +88,7 @@ def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_fi
     counts = latest.groupBy("kind").agg(
         F.sum("n").cast("bigint").alias("n_events"), F.count(F.lit(1)).alias("n_users")
     )
-    # The counts table is rewritten whole after each run; it is small (one row per kind).
+    # Each run writes the current counts (one row per kind) as a new folder.
     counts_path = f"{paths.output}/kind_counts/{uuid.uuid4().hex}"
     counts.write.parquet(counts_path)
     return spark.read.parquet(counts_path)

@@ -3,7 +3,6 @@
 import random
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from loadstar.operators.ordered import min_over_later
