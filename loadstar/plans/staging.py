@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.functions.values import is_integer_text, is_decimal_text, text_to_bigint, text_to_double
+from loadstar.operators.joins import join_small
 from loadstar.runtime import new_run_dir, unique_name
 from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table
@@ -216,12 +217,17 @@ def resumable_load(staged: DataFrame, run_dir: str, chunk_size: int = 1000) -> L
     judged_path = f"{run_dir}/judged"
     judged.write.parquet(judged_path)
     judged = spark.read.parquet(judged_path)
-    first_bad = (
+    first_bad_path = f"{run_dir}/first_bad"
+    (
         judged.filter(F.col("reason").isNotNull())
         .groupBy("load_id")
         .agg(F.min_by(F.struct("row_index", "reason"), F.col("row_index")).alias("bad"))
+        .write.parquet(first_bad_path)
     )
-    tagged = judged.join(first_bad, "load_id", "left").withColumn(
+    # One row per load: broadcast when the number of loads is small, so a
+    # load holding most rows does not become one skewed join partition.
+    first_bad = spark.read.parquet(first_bad_path)
+    tagged = join_small(judged, first_bad, "load_id", "left").withColumn(
         "__stop_chunk", F.floor(F.col("bad.row_index") / F.lit(chunk_size))
     )
     written = F.col("__stop_chunk").isNull() | (F.col("chunk_id") < F.col("__stop_chunk"))
@@ -279,9 +285,11 @@ def load_to_completion(staged: DataFrame, run_dir: str, chunk_size: int = 1000)
     attempts_path = f"{run_dir}/attempts"
     attempts.write.parquet(attempts_path)
 
-    last_bad_chunk = bad.groupBy("load_id").agg(F.max("chunk_id").alias("__last_bad_chunk"))
+    last_bad_path = f"{run_dir}/last_bad_chunk"
+    bad.groupBy("load_id").agg(F.max("chunk_id").alias("__last_bad_chunk")).write.parquet(last_bad_path)
+    last_bad_chunk = spark.read.parquet(last_bad_path)
     summary = (
-        judged.join(last_bad_chunk, "load_id", "left")
+        join_small(judged, last_bad_chunk, "load_id", "left")
         .groupBy("load_id")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
