@@ -1,4 +1,4 @@
-"""Upsert family: the reference cases, odd rows, and a differential check
+"""Upsert family: the classic cases, odd rows, and a differential check
 against SQLite applying the same changes one statement at a time."""
 
 import random
