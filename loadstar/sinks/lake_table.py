@@ -69,7 +69,9 @@ class LakeTable:
         """Register existing Parquet data at ``current`` as the table's first
         version; later versions go under ``root``. ``current`` is only read."""
         spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION {_sql_string(current)}")
-        return cls(spark, name, root)
+        table = cls(spark, name, root)
+        table._read_only = current
+        return table
 
     def _new_version_path(self) -> str:
         return f"{self.root.rstrip('/')}/v-{uuid.uuid4().hex}"
@@ -133,6 +135,10 @@ class LakeTable:
         Spark's file commit protocol makes the append exactly-once even when
         tasks are retried: only committed task output becomes visible.
         """
+        if getattr(self, "_read_only", None) is not None and self.location().rstrip("/").endswith(
+            self._read_only.rstrip("/").split(":", 1)[-1]
+        ):
+            raise ValueError(f"{self.name} still reads adopted data; publish a version before appending")
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         df.select(*cols).write.mode("append").insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
