@@ -8,6 +8,7 @@ rewrites the same objects.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,29 @@ def _filesystem(root: str):
     return fs.LocalFileSystem(), local_path(root).rstrip("/")
 
 
+class _Output:
+    """An object being written. On file systems with atomic rename (local,
+    HDFS) it is written under a private name and renamed into place when
+    closed, so a concurrent or failed task attempt never leaves a partial
+    object; object stores make a put visible only when it completes."""
+
+    def __init__(self, filesystem, target: str):
+        from pyarrow import fs as pafs
+
+        self.filesystem, self.target = filesystem, target
+        renames = isinstance(filesystem, (pafs.LocalFileSystem, pafs.HadoopFileSystem))
+        self.path = f"{target}.{uuid.uuid4().hex}.part" if renames else target
+        self.stream = filesystem.open_output_stream(self.path)
+
+    def write(self, data: bytes) -> None:
+        self.stream.write(data)
+
+    def close(self) -> None:
+        self.stream.close()
+        if self.path != self.target:
+            self.filesystem.move(self.path, self.target)
+
+
 @dataclass(frozen=True)
 class ObjectStore:
     """An object store rooted at ``root``."""
@@ -86,7 +110,7 @@ class ObjectStore:
                     filesystem.create_dir(parent, recursive=True)
                     made.add(parent)
                 skip = (not overwrite) and filesystem.get_file_info(target).type != pafs.FileType.NotFound
-                current.update(path=path, skip=skip, stream=None if skip else filesystem.open_output_stream(target))
+                current.update(path=path, skip=skip, stream=None if skip else _Output(filesystem, target))
 
             for batch in batches:
                 cols = batch.to_pydict()
@@ -161,15 +185,16 @@ class ObjectStore:
                     target = f"{base}/{store.location(path)}"
                     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                     total = 0
-                    with filesystem.open_output_stream(target) as out:
-                        for part in part_paths:
-                            with filesystem.open_input_stream(f"{base}/{store.location(part)}") as src:
-                                while True:
-                                    chunk = src.read(_COPY_BUFFER)
-                                    if not chunk:
-                                        break
-                                    out.write(chunk)
-                                    total += len(chunk)
+                    out = _Output(filesystem, target)
+                    for part in part_paths:
+                        with filesystem.open_input_stream(f"{base}/{store.location(part)}") as src:
+                            while True:
+                                chunk = src.read(_COPY_BUFFER)
+                                if not chunk:
+                                    break
+                                out.write(chunk)
+                                total += len(chunk)
+                    out.close()
                     out_paths.append(path)
                     sizes.append(total)
                 yield pa.RecordBatch.from_pydict(
