@@ -242,18 +242,29 @@ def sync_orders(
 
 
 def compact_change_log(spark: SparkSession, table: LakeTable, log: str) -> None:
-    """Publish the table with every logged change applied.
+    """Publish the table with the logged changes not compacted yet applied.
 
-    Compaction is idempotent (only later changes apply), so a failure after
-    the publish and before the next one simply re-applies the same log.
+    Each compaction records the last batch id it covered. Compaction is
+    idempotent (only later changes apply), so a failure after the publish and
+    before the record simply applies the same batches again next time.
     """
     from pyspark.errors import AnalysisException
 
+    marks = f"{log}_compacted"
     try:
-        logged = spark.read.parquet(log).drop("batch")
+        logged = spark.read.parquet(log)
     except AnalysisException:
         return
-    table.publish(apply_newer(orders_with_positions(table.read()), logged))
+    try:
+        done = spark.read.parquet(marks).agg(F.max("through")).first()[0]
+    except AnalysisException:
+        done = None
+    pending = logged if done is None else logged.filter(F.col("batch") > done)
+    through = pending.agg(F.max("batch")).first()[0]
+    if through is None:
+        return
+    table.publish(apply_newer(orders_with_positions(table.read()), pending.drop("batch")))
+    spark.createDataFrame([(int(through),)], "through bigint").write.mode("append").parquet(marks)
 
 
 def load_landing_stream(
