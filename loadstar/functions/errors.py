@@ -128,8 +128,11 @@ def _col(c) -> Column:
 
 
 def _any_contains(text: Column, markers: Sequence[str]) -> Column:
-    """True when ``text`` contains any marker (one regular expression of quoted literals)."""
-    return text.rlike("|".join(r"\Q" + m.replace(r"\E", r"\E\\E\Q") + r"\E" for m in markers))
+    """True when ``text`` contains any marker (plain substring searches)."""
+    found = text.contains(markers[0])
+    for m in markers[1:]:
+        found = found | text.contains(m)
+    return found
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -163,13 +166,20 @@ def _verdict(rules: Sequence[tuple[Column, bool]]) -> Column:
 
 def backend_verdict(backend, error_type, sqlstate, code, message) -> Column:
     """The backend's own opinion: true, false, or null for none."""
-    b = canonical_backend(backend)
-    t = _col(error_type)
-    state = F.upper(_blank_to_null(_col(sqlstate)))
-    vendor = _blank_to_null(_col(code))
     msg = _col(message)
+    return _backend_verdict(
+        canonical_backend(backend),
+        _col(error_type),
+        F.upper(_blank_to_null(_col(sqlstate))),
+        _blank_to_null(_col(code)),
+        F.lower(msg),
+        F.upper(msg),
+    )
+
 
-    lowered = F.lower(msg)
+def _backend_verdict(b: Column, t: Column, state: Column, vendor: Column, lowered: Column, text: Column) -> Column:
+    """The verdict from already normalised inputs: canonical backend, type,
+    upper-case SQLSTATE, vendor code, and the message in lower and upper case."""
     sqlite = (
         F.when(t.isin("IntegrityError", "ProgrammingError", "NotSupportedError"), F.lit(False))
         .when(t == "OperationalError", (F.instr(lowered, "locked") > 0) | (F.instr(lowered, "busy") > 0))
@@ -196,13 +206,14 @@ def backend_verdict(backend, error_type, sqlstate, code, message) -> Column:
 
     ora = F.regexp_extract(F.upper(F.coalesce(vendor, F.lit(""))), r"^(?:ORA-)?([0-9]+)$", 1)
     ora_code = F.when(ora != "", ora.try_cast("int"))
-    text = F.upper(msg)
+    # Every "ORA-nnnnn" in the message, found in one scan.
+    mentioned = F.regexp_extract_all(text, F.lit(r"ORA-([0-9]{5})"), 1)
     oracle = _verdict([
         (ora_code.isin(*ORACLE_RETRYABLE_CODES), True),
         (ora_code.isin(*ORACLE_PERMANENT_CODES), False),
-        (_any_contains(text, [f"ORA-{n:05d}" for n in ORACLE_RETRYABLE_CODES]), True),
-        (_any_contains(text, [f"ORA-{n:05d}" for n in ORACLE_PERMANENT_CODES]), False),
-        ((F.instr(text, "DPY-4011") > 0) | (F.instr(text, "DPY-6005") > 0), True),
+        (F.arrays_overlap(mentioned, F.array(*[F.lit(f"{n:05d}") for n in ORACLE_RETRYABLE_CODES])), True),
+        (F.arrays_overlap(mentioned, F.array(*[F.lit(f"{n:05d}") for n in ORACLE_PERMANENT_CODES])), False),
+        (text.contains("DPY-4011") | text.contains("DPY-6005"), True),
     ])
 
     sf_raw = F.coalesce(vendor, state)
@@ -211,7 +222,7 @@ def backend_verdict(backend, error_type, sqlstate, code, message) -> Column:
     ).otherwise(sf_raw)
     sf_stripped = F.regexp_replace(sf_code, r"^0+", "")
     sf_retry_stripped = sorted({c.lstrip("0") for c in SNOWFLAKE_RETRYABLE_CODES})
-    token_expired = (F.instr(F.lower(msg), "token") > 0) & (F.instr(F.lower(msg), "expired") > 0)
+    token_expired = lowered.contains("token") & lowered.contains("expired")
     snowflake = _verdict([
         (sf_code.isin(*SNOWFLAKE_RETRYABLE_CODES) | sf_stripped.isin(*sf_retry_stripped), True),
         (sf_code.isin(*SNOWFLAKE_PERMANENT_CODES), False),
@@ -257,9 +268,22 @@ def with_verdict(
     generated code small.
     """
     t = F.col(error_type)
-    staged = df.withColumn(
-        "__backend_verdict", backend_verdict(F.col(backend), t, F.col(sqlstate), F.col(code), F.col(message))
+    # Normalised inputs first, each computed once and read by every rule.
+    inputs = df.select(
+        "*",
+        canonical_backend(F.col(backend)).alias("__b"),
+        F.upper(_blank_to_null(F.col(sqlstate))).alias("__state"),
+        _blank_to_null(F.col(code)).alias("__vendor"),
+        F.lower(F.col(message)).alias("__lower"),
+        F.upper(F.col(message)).alias("__upper"),
+    )
+    staged = inputs.withColumn(
+        "__backend_verdict",
+        _backend_verdict(F.col("__b"), t, F.col("__state"), F.col("__vendor"), F.col("__lower"), F.col("__upper")),
     ).withColumn("__text", F.lower(F.concat_ws(": ", t, F.col(message))))
+    staged = staged.withColumn("__permanent_marker", _any_contains(F.col("__text"), PERMANENT_MARKERS)).withColumn(
+        "__transient_marker", _any_contains(F.col("__text"), TRANSIENT_MARKERS)
+    )
     state = F.upper(_blank_to_null(F.col(sqlstate)))
     never = tuple(NEVER_RETRY_TYPES) + tuple(NEVER_RETRY_SUBTYPES) + tuple(never_retry)
     steps = [
@@ -268,9 +292,9 @@ def with_verdict(
         (F.col("__backend_verdict").isNotNull(), F.col("__backend_verdict"), "backend"),
         (state.isin(*TRANSIENT_SQLSTATES) | F.substring(state, 1, 2).isin(*TRANSIENT_SQLSTATE_CLASSES),
          F.lit(True), "transient_sqlstate"),
-        (_any_contains(F.col("__text"), PERMANENT_MARKERS), F.lit(False), "permanent_marker"),
+        (F.col("__permanent_marker"), F.lit(False), "permanent_marker"),
         (t.isin(*RETRYABLE_OS_TYPES), F.lit(True), "connection_or_os_type"),
-        (_any_contains(F.col("__text"), TRANSIENT_MARKERS), F.lit(True), "transient_marker"),
+        (F.col("__transient_marker"), F.lit(True), "transient_marker"),
     ]
     rule = F.lit("unknown")
     for cond, _, name in reversed(steps):
@@ -279,4 +303,7 @@ def with_verdict(
     retryable = F.lit(False)
     for _, value, name in reversed(steps):
         retryable = F.when(F.col("rule") == name, value).otherwise(retryable)
-    return staged.withColumn("retryable", retryable.cast("boolean")).drop("__backend_verdict", "__text")
+    return staged.withColumn("retryable", retryable.cast("boolean")).drop(
+        "__b", "__state", "__vendor", "__lower", "__upper",
+        "__backend_verdict", "__text", "__permanent_marker", "__transient_marker",
+    )

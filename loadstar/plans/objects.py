@@ -7,6 +7,8 @@ every job reads back what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def statements_per_connection(log: DataFrame, store: ObjectStore, prefix: str =
     statements are ever gathered in memory.
     """
     spark = log.sparkSession
-    run = new_run_dir(spark, "object_write").rsplit("/", 1)[-1]
+    run = uuid.uuid4().hex
     lines = log.select("connection", "id", F.encode(F.concat(F.col("sql"), F.lit(";\n")), "UTF-8").alias("content"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -112,7 +114,7 @@ def mirror_manifest(manifest: DataFrame, objects: DataFrame, archive: ObjectStor
     present = src.filter(F.col("content").isNotNull()).select("file_path", target.alias("path"), "content")
     written = archive.write(present.select("path", "content").dropDuplicates(["path"]), overwrite=overwrite)
     spark = manifest.sparkSession
-    report_path = f"{archive.root}/_reports/{new_run_dir(spark, 'mirror').rsplit('/', 1)[-1]}"
+    report_path = f"{archive.root}/_reports/{uuid.uuid4().hex}"
     written.write.parquet(report_path)
     done = spark.read.parquet(report_path).select(F.col("path").alias("archive_path"), "n_bytes")
     return src.withColumn("archive_path", target).join(done, "archive_path", "left").select(
@@ -145,7 +147,7 @@ def pages_roundtrip(pages: DataFrame, store: ObjectStore, prefix: str = "pages/"
         F.concat(F.lit(prefix), F.col("page_id").cast("string"), F.lit(".html")).alias("path"),
         encoded("html").alias("content"),
     )
-    report_path = f"{store.root}/_reports/{new_run_dir(spark, 'pages').rsplit('/', 1)[-1]}"
+    report_path = f"{store.root}/_reports/{uuid.uuid4().hex}"
     store.write(objs).write.parquet(report_path)
     back = store.read(spark.read.parquet(report_path).select("path"))
     return back.select(
