@@ -56,9 +56,10 @@ class _Output:
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """An object store rooted at ``root``."""
+    """An object store rooted at ``root``; listed paths carry ``scheme``."""
 
     root: str
+    scheme: str = "lake://"
 
     def location(self, path: str) -> str:
         """Where a store path lives below the root (scheme dropped)."""
@@ -168,6 +169,60 @@ class ObjectStore:
 
         return paths.select("path").mapInArrow(read, READ_SCHEMA)
 
+    def listing(self, spark, prefix: str = "") -> DataFrame:
+        """Every object under ``prefix``: path, size and modified time.
+
+        Hidden names, markers and empty objects are listed too (Spark's own
+        file sources skip them). The driver lists only the prefix's immediate
+        children; each child folder is then walked by an executor task, as
+        Spark's parallel partition discovery does, so a wide store is listed
+        in parallel.
+        """
+        from pyarrow import fs as pafs
+
+        ship_package(spark)
+        root = self.root
+        scheme = self.scheme
+        filesystem, base = _filesystem(root)
+        start = f"{base}/{self.location(prefix)}".rstrip("/")
+        info = filesystem.get_file_info(start)
+        entries = []
+        if info.type == pafs.FileType.Directory:
+            entries = filesystem.get_file_info(pafs.FileSelector(start, recursive=False))
+        elif info.type == pafs.FileType.File:
+            entries = [info]
+        files = [(e.path, e.size, e.mtime_ns) for e in entries if e.type == pafs.FileType.File]
+        folders = [(e.path,) for e in entries if e.type == pafs.FileType.Directory]
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyarrow import fs as inner
+
+            fs_, _ = _filesystem(root)
+            for batch in batches:
+                out = {"local": [], "size": [], "mtime_ns": []}
+                for folder in batch.column("local").to_pylist():
+                    for e in fs_.get_file_info(inner.FileSelector(folder, recursive=True)):
+                        if e.type == inner.FileType.File:
+                            out["local"].append(e.path)
+                            out["size"].append(e.size)
+                            out["mtime_ns"].append(e.mtime_ns)
+                yield pa.RecordBatch.from_pydict(
+                    out, schema=pa.schema([("local", pa.string()), ("size", pa.int64()), ("mtime_ns", pa.int64())])
+                )
+
+        schema = "local string, size bigint, mtime_ns bigint"
+        top = spark.createDataFrame(files, schema)
+        nested = spark.createDataFrame(folders, "local string")
+        nested = nested.repartition(max(1, min(len(folders), 1024))).mapInArrow(walk, schema)
+        found = top.unionByName(nested)
+        return found.select(
+            F.concat(F.lit(scheme), F.expr(f"substring(local, {len(base) + 2})")).alias("path"),
+            F.col("size"),
+            F.timestamp_micros(F.floor(F.col("mtime_ns") / 1000).cast("bigint")).cast("timestamp_ntz").alias(
+                "modified_at"
+            ),
+        )
+
     def concatenate(self, parts: DataFrame) -> DataFrame:
         """Join part objects into whole objects: one ``(path, parts)`` row per
         target, ``parts`` an ordered array of part paths. Bytes are streamed,

@@ -84,3 +84,13 @@ def test_decoding_by_declared_charset(spark):
     )
     got = {r["path"]: (r["text"], r["decode_error"]) for r in store_reads.text_objects(objs).collect()}
     assert got == {"a": ("é\r\n", False), "b": ("é", False), "c": (None, True), "d": ("ü", False), "e": ("", False)}
+
+
+def test_store_listing_includes_hidden_markers_and_empty(spark):
+    store = ObjectStore(tempfile.mkdtemp(prefix="store-"))
+    names = ["lake://l/o/_SUCCESS", "lake://l/o/.tmp", "lake://l/o/d=1/a.csv", "lake://l/o/d=2/e/b.csv", "lake://l/p/c.csv"]
+    objs = spark.createDataFrame([(n, bytearray(b"x" * i)) for i, n in enumerate(names)], "path string, content binary")
+    store.write(objs).collect()
+    got = sorted((r["path"], r["size"]) for r in store.listing(spark, "lake://l/o/").collect())
+    assert got == [("lake://l/o/.tmp", 1), ("lake://l/o/_SUCCESS", 0), ("lake://l/o/d=1/a.csv", 2), ("lake://l/o/d=2/e/b.csv", 3)]
+    assert store.listing(spark, "lake://l/none/").count() == 0
