@@ -223,6 +223,57 @@ class ObjectStore:
             ),
         )
 
+    def copy_to(self, target: "ObjectStore", mapping: DataFrame, overwrite: bool = True) -> DataFrame:
+        """Copy objects from this store to ``target``, streamed in 1 MB pieces.
+
+        ``mapping`` holds ``(path, target_path)`` rows. Returns ``(path,
+        target_path, copied, n_bytes)``; a missing source is not copied, and
+        with ``overwrite=False`` an existing target is left alone. Rows are
+        spread over tasks by the caller's partitioning.
+        """
+        ship_package(mapping.sparkSession)
+        src_root, dst_root = self.root, target.root
+        src_store, dst_store = self, target
+        schema = pa.schema(
+            [("path", pa.string()), ("target_path", pa.string()), ("copied", pa.bool_()), ("n_bytes", pa.int64())]
+        )
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            from pyarrow import fs as pafs
+
+            src_fs, src_base = _filesystem(src_root)
+            dst_fs, dst_base = _filesystem(dst_root)
+            for batch in batches:
+                cols = batch.to_pydict()
+                out = {"path": [], "target_path": [], "copied": [], "n_bytes": []}
+                for path, target_path in zip(cols["path"], cols["target_path"]):
+                    src = f"{src_base}/{src_store.location(path)}"
+                    dst = f"{dst_base}/{dst_store.location(target_path)}"
+                    copied, total = False, 0
+                    if src_fs.get_file_info(src).type == pafs.FileType.File and (
+                        overwrite or dst_fs.get_file_info(dst).type == pafs.FileType.NotFound
+                    ):
+                        dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                        sink = _Output(dst_fs, dst)
+                        with src_fs.open_input_stream(src) as reader:
+                            while True:
+                                chunk = reader.read(_COPY_BUFFER)
+                                if not chunk:
+                                    break
+                                sink.write(chunk)
+                                total += len(chunk)
+                        sink.close()
+                        copied = True
+                    out["path"].append(path)
+                    out["target_path"].append(target_path)
+                    out["copied"].append(copied)
+                    out["n_bytes"].append(total)
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+        return mapping.select("path", "target_path").mapInArrow(
+            copy, "path string, target_path string, copied boolean, n_bytes bigint"
+        )
+
     def concatenate(self, parts: DataFrame) -> DataFrame:
         """Join part objects into whole objects: one ``(path, parts)`` row per
         target, ``parts`` an ordered array of part paths. Bytes are streamed,

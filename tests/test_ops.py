@@ -94,3 +94,18 @@ def test_store_listing_includes_hidden_markers_and_empty(spark):
     got = sorted((r["path"], r["size"]) for r in store.listing(spark, "lake://l/o/").collect())
     assert got == [("lake://l/o/.tmp", 1), ("lake://l/o/_SUCCESS", 0), ("lake://l/o/d=1/a.csv", 2), ("lake://l/o/d=2/e/b.csv", 3)]
     assert store.listing(spark, "lake://l/none/").count() == 0
+
+
+def test_copy_between_stores_is_byte_identical(spark):
+    src, dst = ObjectStore(tempfile.mkdtemp(prefix="src-")), ObjectStore(tempfile.mkdtemp(prefix="dst-"))
+    blob = bytes(range(256)) * 9000
+    objs = spark.createDataFrame([("lake://landing/a.bin", bytearray(blob)), ("lake://landing/e", bytearray(b""))], "path string, content binary")
+    src.write(objs).collect()
+    mapping = spark.createDataFrame(
+        [("lake://landing/a.bin", "lake://archive/a.bin"), ("lake://landing/e", "lake://archive/e"), ("lake://landing/none", "lake://archive/none")],
+        "path string, target_path string",
+    )
+    got = {r["path"]: (r["copied"], r["n_bytes"]) for r in src.copy_to(dst, mapping).collect()}
+    assert got == {"lake://landing/a.bin": (True, len(blob)), "lake://landing/e": (True, 0), "lake://landing/none": (False, 0)}
+    back = {r["path"]: bytes(r["content"]) for r in dst.read(mapping.selectExpr("target_path AS path")).collect() if r["found"]}
+    assert back == {"lake://archive/a.bin": blob, "lake://archive/e": b""}
