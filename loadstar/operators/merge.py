@@ -189,15 +189,24 @@ def insert_if_absent(
     keys: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str] | None = None,
+    keys_never_null: bool = False,
 ) -> DataFrame:
-    """Target rows unchanged, plus one row per new key from its first change."""
+    """Target rows unchanged, plus one row per new key from its first change.
+
+    A change whose key holds a NULL matches nothing, so each such change is
+    added as a row of its own (``keys_never_null`` skips that pass when the
+    caller has removed such changes already).
+    """
     if columns is None:
         columns = [c for c in target.columns if c in changes.columns]
     _check_keys(keys, columns)
     non_keys = [c for c in columns if c not in keys]
     order = _order_struct(order_by)
-    firsts = changes.groupBy(*keys).agg(
-        F.min_by(F.struct(*[F.col(c) for c in non_keys]), order).alias(_FIRST)
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    firsts = changes.filter(~null_key).groupBy(*keys).agg(
+        F.min_by(F.struct(*[F.col(c) for c in non_keys] or [F.col(keys[0])]), order).alias(_FIRST)
     )
     new_keys = firsts.join(target.select(*keys), on=list(keys), how="left_anti")
     added = new_keys.select(
@@ -208,7 +217,11 @@ def insert_if_absent(
             for c in target.columns
         ]
     )
-    return target.unionByName(added)
+    loose = changes.filter(null_key).select(
+        *[(F.col(c) if c in columns else F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in target.columns]
+    )
+    out = target.unionByName(added)
+    return out if keys_never_null else out.unionByName(loose)
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:

@@ -205,7 +205,8 @@ WHERE l.order_id NOT IN (SELECT order_id FROM clean_orders)
 def add_absent_orders(target: DataFrame, valid: DataFrame) -> DataFrame:
     """Target rows unchanged, plus each new order from its first valid change."""
     return merge.insert_if_absent(
-        target, _stamped(valid), keys=["order_id"], order_by=APPLY_ORDER, columns=TARGET_COLUMNS
+        target, _stamped(valid), keys=["order_id"], order_by=APPLY_ORDER, columns=TARGET_COLUMNS,
+        keys_never_null=True,
     )
 
 

@@ -122,3 +122,10 @@ def test_upsert_is_idempotent_with_non_null_keys(spark):
     once = merge.upsert(target, changes, ["id"], ["seq"])
     twice = merge.upsert(once, changes, ["id"], ["seq"])
     assert_same_rows(once.collect(), twice.collect())
+
+
+def test_insert_if_absent_adds_each_null_key_change(spark):
+    target = spark.createDataFrame([(1, "ada", "alpha", 1.0)], PEOPLE)
+    changes = spark.createDataFrame([(None, "n1", "t", 1.0, 1), (None, "n2", "t", 2.0, 2)], CHANGES)
+    out = merge.insert_if_absent(target, changes, ["id"], ["seq"]).collect()
+    assert_same_rows(out, [(1, "ada", "alpha", 1.0), (None, "n1", "t", 1.0), (None, "n2", "t", 2.0)])
