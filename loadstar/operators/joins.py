@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def small_side(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``limit`` rows
+    (checked by reading at most ``limit + 1`` of them), else unchanged.
+    Decide once and reuse it when the same side joins many batches."""
+    return F.broadcast(small) if small.limit(limit + 1).count() <= limit else small
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is
     proven to hold at most ``limit`` rows.
@@ -16,5 +23,4 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", limit: i
     The check reads at most ``limit + 1`` rows of ``small``; beyond the limit
     the join falls back to a shuffle join that Catalyst and AQE plan.
     """
-    fits = small.limit(limit + 1).count() <= limit
-    return big.join(F.broadcast(small) if fits else small, on, how)
+    return big.join(small_side(small, limit), on, how)

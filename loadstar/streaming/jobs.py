@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from loadstar.functions import errors
 from loadstar.operators import merge
-from loadstar.operators.joins import join_small
+from loadstar.operators.joins import small_side
 from loadstar.plans import landing
 from loadstar.plans.changes import REQUIRED
 from loadstar.runtime import unique_name
@@ -59,33 +59,31 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _latest_per_key(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    rows = spark.read.parquet(root)
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("__v")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
 def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = 1) -> DataFrame:
     """Count events and distinct users per kind over a stream of activity files.
 
-    The stream keeps one state row per (kind, user_id) pair in its state
-    store; each micro-batch emits the pairs it changed. The result folds the
-    latest count of each pair.
+    Each micro-batch is reduced to (kind, user_id, events) partial counts,
+    written under its batch id; partial aggregation makes that output one row
+    per pair and map task, whatever a hot user's share. The stream checkpoint
+    keeps the read position, so no state store is needed: the counts are the
+    sum of the partials. Returns the counts, also written as a table.
     """
     schema = spark.read.parquet(source_dir).schema
     events = _source(spark, source_dir, schema, max_files)
-    pairs = events.groupBy("kind", "user_id").agg(F.count(F.lit(1)).alias("n"))
     out = f"{paths.output}/pairs"
+
+    def count_batch(batch: DataFrame, epoch: int) -> None:
+        _write_epoch(batch.groupBy("kind", "user_id").agg(F.count(F.lit(1)).alias("n")), out, epoch)
+
     query = (
-        pairs.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{paths.checkpoint}/kinds")
-        .foreachBatch(lambda df, epoch: _write_epoch(df, out, epoch))
+        events.writeStream.option("checkpointLocation", f"{paths.checkpoint}/kinds")
+        .foreachBatch(count_batch)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    latest = _latest_per_key(spark, out, ["kind", "user_id"], ["n"])
-    counts = latest.groupBy("kind").agg(
+    pairs = spark.read.parquet(out).groupBy("kind", "user_id").agg(F.sum("n").alias("n"))
+    counts = pairs.groupBy("kind").agg(
         F.sum("n").cast("bigint").alias("n_events"), F.count(F.lit(1)).alias("n_users")
     )
     # Each run writes the current counts (one row per kind) as a new folder.
@@ -99,42 +97,46 @@ def classify_error_stream(
 ) -> DataFrame:
     """Classify errors as they are logged and keep running counts per connection.
 
-    Each error is labelled with the rules of :mod:`loadstar.functions.errors`
-    against its connection's backend (a small, size-checked broadcast), the
-    labelled rows are kept per micro-batch, and a streaming aggregation keeps
-    the running counts. Returns the final counts per connection and backend.
+    Each micro-batch's errors are labelled with the rules of
+    :mod:`loadstar.functions.errors` against their connection's backend (a
+    small, size-checked broadcast); the labelled rows and the batch's counts
+    per connection are written under the batch id. The running counts are the
+    sums of the batch counts. Returns the final counts per connection and
+    backend.
     """
     schema = spark.read.parquet(source_dir).schema
     logged = _source(spark, source_dir, schema, max_files)
-    conns = connections.select(F.col("name").alias("connection"), "backend")
-    labelled = join_small(logged, conns, "connection", "left").withColumn(
-        "backend", errors.canonical_backend("backend")
-    )
-    labelled = errors.with_verdict(labelled).select(
-        "id", "connection", "backend", "retryable", "rule", "occurred_at"
-    )
-    counts = labelled.groupBy("connection", "backend").agg(
-        F.count(F.lit(1)).alias("n_errors"),
-        F.count_if(F.col("retryable")).alias("n_retryable"),
-        F.count_if(~F.col("retryable")).alias("n_permanent"),
-    )
+    # The connection table is sized once, not per micro-batch.
+    conns = small_side(connections.select(F.col("name").alias("connection"), "backend"))
     rows_out, counts_out = f"{paths.output}/classified", f"{paths.output}/counts"
-    q1 = (
-        labelled.writeStream.option("checkpointLocation", f"{paths.checkpoint}/classified")
-        .foreachBatch(lambda df, epoch: _write_epoch(df, rows_out, epoch))
+
+    def classify_batch(batch: DataFrame, epoch: int) -> None:
+        labelled = batch.join(conns, "connection", "left").withColumn(
+            "backend", errors.canonical_backend("backend")
+        )
+        labelled = errors.with_verdict(labelled).select(
+            "id", "connection", "backend", "retryable", "rule", "occurred_at"
+        )
+        _write_epoch(labelled, rows_out, epoch)
+        counts = spark.read.parquet(f"{rows_out}/batch={epoch}").groupBy("connection", "backend").agg(
+            F.count(F.lit(1)).alias("n_errors"),
+            F.count_if(F.col("retryable")).alias("n_retryable"),
+            F.count_if(~F.col("retryable")).alias("n_permanent"),
+        )
+        _write_epoch(counts, counts_out, epoch)
+
+    query = (
+        logged.writeStream.option("checkpointLocation", f"{paths.checkpoint}/classified")
+        .foreachBatch(classify_batch)
         .trigger(availableNow=True)
         .start()
     )
-    q2 = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{paths.checkpoint}/counts")
-        .foreachBatch(lambda df, epoch: _write_epoch(df, counts_out, epoch))
-        .trigger(availableNow=True)
-        .start()
+    _run(query)
+    return (
+        spark.read.parquet(counts_out)
+        .groupBy("connection", "backend")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_errors", "n_retryable", "n_permanent")])
     )
-    _run(q1)
-    _run(q2)
-    return _latest_per_key(spark, counts_out, ["connection", "backend"], ["n_errors", "n_retryable", "n_permanent"])
 
 
 ORDER_POSITION = ["applied_batch_id", "applied_seq"]
