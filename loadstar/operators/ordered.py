@@ -24,10 +24,11 @@ def min_over_later(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range bounds come from sampling; checkpointing fixes them so that a
-    # recomputed task sees the same partition ids.
-    ranged = df.repartitionByRange(n, order_col).withColumn(_PID, F.spark_partition_id()).checkpoint()
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps them in order. Range bounds come from sampling;
+    # checkpointing fixes them so that a recomputed task sees the same ids.
+    ranged = df.repartitionByRange(num_partitions, order_col) if num_partitions else df.repartitionByRange(order_col)
+    ranged = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint()
     later_in_part = Window.partitionBy(_PID).orderBy(F.col(order_col).desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -63,9 +63,9 @@ def statements_per_connection(log: DataFrame, store: ObjectStore, prefix: str =
     spark = log.sparkSession
     run = uuid.uuid4().hex
     lines = log.select("connection", "id", F.encode(F.concat(F.col("sql"), F.lit(";\n")), "UTF-8").alias("content"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Adaptive execution may merge neighbouring ranges; order is kept.
     ranged = (
-        lines.repartitionByRange(n, "connection", "id")
+        lines.repartitionByRange("connection", "id")
         .sortWithinPartitions("connection", "id")
         .withColumn("__part", F.spark_partition_id())
         .checkpoint()

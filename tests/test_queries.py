@@ -95,3 +95,22 @@ def test_unsafe_summary_matches_audit(spark, data_root, folder):
     got = {(r["connection"], r["month"]): (r["n_statements"], r["n_braces"], r["n_literal"]) for r in
            logs.unsafe_sql_summary(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_statement_objects_hold_statements_in_id_order(spark, data_root):
+    import tempfile
+
+    from loadstar.plans import objects
+    from loadstar.sinks.objects import ObjectStore
+
+    data_dir = f"{data_root}/odd"
+    store = ObjectStore(tempfile.mkdtemp(prefix="sqlstore-"))
+    report = objects.statements_per_connection(read_table(spark, data_dir, "query_log").repartition(5), store)
+    back = {r["path"]: bytes(r["content"]) for r in store.read(report.select("path")).collect()}
+    log = sorted(pq.read_table(f"{data_dir}/query_log.parquet").to_pylist(), key=lambda r: r["id"])
+    expected = {}
+    for r in log:
+        key = f"lake://audit/sql/{r['connection']}.sql"
+        expected[key] = expected.get(key, b"") + (r["sql"] + ";\n").encode("utf-8")
+    assert back == expected
+    assert {r["path"]: r["n_bytes"] for r in report.collect()} == {k: len(v) for k, v in expected.items()}
