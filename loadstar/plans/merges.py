@@ -22,6 +22,8 @@ from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table, table_path
 
 TARGET_COLUMNS = WRITTEN + ["loaded_at"]
+# Columns the orders target declares NOT NULL; every publish checks them.
+NOT_NULL = ["order_id", *REQUIRED]
 
 
 @dataclass
@@ -92,7 +94,7 @@ def apply_change_feed(table: LakeTable, changes: DataFrame, run_dir: str) -> Mer
         F.count_if(F.col("merge_action") == "insert").alias("inserted"),
         F.count_if(F.col("merge_action") == "update").alias("updated"),
     )
-    table.publish(nxt.drop("merge_action"))
+    table.publish(nxt.drop("merge_action"), not_null=NOT_NULL)
     counts = {**seen.get, **actions.get}
     return MergeResult(table.read(), quarantine, spark.read.parquet(repeated_path), counts)
 
@@ -160,7 +162,7 @@ def _changes_job(
     table = orders_table(spark, data_dir, run_dir)
     changes = read_table(spark, data_dir, "order_changes")
     quarantine, seen = _write_quarantine(changes, f"{run_dir}/quarantine")
-    table.publish(build(table.read(), valid_changes(changes).valid))
+    table.publish(build(table.read(), valid_changes(changes).valid), not_null=NOT_NULL)
     return MergeResult(table.read(), quarantine, counts=dict(seen.get))
 
 
@@ -231,7 +233,7 @@ FROM first WHERE order_id NOT IN (SELECT order_id FROM clean_orders)
 
 def _counted_update(table: LakeTable, df_with_flag: DataFrame, flag: str) -> int:
     obs = Observation()
-    table.publish(df_with_flag.observe(obs, F.count_if(F.col(flag)).alias("affected")).drop(flag))
+    table.publish(df_with_flag.observe(obs, F.count_if(F.col(flag)).alias("affected")).drop(flag), not_null=NOT_NULL)
     return int(obs.get["affected"])
 
 
@@ -275,7 +277,7 @@ def delete_where_job(spark: SparkSession, data_dir: str) -> MergeResult:
     flagged = current.withColumn("__hit", pred)
     obs = Observation()
     kept = flagged.observe(obs, F.count_if(F.col("__hit")).alias("deleted")).filter(~F.col("__hit")).drop("__hit")
-    table.publish(kept)
+    table.publish(kept, not_null=NOT_NULL)
     return MergeResult(table.read(), counts={"deleted": int(obs.get["deleted"])})
 
 
@@ -300,7 +302,7 @@ def apply_many_job(spark: SparkSession, data_dir: str) -> MergeResult:
     ).withColumn("__hit", F.coalesce("__hit", F.lit(False)))
     obs = Observation()
     kept = hit.observe(obs, F.count_if(F.col("__hit")).alias("affected")).filter(~F.col("__hit")).drop("__hit")
-    table.publish(kept.select(*current.columns))
+    table.publish(kept.select(*current.columns), not_null=NOT_NULL)
     return MergeResult(table.read(), counts={"affected": int(obs.get["affected"])})
 
 
@@ -329,7 +331,7 @@ def atomic_order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open new orders, then raise APAC amounts by 10%, published as one unit."""
     run_dir = new_run_dir(spark, "atomic_order_publish")
     table = orders_table(spark, data_dir, run_dir)
-    table.apply([open_new_orders, raise_apac_amounts])
+    table.apply([open_new_orders, raise_apac_amounts], not_null=NOT_NULL)
     return table.read()
 
 

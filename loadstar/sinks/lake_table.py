@@ -26,6 +26,10 @@ def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class ConstraintViolation(RuntimeError):
+    """A new version breaks a rule of its table; it was not published."""
+
+
 def _schema_ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -91,11 +95,16 @@ class LakeTable:
                 return r[1]
         raise RuntimeError(f"table {self.name} has no location")
 
-    def publish(self, df: DataFrame, observation: Observation | None = None) -> str:
+    def publish(
+        self, df: DataFrame, observation: Observation | None = None, not_null: Sequence[str] = ()
+    ) -> str:
         """Write ``df`` as the next version and switch readers to it.
 
         Columns are matched to the table's definition by name and cast to its
-        types, so the definition never changes. Returns the version's path.
+        types, so the definition never changes. ``not_null`` columns are
+        checked while the version is written (one pass); if any holds a null,
+        readers are not switched and :class:`ConstraintViolation` is raised.
+        Returns the version's path.
         """
         schema = self.schema
         missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -104,6 +113,11 @@ class LakeTable:
         conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if observation is not None:
             conformed = conformed.observe(observation, F.count(F.lit(1)).alias("rows"))
+        nulls = Observation()
+        if not_null:
+            conformed = conformed.observe(
+                nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in not_null]
+            )
         path = self._new_version_path()
         if self.bucket_by is None:
             conformed.write.parquet(path)
@@ -114,20 +128,24 @@ class LakeTable:
             staging = f"{self.name}__v{uuid.uuid4().hex[:8]}"
             conformed.write.format("parquet").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(staging)
             self.spark.sql(f"DROP TABLE {_quote(staging)}")
+        if not_null:
+            broken = {c: int(n) for c, n in nulls.get.items() if n}
+            if broken:
+                raise ConstraintViolation(f"{self.name}: NOT NULL columns hold nulls {broken}; not published")
         self.spark.sql(f"ALTER TABLE {_quote(self.name)} SET LOCATION {_sql_string(path)}")
         self.spark.catalog.refreshTable(self.name)
         return path
 
-    def apply(self, changes: Sequence[Callable[[DataFrame], DataFrame]]) -> str:
+    def apply(self, changes: Sequence[Callable[[DataFrame], DataFrame]], not_null: Sequence[str] = ()) -> str:
         """Apply several changes in order as one all-or-nothing publish.
 
-        The changes are chained lazily and written once; if any of them or the
-        write fails, the current version stays in place.
+        The changes are chained lazily and written once; if any of them, the
+        write or a ``not_null`` check fails, the current version stays in place.
         """
         df = self.read()
         for change in changes:
             df = change(df)
-        return self.publish(df)
+        return self.publish(df, not_null=not_null)
 
     def append(self, df: DataFrame) -> None:
         """Append ``df`` to the current version by column name.

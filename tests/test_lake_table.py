@@ -30,3 +30,18 @@ def test_bucketed_merge_shuffles_only_the_changes(spark, sf):
     t.publish(nxt)
     assert t.read().count() == nxt.count()
     t.drop()
+
+
+def test_not_null_check_blocks_the_publish(spark):
+    import pytest
+
+    from loadstar.sinks.lake_table import ConstraintViolation
+
+    t = LakeTable.create(spark, "lt_nn", tempfile.mkdtemp(), spark.createDataFrame([], "a bigint, b string").schema)
+    t.publish(spark.createDataFrame([(1, "x")], "a bigint, b string"))
+    with pytest.raises(ConstraintViolation):
+        t.apply([lambda df: df.withColumn("b", df["b"].substr(5, 1)).selectExpr("a", "nullif(b, '') AS b")], not_null=["b"])
+    assert [tuple(r) for r in t.read().collect()] == [(1, "x")]
+    t.apply([lambda df: df.withColumn("b", df["b"].substr(1, 1))], not_null=["a", "b"])
+    assert [tuple(r) for r in t.read().collect()] == [(1, "x")]
+    t.drop()
