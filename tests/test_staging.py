@@ -184,3 +184,48 @@ def test_resumable_loads_match_replay(spark, seed):
     done = staging.load_to_completion(df, f"{run}/b", 10)
     assert_same_rows(done.report.collect(), [(k, *v) for k, v in complete.items()])
     assert done.people.count() == sum(v[0] for v in complete.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_resumable_loads_match_replay_on_the_staged_table(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    data_dir = f"{data_root}/{folder}"
+    rows = [(r["load_id"], r["row_index"], r["keys"], r["vals"]) for r in pq.read_table(f"{data_dir}/staged_rows.parquet").to_pylist()]
+    resumable, complete = _brute(rows, chunk=1000)
+    assert_same_rows(staging.resumable_bulk_load(spark, data_dir).collect(), [(k, *v) for k, v in resumable.items()])
+    assert_same_rows(staging.resume_until_complete(spark, data_dir).collect(), [(k, *v) for k, v in complete.items()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shape_and_constraints_on_the_staged_table(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    data_dir = f"{data_root}/{folder}"
+    rows = pq.read_table(f"{data_dir}/staged_rows.parquet").to_pylist()
+    shape, rules = [], []
+    seen = {}
+    for r in sorted(rows, key=lambda r: (r["load_id"], r["row_index"])):
+        keys, vals = r["keys"], r["vals"]
+        if keys is not None:
+            missing = [k for k in K if k not in keys]
+            if missing:
+                shape.append((r["load_id"], r["row_index"], f"missing:{missing[0]}"))
+            get = lambda k: vals[keys.index(k)] if k in keys and keys.index(k) < len(vals) else None
+        else:
+            if len(vals) != 4:
+                shape.append((r["load_id"], r["row_index"], f"width:{len(vals)}"))
+            get = lambda k: vals[K.index(k)] if K.index(k) < len(vals) else None
+        ident = get("id")
+        ident = int(ident.strip(" ")) if ident is not None and _is_int(ident) else None
+        if ident is None:
+            rules.append((r["load_id"], r["row_index"], "not_null:id"))
+        if get("name") is None:
+            rules.append((r["load_id"], r["row_index"], "not_null:name"))
+        if ident is not None:
+            if (r["load_id"], ident) in seen:
+                rules.append((r["load_id"], r["row_index"], "duplicate:id"))
+            else:
+                seen[(r["load_id"], ident)] = r["row_index"]
+    assert_same_rows(staging.validate_rows(spark, data_dir).collect(), shape)
+    assert_same_rows(staging.check_constraints(spark, data_dir).collect(), rules)
