@@ -91,3 +91,45 @@ def test_object_read_matches_python(spark, data_root, folder):
             text = None
         expected.append((obj["path"], len(obj["content"]), text))
     assert_same_rows(objects.object_read(spark, data_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scan_and_marker_and_rejects_match_python(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    scan, marker, rejects = [], [], []
+    for obj in _landed(data_dir):
+        p = obj["path"]
+        if not p.endswith(".csv"):
+            continue
+        ctype = obj["content_type"] or ""
+        m = re.search(r"charset\s*=\s*\"?([^\";\s]+)", ctype, re.I)
+        text = obj["content"].decode(m.group(1) if m else "utf-8")
+        first = next((line for line in text.splitlines() if line), None)
+        if first is None:
+            if p.startswith("lake://landing/orders/"):
+                rejects.append((p, 0, 0, 0, 0, 0, True))
+            continue
+        header, recs = _records(text, ";" if ";" in first else ",")
+        w = len(header)
+        for n, rec in enumerate(recs, 1):
+            scan.append((p, n, tuple(header), tuple([None if v == "" else v for v in rec[:w]] + [None] * (w - len(rec)))))
+        if not p.startswith("lake://landing/orders/"):
+            continue
+        counts = {"short": 0, "long": 0, "bad_order_id": 0, "bad_amount": 0}
+        for n, rec in enumerate(recs, 1):
+            raw = rec[:w] + [None] * (w - len(rec))
+            d = dict(zip(header, raw))
+            marker.append((p, n, *[None if d.get(c) == "\\N" else d.get(c) for c in landing.ORDER_FIELDS]))
+            nulls = {k: (None if v == "" else v) for k, v in d.items()}
+            if len(rec) < w:
+                counts["short"] += 1
+            elif len(rec) > w:
+                counts["long"] += 1
+            elif nulls.get("order_id") is not None and not INT.fullmatch(nulls["order_id"].strip(" ")):
+                counts["bad_order_id"] += 1
+            elif nulls.get("amount") is not None and not DEC.fullmatch(nulls["amount"].strip(" ")):
+                counts["bad_amount"] += 1
+        rejects.append((p, len(recs), counts["short"], counts["long"], counts["bad_order_id"], counts["bad_amount"], False))
+    assert_same_rows(landing.csv_scan(spark, data_dir).collect(), scan)
+    assert_same_rows(landing.csv_null_marker(spark, data_dir).collect(), marker)
+    assert_same_rows(landing.csv_reject_report(spark, data_dir).collect(), rejects)
