@@ -128,3 +128,40 @@ def verdicts_per_day(classified: DataFrame) -> DataFrame:
 def error_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per connection, backend and day, counts of retryable and permanent errors."""
     return verdicts_per_day(classify_errors(spark, data_dir))
+
+
+def health_per_connection(log: DataFrame, errors_log: DataFrame, connections: DataFrame) -> DataFrame:
+    """Per connection: statements, string-built ones, errors and the share of
+    errors worth retrying, next to its backend.
+
+    Both logs are aggregated per connection before they meet, so the join
+    carries one row per connection and side; a connection that appears in
+    only one log still gets a row.
+    """
+    statements_side = audited_statements(log).groupBy("connection").agg(
+        F.count(F.lit(1)).alias("n_statements"), F.count_if("flagged").alias("n_flagged")
+    )
+    errors_side = classified_errors(errors_log, connections).groupBy("connection").agg(
+        F.count(F.lit(1)).alias("n_errors"), F.count_if("retryable").alias("n_retryable")
+    )
+    conns = connections.select(F.col("name").alias("connection"), errors.canonical_backend("backend").alias("backend"))
+    both = statements_side.join(errors_side, "connection", "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return join_small(both, conns, "connection", "left").select(
+        "connection",
+        "backend",
+        F.coalesce("n_statements", zero).alias("n_statements"),
+        F.coalesce("n_flagged", zero).alias("n_flagged"),
+        F.coalesce("n_errors", zero).alias("n_errors"),
+        F.coalesce("n_retryable", zero).alias("n_retryable"),
+        F.when(F.col("n_errors") > 0, F.col("n_retryable") / F.col("n_errors")).alias("retryable_share"),
+    )
+
+
+def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per connection: statements, string-built statements, errors and retryable share."""
+    return health_per_connection(
+        read_table(spark, data_dir, "query_log"),
+        read_table(spark, data_dir, "error_log"),
+        read_table(spark, data_dir, "connections"),
+    )

@@ -114,3 +114,25 @@ def test_statement_objects_hold_statements_in_id_order(spark, data_root):
         expected[key] = expected.get(key, b"") + (r["sql"] + ";\n").encode("utf-8")
     assert back == expected
     assert {r["path"]: r["n_bytes"] for r in report.collect()} == {k: len(v) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_connection_health_adds_up(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    audit = logs.audit_sql(spark, data_dir).collect()
+    errs = logs.classify_errors(spark, data_dir).collect()
+    conns = {r["name"]: r["backend"] for r in pq.read_table(f"{data_dir}/connections.parquet").to_pylist()}
+    canon = {"postgresql": "postgres", "mariadb": "mysql", "azure_blob": "adls"}
+    expected = {}
+    for r in audit:
+        e = expected.setdefault(r["connection"], [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += r["flagged"]
+    for r in errs:
+        e = expected.setdefault(r["connection"], [0, 0, 0, 0])
+        e[2] += 1
+        e[3] += r["retryable"]
+    rows = [
+        (c, canon.get(conns.get(c), conns.get(c)), *v, (v[3] / v[2]) if v[2] else None) for c, v in expected.items()
+    ]
+    assert_same_rows(logs.connection_health(spark, data_dir).collect(), rows)
