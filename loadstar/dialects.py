@@ -25,12 +25,15 @@ INSERT_FALLBACK = ("sqlite", "oracle")
 
 
 def canonical(backend: str) -> str:
+    """The dialect a configured backend name means (aliases resolved)."""
     b = backend.lower()
     return ALIASES.get(b, b)
 
 
 @dataclass(frozen=True)
 class Dialect:
+    """A SQL dialect's name and identifier quote character."""
+
     name: str
     quote: str
 
@@ -57,6 +60,7 @@ DIALECTS = {
 
 
 def dialect(backend: str) -> Dialect:
+    """The dialect of a backend; object stores have none."""
     name = canonical(backend)
     if name not in DIALECTS:
         raise ValueError(f"backend {backend!r} has no SQL dialect")
@@ -64,6 +68,7 @@ def dialect(backend: str) -> Dialect:
 
 
 def update_columns_of(columns: Sequence[str], keys: Sequence[str], update: Sequence[str] | None) -> list[str]:
+    """The columns a merge overwrites: the given ones, or every written non-key column."""
     if not keys:
         raise ValueError("a merge needs at least one key column")
     missing = [k for k in keys if k not in columns]

@@ -48,10 +48,12 @@ def first_word(sql) -> Column:
 
 
 def is_blank(sql) -> Column:
+    """True for an empty or all-whitespace statement."""
     return _col(sql).rlike("^" + _WS + "*$")
 
 
 def returns_rows(sql=None, word=None) -> Column:
+    """True when the first word is one that returns rows (select, with, show, ...)."""
     word = first_word(sql) if word is None else _col(word)
     return word.isin(*ROW_RETURNING_WORDS)
 

@@ -39,10 +39,12 @@ def text_to_double(c, allow_exponent: bool = False) -> Column:
 
 
 def is_integer_text(c) -> Column:
+    """True when the text, trimmed of spaces, is an optionally signed integer."""
     return _col(c).rlike(INTEGER_TEXT)
 
 
 def is_decimal_text(c, allow_exponent: bool = False) -> Column:
+    """True when the text, trimmed of spaces, is a decimal number (exponent optional)."""
     return _col(c).rlike(NUMBER_TEXT if allow_exponent else DECIMAL_TEXT)
 
 

@@ -60,6 +60,8 @@ DOCUMENT_CSV_ROUNDTRIP_SQL = "SELECT doc_id, text, lang, source, n_chars FROM do
 
 @dataclass
 class AppendResult:
+    """An append's table read back, rows written, and chunks of the reporting unit."""
+
     table: DataFrame
     rows_written: int
     chunks: int

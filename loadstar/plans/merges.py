@@ -244,6 +244,7 @@ def open_new_apac(df: DataFrame) -> DataFrame:
 
 
 def update_where_job(spark: SparkSession, data_dir: str) -> MergeResult:
+    """Open new APAC orders in clean_orders, publish, and count the affected rows."""
     run_dir = new_run_dir(spark, "update_where")
     table = orders_table(spark, data_dir, run_dir)
     affected = _counted_update(table, open_new_apac(table.read()), "__affected")
@@ -266,10 +267,12 @@ FROM clean_orders
 
 
 def cancelled_before_february(df: DataFrame):
+    """Cancelled orders loaded before 2026-02-01 (null when either is unknown)."""
     return (F.col("is_cancelled") == 1) & (F.col("loaded_at") < F.lit("2026-02-01 00:00:00").cast("timestamp_ntz"))
 
 
 def delete_where_job(spark: SparkSession, data_dir: str) -> MergeResult:
+    """Delete cancelled orders loaded before February 2026, publish, and count them."""
     run_dir = new_run_dir(spark, "delete_where")
     table = orders_table(spark, data_dir, run_dir)
     current = table.read()
@@ -293,6 +296,7 @@ WHERE NOT coalesce(is_cancelled = 1 AND loaded_at < TIMESTAMP '2026-02-01 00:00:
 
 
 def apply_many_job(spark: SparkSession, data_dir: str) -> MergeResult:
+    """Delete every order some change marks cancelled, publish, and count the rows removed."""
     run_dir = new_run_dir(spark, "apply_many")
     table = orders_table(spark, data_dir, run_dir)
     params = read_table(spark, data_dir, "order_changes").filter(F.col("is_cancelled") == 1).select("order_id")
@@ -318,10 +322,12 @@ WHERE order_id NOT IN (SELECT order_id FROM order_changes WHERE is_cancelled = 1
 
 
 def open_new_orders(df: DataFrame) -> DataFrame:
+    """Orders whose status is exactly 'new' become 'open'."""
     return df.withColumn("status", F.when(F.col("status") == "new", F.lit("open")).otherwise(F.col("status")))
 
 
 def raise_apac_amounts(df: DataFrame) -> DataFrame:
+    """Orders of region exactly 'APAC' have their amount raised by 10%."""
     return df.withColumn(
         "amount", F.when(F.col("region") == "APAC", F.col("amount") * F.lit(1.1)).otherwise(F.col("amount"))
     )

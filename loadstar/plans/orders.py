@@ -52,6 +52,8 @@ FROM source_orders WHERE amount_cents > 0
 
 @dataclass
 class CopyResult:
+    """A verified copy: the table read back, the quarantine, and both counts."""
+
     table: DataFrame
     quarantine: DataFrame
     rows_written: int

@@ -71,4 +71,5 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read files written by :func:`write_json_lines` with the given types."""
     return spark.read.schema(schema).option("mode", "FAILFAST").options(**_time_options()).json(path)

@@ -82,6 +82,7 @@ class LakeTable:
 
     @property
     def schema(self) -> StructType:
+        """The table's fixed definition."""
         return self.spark.table(self.name).schema
 
     def read(self) -> DataFrame:
@@ -89,6 +90,7 @@ class LakeTable:
         return self.spark.table(self.name)
 
     def location(self) -> str:
+        """The folder of the current version."""
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(self.name)}").collect()
         for r in rows:
             if r[0] == "Location":

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
