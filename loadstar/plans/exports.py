@@ -188,19 +188,22 @@ def copy_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-COPY_STAGE_SQL = """
-WITH d(dialect, marker) AS (VALUES ('postgres', '\\N'), ('mysql', '\\N'), ('snowflake', '')),
-s AS (SELECT * FROM source_orders CROSS JOIN d)
-SELECT dialect, order_id,
+_STAGE_LINE_SQL = r"""
+SELECT '{dialect}' AS dialect, order_id,
   concat_ws(',',
-    coalesce(CAST(order_id AS VARCHAR), marker),
-    CASE WHEN customer IS NULL THEN marker WHEN regexp_matches(customer, '[,"\r\n]')
+    coalesce(CAST(order_id AS VARCHAR), '{marker}'),
+    CASE WHEN customer IS NULL THEN '{marker}' WHEN regexp_matches(customer, '[,"\r\n]')
          THEN '"' || replace(customer, '"', '""') || '"' ELSE customer END,
-    CASE WHEN region IS NULL THEN marker WHEN regexp_matches(region, '[,"\r\n]')
+    CASE WHEN region IS NULL THEN '{marker}' WHEN regexp_matches(region, '[,"\r\n]')
          THEN '"' || replace(region, '"', '""') || '"' ELSE region END,
-    coalesce(CAST(amount_cents AS VARCHAR), marker),
-    CASE WHEN status IS NULL THEN marker WHEN regexp_matches(status, '[,"\r\n]')
+    coalesce(CAST(amount_cents AS VARCHAR), '{marker}'),
+    CASE WHEN status IS NULL THEN '{marker}' WHEN regexp_matches(status, '[,"\r\n]')
          THEN '"' || replace(status, '"', '""') || '"' ELSE status END) AS line
-FROM s
-WHERE NOT (coalesce(customer = marker, false) OR coalesce(region = marker, false) OR coalesce(status = marker, false))
+FROM source_orders
+WHERE NOT (coalesce(customer = '{marker}', false) OR coalesce(region = '{marker}', false)
+           OR coalesce(status = '{marker}', false))
 """
+# The staged lines of every dialect, one statement per dialect and null marker.
+COPY_STAGE_SQL = "\nUNION ALL\n".join(
+    _STAGE_LINE_SQL.format(dialect=d, marker=m) for d, m in (("postgres", "\\N"), ("mysql", "\\N"), ("snowflake", ""))
+)
