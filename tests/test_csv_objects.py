@@ -115,3 +115,14 @@ def test_lake_table_keeps_old_version_when_a_change_fails(spark):
         pass
     assert [r["a"] for r in table.read().collect()] == [1]
     table.drop()
+
+
+def test_header_only_drop_is_reported_with_zero_counts(spark):
+    from pyspark.sql import functions as F
+
+    objs = spark.createDataFrame(
+        [("lake://landing/orders/dt=2026-03-05/drop=9/h.csv", bytearray(b"order_id,customer,region,amount,status\r\n"), "text/csv", "e")],
+        "path string, content binary, content_type string, etag string",
+    ).withColumn("modified_at", F.lit("2026-03-05 00:00:00").cast("timestamp_ntz"))
+    got = [tuple(r) for r in landing.rejects_per_file(objs).collect()]
+    assert got == [("lake://landing/orders/dt=2026-03-05/drop=9/h.csv", 0, 0, 0, 0, 0, False)]
