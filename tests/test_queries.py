@@ -136,3 +136,18 @@ def test_connection_health_adds_up(spark, data_root, folder):
         (c, canon.get(conns.get(c), conns.get(c)), *v, (v[3] / v[2]) if v[2] else None) for c, v in expected.items()
     ]
     assert_same_rows(logs.connection_health(spark, data_dir).collect(), rows)
+
+
+def test_quantiles_within_rank_error_on_clean_orders(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = pq.read_table(f"{data_dir}/clean_orders.parquet", columns=["region", "amount"]).to_pylist()
+    by_region = {}
+    for r in rows:
+        by_region.setdefault(r["region"], []).append(r["amount"])
+    for r in orders.approx_amount_quantiles(spark, data_dir).collect():
+        values = sorted(by_region[r["region"]])
+        n = len(values)
+        assert r["n_orders"] == n
+        for q, got in ((0.5, r["p50"]), (0.95, r["p95"])):
+            ranks = [i for i, v in enumerate(values, 1) if v == got]
+            assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks)
