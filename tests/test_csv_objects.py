@@ -126,3 +126,25 @@ def test_header_only_drop_is_reported_with_zero_counts(spark):
     ).withColumn("modified_at", F.lit("2026-03-05 00:00:00").cast("timestamp_ntz"))
     got = [tuple(r) for r in landing.rejects_per_file(objs).collect()]
     assert got == [("lake://landing/orders/dt=2026-03-05/drop=9/h.csv", 0, 0, 0, 0, 0, False)]
+
+
+def test_csv_files_keep_empty_fields_and_marker(spark):
+    import os
+
+    from loadstar.sources.csv_files import read_csv_files
+
+    folder = tempfile.mkdtemp(prefix="csvfiles-")
+    with open(os.path.join(folder, "a.csv"), "wb") as f:
+        f.write('id,name,team\n1,ada,alpha\n2,grace,\n3,"x, y",NULL\n4\n'.encode("utf-8"))
+    with open(os.path.join(folder, "b.csv"), "wb") as f:
+        f.write("id;name;team\n5;zoë;beta\n".encode("latin-1"))
+    rows = read_csv_files(spark, folder, null_marker="NULL", glob="a.csv").orderBy("record").collect()
+    assert [(r["id"], r["name"], r["team"]) for r in rows] == [
+        ("1", "ada", "alpha"), ("2", "grace", ""), ("3", "x, y", None), ("4", None, None)
+    ]
+    default = read_csv_files(spark, folder, glob="a.csv").orderBy("record").collect()
+    assert default[1]["team"] is None
+    latin = read_csv_files(spark, folder, delimiter=";", encoding="latin-1", glob="b.csv").collect()
+    assert [(r["id"], r["name"], r["team"]) for r in latin] == [("5", "zoë", "beta")]
+    given = read_csv_files(spark, folder, columns=["a", "b", "c"], glob="a.csv").orderBy("record").collect()
+    assert [r["a"] for r in given] == ["id", "1", "2", "3", "4"]
