@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.functions.values import region_key, strip_whitespace, to_cents
+from loadstar.operators.reconcile import reconcile
 from loadstar.runtime import new_run_dir, unique_name
 from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table
@@ -100,32 +101,28 @@ FROM source_orders WHERE amount_cents > 0 AND customer IS NOT NULL AND region IS
 
 
 def reconcile_by_region(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Row counts and cents per region on each side of a copy, and the differences.
+    """Row counts and cents per stored region on each side of the order copy.
 
-    Both sides are aggregated before the join, so only one row per region and
-    side is shuffled; a null region matches a null region.
+    Source rows count when amount_cents > 0; target cents are amounts x 100
+    rounded to integers.
     """
-    s = (
-        source.filter(F.col("amount_cents") > 0)
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("source_rows"), F.sum("amount_cents").alias("source_cents"))
-    )
-    t = target.groupBy("region").agg(
-        F.count(F.lit(1)).alias("target_rows"), F.sum(to_cents("amount")).alias("target_cents")
+    rows = F.count(F.lit(1))
+    out = reconcile(
+        source.filter(F.col("amount_cents") > 0),
+        target,
+        ["region"],
+        {"rows": rows, "cents": F.sum("amount_cents")},
+        {"rows": rows, "cents": F.sum(to_cents("amount"))},
     )
-    j = s.join(t, s["region"].eqNullSafe(t["region"]), "full_outer")
-    zero = F.lit(0).cast("bigint")
-    sr, tr = F.coalesce(s["source_rows"], zero), F.coalesce(t["target_rows"], zero)
-    sc, tc = F.coalesce(s["source_cents"], zero), F.coalesce(t["target_cents"], zero)
-    return j.select(
-        F.coalesce(s["region"], t["region"]).alias("region"),
-        sr.alias("source_rows"),
-        tr.alias("target_rows"),
-        sc.cast("bigint").alias("source_cents"),
-        tc.cast("bigint").alias("target_cents"),
-        (tr - sr).alias("diff_rows"),
-        (tc - sc).cast("bigint").alias("diff_cents"),
-        ((tr == sr) & (tc == sc)).alias("matched"),
+    return out.select(
+        "region",
+        "source_rows",
+        "target_rows",
+        F.col("source_cents").cast("bigint").alias("source_cents"),
+        F.col("target_cents").cast("bigint").alias("target_cents"),
+        "diff_rows",
+        F.col("diff_cents").cast("bigint").alias("diff_cents"),
+        "matched",
     )
 
 

@@ -109,3 +109,18 @@ def test_copy_between_stores_is_byte_identical(spark):
     assert got == {"lake://landing/a.bin": (True, len(blob)), "lake://landing/e": (True, 0), "lake://landing/none": (False, 0)}
     back = {r["path"]: bytes(r["content"]) for r in dst.read(mapping.selectExpr("target_path AS path")).collect() if r["found"]}
     assert back == {"lake://archive/a.bin": blob, "lake://archive/e": b""}
+
+
+def test_reconcile_matches_null_groups_and_one_sided_groups(spark):
+    from loadstar.operators.reconcile import reconcile
+
+    src = spark.createDataFrame([(None, 5), ("a", 1), ("a", 2), ("b", 4)], "g string, v bigint")
+    tgt = spark.createDataFrame([(None, 5), ("a", 3), ("c", 7)], "g string, v bigint")
+    m = {"rows": F.count(F.lit(1)), "total": F.sum("v")}
+    got = {r["g"]: tuple(r)[1:] for r in reconcile(src, tgt, ["g"], m, m).collect()}
+    assert got == {
+        None: (1, 1, 0, 5, 5, 0, True),
+        "a": (2, 1, -1, 3, 3, 0, False),
+        "b": (1, 0, -1, 4, 0, -4, False),
+        "c": (0, 1, 1, 0, 7, 7, False),
+    }
