@@ -218,6 +218,7 @@ FROM clean_orders GROUP BY order_id HAVING count(*) > 1
 
 def arrival_vs_manifest(changes: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per batch: what the sender announced against what arrived, and a status."""
+    # Copies of a change are identical, so any one of them gives its cents.
     per_change = changes.groupBy("batch_id", "change_id").agg(
         F.first(F.coalesce(to_cents("amount"), F.lit(0))).alias("cents")
     )
