@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadstar.functions.values import is_integer_text, is_decimal_text, text_to_bigint, text_to_double
-from loadstar.operators.joins import join_small
+from loadstar.operators.joins import join_small, small_side
 from loadstar.runtime import new_run_dir, unique_name
 from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table
@@ -245,6 +245,18 @@ def resumable_load(staged: DataFrame, run_dir: str, chunk_size: int = 1000) -> L
     return LoadRun(spark.read.parquet(report_path), people.read())
 
 
+def remaining_rows(staged: DataFrame, report: DataFrame) -> DataFrame:
+    """The staged rows a resumable load did not write: each load's rows from
+    its resume row on (none for loads written completely)."""
+    resume = report.select("load_id", "resume_row").filter(F.col("resume_row").isNotNull())
+    # One row per load: broadcast after a size check.
+    return (
+        staged.join(small_side(resume), "load_id")
+        .filter(F.col("row_index") >= F.col("resume_row"))
+        .drop("resume_row")
+    )
+
+
 def resumable_bulk_load(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
     """Load each staged load in chunks of 1,000 up to its first bad row; report resume points."""
     run_dir = new_run_dir(spark, "resumable_bulk_load")

@@ -229,3 +229,20 @@ def test_shape_and_constraints_on_the_staged_table(spark, data_root, folder):
                 seen[(r["load_id"], ident)] = r["row_index"]
     assert_same_rows(staging.validate_rows(spark, data_dir).collect(), shape)
     assert_same_rows(staging.check_constraints(spark, data_dir).collect(), rules)
+
+
+def test_written_and_remaining_rows_cover_every_load(spark):
+    rows = _random_rows(11)
+    df = _staged(spark, rows)
+    run = tempfile.mkdtemp(prefix="resume-")
+    result = staging.resumable_load(df, run, 10)
+    left = staging.remaining_rows(df, result.report)
+    written = {r["load_id"]: r["rows_written"] for r in result.report.collect()}
+    remaining = {}
+    for r in left.collect():
+        remaining[r["load_id"]] = remaining.get(r["load_id"], 0) + 1
+    per_load = {}
+    for r in rows:
+        per_load[r[0]] = per_load.get(r[0], 0) + 1
+    assert {k: written[k] + remaining.get(k, 0) for k in per_load} == per_load
+    assert result.people.count() == sum(written.values())
