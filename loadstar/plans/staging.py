@@ -88,11 +88,21 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_index_per_id(rows: DataFrame) -> DataFrame:
-    # An aggregate, not a window: partial aggregation keeps a repeated id to
-    # one row per map task, and the join back is split by AQE if skewed.
-    return rows.filter(F.col("id").isNotNull()).groupBy("load_id", "id").agg(
-        F.min("row_index").alias("__first_index")
+    """For each (load, id) held by more than one row, the smallest row_index.
+
+    An aggregate, not a window: partial aggregation keeps a repeated id to one
+    row per map task. Only repeated ids are kept, so the result is usually
+    small and is broadcast (after a size check) when joined back; otherwise
+    the join is a shuffle join that AQE splits if an id is skewed.
+    """
+    firsts = (
+        rows.filter(F.col("id").isNotNull())
+        .groupBy("load_id", "id")
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("row_index").alias("__first_index"))
+        .filter(F.col("__n") > 1)
+        .drop("__n")
     )
+    return small_side(firsts)
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:
