@@ -21,7 +21,8 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
         .load()
         .first()
     )
-    return row["LO"] if "LO" in row.asDict() else row["lo"], row["HI"] if "HI" in row.asDict() else row["hi"]
+    # Databases differ in the case of the returned names; take them by position.
+    return row[0], row[1]
 
 
 def jdbc_scan(
