@@ -8,6 +8,8 @@ from loadstar.sinks.lake_table import LakeTable
 
 SCHEMA = "path string, content binary, modified_at timestamp_ntz, content_type string, etag string"
 
+# Made up for the test: an order drop with deliberately broken rows (short,
+# long, fraction ids, values that are not numbers) and awkward quoting.
 ORDERS = (
     b'order_id,customer,region,amount,status\r\n'
     b'007,"Smith, J","EM""EA",12.50,new\r\n'
@@ -21,6 +23,7 @@ ORDERS = (
     b'15,g,EMEA,n/a,new\r\n'
     b'14, padded ,EMEA, 3.25 ,x'
 )
+# Made up for the test: a Latin-1, ';'-delimited people drop with bad rows.
 PEOPLE_LATIN1 = "id;name;team\n1;Zoë;alpha\n0002;  ana  ;\n;nobody;x\n3;;beta\n1;Zoë2;gamma\n".encode("latin-1")
 
 

@@ -13,6 +13,7 @@ def _audit(spark, rows):
 
 
 def test_statement_findings(spark):
+    # Made-up statements for the test, string-built ones included on purpose.
     got = _audit(
         spark,
         [
@@ -63,6 +64,7 @@ def _classify(spark, rows, **kw):
 
 
 def test_retryable_cases(spark):
+    # Made-up error rows for the test.
     got = _classify(
         spark,
         [
@@ -80,6 +82,7 @@ def test_retryable_cases(spark):
 
 
 def test_permanent_cases(spark):
+    # Made-up error rows for the test.
     got = _classify(
         spark,
         [
