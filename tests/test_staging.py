@@ -246,3 +246,25 @@ def test_written_and_remaining_rows_cover_every_load(spark):
         per_load[r[0]] = per_load.get(r[0], 0) + 1
     assert {k: written[k] + remaining.get(k, 0) for k in per_load} == per_load
     assert result.people.count() == sum(written.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_conform_on_the_staged_table(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    data_dir = f"{data_root}/{folder}"
+    expected = []
+    for r in pq.read_table(f"{data_dir}/staged_rows.parquet").to_pylist():
+        keys, vals = r["keys"], r["vals"]
+        if keys is not None:
+            get = lambda k: vals[keys.index(k)] if k in keys and keys.index(k) < len(vals) else None
+        else:
+            get = lambda k: vals[K.index(k)] if K.index(k) < len(vals) else None
+        ident, score = get("id"), get("score")
+        expected.append((
+            r["load_id"], r["row_index"],
+            int(ident.strip(" ")) if ident is not None and _is_int(ident) else None,
+            get("name"), get("team"),
+            float(score.strip(" ")) if score is not None and _is_num(score) else None,
+        ))
+    assert_same_rows(staging.conform(spark, data_dir).collect(), expected)
