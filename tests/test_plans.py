@@ -38,3 +38,22 @@ def test_connections_are_broadcast(spark, sf):
 
 def test_top_k_is_distributed(spark, sf):
     assert "TakeOrderedAndProject" in _plan(orders.first_row(spark, sf))
+
+
+def test_hot_key_is_pre_aggregated_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from loadstar.operators import merge
+
+    # One key holds a third of the changes.
+    changes = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") % 97).cast("string").alias("v"),
+        F.col("id").alias("seq"),
+    )
+    target = spark.createDataFrame([(7, "old")], "k bigint, v string")
+    nxt = merge.upsert(target, changes, ["k"], ["seq"], keys_never_null=True)
+    plan = _plan(nxt)
+    assert "partial_max_by" in plan
+    assert plan.index("partial_max_by") > plan.index("Exchange hashpartitioning(k")
+    assert nxt.filter("k = 7").collect()[0]["v"] == str(29_997 % 97)
