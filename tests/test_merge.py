@@ -129,3 +129,12 @@ def test_insert_if_absent_adds_each_null_key_change(spark):
     changes = spark.createDataFrame([(None, "n1", "t", 1.0, 1), (None, "n2", "t", 2.0, 2)], CHANGES)
     out = merge.insert_if_absent(target, changes, ["id"], ["seq"]).collect()
     assert_same_rows(out, [(1, "ada", "alpha", 1.0), (None, "n1", "t", 1.0), (None, "n2", "t", 2.0)])
+
+
+def test_keyed_delete_per_parameter_row(spark):
+    target = spark.createDataFrame([(1, "a", "t", 1.0), (1, "b", "t", 2.0), (2, "c", "t", 3.0), (3, "d", "t", 4.0)], PEOPLE)
+    params = spark.createDataFrame([(1,), (1,), (None,), (9,)], "id bigint")
+    kept = merge.delete_matching_keys(target, params, "id").collect()
+    hit = merge.rows_matching_keys(target, params, "id").collect()
+    assert sorted(r["id"] for r in kept) == [2, 3]
+    assert sorted(r["name"] for r in hit) == ["a", "b"]
