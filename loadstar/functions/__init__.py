@@ -1 +1 @@
-"""functions"""
+"""Column expressions: value conversion, statement rules and error rules."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: checkpointed, restartable, one output folder per batch id."""
