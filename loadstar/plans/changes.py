@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.functions.values import to_cents
-from loadstar.operators.joins import small_side
 from loadstar.operators.merge import first_failed_rule, not_null_rules
 from loadstar.operators.ordered import min_over_later
 from loadstar.sources.tables import read_table
@@ -200,12 +199,13 @@ def repeated_keys(target: DataFrame, key: str = "order_id") -> DataFrame:
 
     Only keys are counted over the whole table (one small column through the
     shuffle, partially aggregated); the rows of the few repeated keys are
-    then picked out with a broadcast semi join, once their number is checked,
-    and only they are compared value by value.
+    then picked out with a semi join, which adaptive execution turns into a
+    broadcast once the repeated keys' measured size allows it, and only they
+    are compared value by value.
     """
     values = F.struct(*[F.col(c) for c in ["customer", "region", "amount", "is_cancelled", "status"]])
     counts = target.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
-    repeated = target.join(small_side(counts.select(key)), key, "left_semi")
+    repeated = target.join(counts.select(key), key, "left_semi")
     distinct = repeated.groupBy(key).agg(F.count_distinct(values).alias("n_distinct_values"))
     return counts.join(distinct, key).select(key, "n_rows", "n_distinct_values")
 

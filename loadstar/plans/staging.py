@@ -92,8 +92,9 @@ def _first_index_per_id(rows: DataFrame) -> DataFrame:
 
     An aggregate, not a window: partial aggregation keeps a repeated id to one
     row per map task. Only repeated ids are kept, so the result is usually
-    small and is broadcast (after a size check) when joined back; otherwise
-    the join is a shuffle join that AQE splits if an id is skewed.
+    small, and adaptive execution broadcasts it when joined back once its
+    measured size allows; otherwise the shuffle join is split if an id is
+    skewed.
     """
     firsts = (
         rows.filter(F.col("id").isNotNull())
@@ -102,7 +103,7 @@ def _first_index_per_id(rows: DataFrame) -> DataFrame:
         .filter(F.col("__n") > 1)
         .drop("__n")
     )
-    return small_side(firsts)
+    return firsts
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:
