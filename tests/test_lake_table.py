@@ -45,3 +45,18 @@ def test_not_null_check_blocks_the_publish(spark):
     t.apply([lambda df: df.withColumn("b", df["b"].substr(1, 1))], not_null=["a", "b"])
     assert [tuple(r) for r in t.read().collect()] == [(1, "x")]
     t.drop()
+
+
+def test_adopted_data_is_never_appended_to(spark, sf):
+    import pytest
+
+    from loadstar.sources.tables import table_path
+
+    t = LakeTable.adopt(spark, "lt_adopted", tempfile.mkdtemp(), table_path(sf, "clean_orders"))
+    before = t.read().count()
+    with pytest.raises(ValueError):
+        t.append(t.read().limit(1))
+    t.publish(t.read())
+    t.append(t.read().limit(1))
+    assert t.read().count() == before + 1
+    t.drop()
