@@ -111,6 +111,17 @@ def batch_map(
     return df.mapInPandas(run, schema)
 
 
+def batch_map_rows(
+    df: DataFrame,
+    fn: Callable[[list[dict]], pd.DataFrame],
+    schema: StructType | str,
+    batch_size: int = 10_000,
+) -> DataFrame:
+    """Like :func:`batch_map`, but ``fn`` receives each batch as a list of
+    row dicts (column name to value)."""
+    return batch_map(df, lambda frame: fn(frame.to_dict("records")), schema, batch_size)
+
+
 def count_and_sum(batch: pd.DataFrame) -> pd.DataFrame:
     """A batch's row count and its value sum, skipping null and NaN."""
     return pd.DataFrame({"n_rows": [len(batch)], "value_sum": [float(batch["value"].sum(skipna=True))]})

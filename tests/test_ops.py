@@ -124,3 +124,16 @@ def test_reconcile_matches_null_groups_and_one_sided_groups(spark):
         "b": (1, 0, -1, 4, 0, -4, False),
         "c": (0, 1, 1, 0, 7, 7, False),
     }
+
+
+def test_batch_map_rows_hands_over_dicts(spark):
+    import pandas as pd
+
+    df = spark.createDataFrame([(i, float(i)) for i in range(25)], "id bigint, value double").repartition(2)
+
+    def count_ids(rows):
+        return pd.DataFrame({"n": [len(rows)], "ids": [sum(r["id"] for r in rows)]})
+
+    out = activity.batch_map_rows(df, count_ids, "n bigint, ids bigint", batch_size=10).collect()
+    assert all(1 <= r["n"] <= 10 for r in out)
+    assert sum(r["n"] for r in out) == 25 and sum(r["ids"] for r in out) == sum(range(25))
