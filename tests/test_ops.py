@@ -137,3 +137,15 @@ def test_batch_map_rows_hands_over_dicts(spark):
     out = activity.batch_map_rows(df, count_ids, "n bigint, ids bigint", batch_size=10).collect()
     assert all(1 <= r["n"] <= 10 for r in out)
     assert sum(r["n"] for r in out) == 25 and sum(r["ids"] for r in out) == sum(range(25))
+
+
+def test_lake_scan_reads_every_file_of_a_folder(spark, sf):
+    from loadstar.sources.tables import lake_scan, read_table
+
+    folder = tempfile.mkdtemp(prefix="lake-")
+    activity_rows = read_table(spark, sf, "activity")
+    activity_rows.repartition(3).write.parquet(f"{folder}/part_a")
+    activity_rows.limit(5).write.parquet(f"{folder}/nested/part_b")
+    flat = lake_scan(spark, f"{folder}/part_a")
+    assert flat.count() == activity_rows.count()
+    assert lake_scan(spark, folder, recursive=True).count() == activity_rows.count() + 5
