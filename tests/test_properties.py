@@ -46,3 +46,22 @@ def test_aggregates_ignore_partitioning(spark, sf):
         else:
             for a, b in zip(first, results):
                 assert_same_rows(a, b)
+
+
+PIECES = st.sampled_from(
+    ["select", "SELECT", "create", " ", "\n", "\t", " ", " ", "\x1c", "=", "<>", "!=", "<", ">", "<=",
+     "like", "ILIKE", " in ", "(", ")", "'", "'x'", "{", "}", "{id}", "{}", "é", "ß", "_", "a", "1", "where", ";"]
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(PIECES, min_size=0, max_size=14).map("".join), min_size=300, max_size=300))
+def test_audit_rules_match_python_on_random_statements(spark, statements):
+    from test_rules import _python_audit
+
+    from loadstar.plans import logs
+
+    rows = [(i, "c", sql, i % 3 - 1 if i % 5 == 0 else 0) for i, sql in enumerate(statements)]
+    df = spark.createDataFrame(rows, "id bigint, connection string, sql string, n_params int")
+    got = {r["id"]: (r["flagged"], r["reason"], r["returns_rows"], r["snippet"]) for r in logs.audited_statements(df).collect()}
+    assert got == {i: _python_audit(sql, n) for i, _, sql, n in rows}
