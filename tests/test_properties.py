@@ -65,3 +65,40 @@ def test_audit_rules_match_python_on_random_statements(spark, statements):
     df = spark.createDataFrame(rows, "id bigint, connection string, sql string, n_params int")
     got = {r["id"]: (r["flagged"], r["reason"], r["returns_rows"], r["snippet"]) for r in logs.audited_statements(df).collect()}
     assert got == {i: _python_audit(sql, n) for i, _, sql, n in rows}
+
+
+TYPES = st.sampled_from(["ValueError", "OperationalError", "TimeoutError", "FileNotFoundError", "OSError",
+                         "RuntimeError", "ConnectionResetError", "UnicodeDecodeError", "IntegrityError"])
+STATES = st.sampled_from([None, "", "08006", "40001", "53300", "hy000", "23505", "42P01", "57P01", "08XYZ"])
+WORDS = st.sampled_from(["timeout", "syntax error", "Deadlock", "503", "unknown", "connection RESET", "data type",
+                         "try again", "x", " ", "does not exist", "throttled"])
+
+
+def _generic_verdict(error_type, sqlstate, message):
+    from loadstar.functions import errors as E
+
+    never = set(E.NEVER_RETRY_TYPES) | set(E.NEVER_RETRY_SUBTYPES)
+    if error_type in never:
+        return False
+    state = (sqlstate or "").strip() and sqlstate.upper()
+    if state and (state in E.TRANSIENT_SQLSTATES or state[:2] in ("08", "40", "53")):
+        return True
+    text = f"{error_type}: {message}".lower()
+    if any(m in text for m in E.PERMANENT_MARKERS):
+        return False
+    if error_type in E.RETRYABLE_OS_TYPES:
+        return True
+    return any(m in text for m in E.TRANSIENT_MARKERS)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(TYPES, STATES, st.lists(WORDS, max_size=4).map(" ".join)), min_size=200, max_size=200))
+def test_generic_error_rules_match_python(spark, rows):
+    from loadstar.functions import errors as E
+
+    df = spark.createDataFrame(
+        [(i, None, t, s, None, m) for i, (t, s, m) in enumerate(rows)],
+        "id bigint, backend string, error_type string, sqlstate string, code string, message string",
+    )
+    got = {r["id"]: r["retryable"] for r in E.with_verdict(df).collect()}
+    assert got == {i: _generic_verdict(t, s, m) for i, (t, s, m) in enumerate(rows)}
