@@ -1,12 +1,13 @@
-"""Properties: CSV survives an exact round trip through Python's writer, and
-aggregates do not depend on how the input is partitioned."""
+"""Properties: CSV survives an exact round trip through Python's writer,
+aggregates do not depend on how the input is partitioned, and the statement
+and error rules agree with plain statements of them on random input."""
 
 import csv
 import io
 
 from hypothesis import HealthCheck, given, settings
-from pyspark.sql import functions as F
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from loadstar.plans import activity, changes, merges, orders
