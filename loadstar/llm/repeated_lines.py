@@ -2,8 +2,7 @@
 exactly or nearly, by DataFrame operations alone.
 
 Lines are compared in lower case and without outer spaces. A MinHash signature
-of each line's character shingles gives index keys: two lines that share two of
-``HASHES`` minima share a key. Each line is compared with the first of each of
+of each line's character shingles gives index keys, each made of two minima. Each line is compared with the first of each of
 its keys by the exact Jaccard similarity of their character shingles, similar
 lines are joined by a distributed union-find, and each component keeps one
 line: the first of the document with the smallest id.
@@ -11,8 +10,6 @@ line: the first of the document with the smallest id.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +20,11 @@ SIMILARITY = 0.8
 # Characters of a shingle when lines are compared, and of one in the signature.
 SHINGLE = 5
 SIGNED_SHINGLE = 10
-HASHES = 5
+HASHES = 6
+# Minima that make up the keys. Any four of six shared minima share a pair.
+PAIRS = [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5)]
+# Lines below this similarity of their signature shingles aren't looked at closer.
+ROUGH_SIMILARITY = 0.4
 
 # Signature shingles begin at words, and at every character of scripts that
 # are written without spaces.
@@ -34,17 +35,26 @@ _COMPARED = rf"(?=(.{{{SHINGLE}}}))"
 _MASKS = [((2 * k + 1) * 0x9E3779B97F4A7C15) % 2**63 for k in range(HASHES)]
 
 
+def _signed(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(_SIGNED), F.lit(1))
+
+
 def _keys(line: Column) -> Column:
-    """Index keys of a line: one for each pair of its minima."""
-    shingles = F.transform(F.regexp_extract_all(line, F.lit(_SIGNED), F.lit(1)), lambda s: F.xxhash64(s))
+    """Index keys of a line: one for each of ``PAIRS``."""
+    shingles = F.transform(_signed(line), lambda s: F.xxhash64(s))
     least = F.transform(F.array(shingles), lambda h: F.array(*[F.array_min(F.transform(h, lambda x, m=m: x.bitwiseXOR(F.lit(m)))) for m in _MASKS]))[0]
-    return F.transform(F.array(least), lambda m: F.array(*[F.xxhash64(F.lit(i * HASHES + j), m[i], m[j]) for i, j in combinations(range(HASHES), 2)]))[0]
+    return F.transform(F.array(least), lambda m: F.array(*[F.xxhash64(F.lit(i * HASHES + j), m[i], m[j]) for i, j in PAIRS]))[0]
 
 
 def _shingles(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(_COMPARED), F.lit(1))))
 
 
+def _common_share(one: Column, two: Column) -> Column:
+    """The Jaccard similarity of two arrays of distinct values."""
+    return F.transform(F.array(F.struct(one.alias("x"), two.alias("y"))), lambda s: F.transform(F.array(F.size(F.array_intersect(s.x, s.y))), lambda n: n / (F.size(s.x) + F.size(s.y) - n))[0])[0]
+
+
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: ``(id_column, line_no, kept_id, kept_line_no)``,
     with the place of the line that stays for each. Line numbers start at 0.
@@ -80,13 +90,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
+    rough = _common_share(F.array_distinct(_signed(F.col("a_line"))), F.array_distinct(_signed(F.col("b_line"))))
     one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
     links = (
         pairs.join(one, "a").join(two, "b")
         .where(F.least(F.length("a_line"), F.length("b_line")) >= 0.5 * F.greatest(F.length("a_line"), F.length("b_line")))
-        .select("a", "b", _shingles(F.col("a_line")).alias("a_set"), _shingles(F.col("b_line")).alias("b_set"))
-        .where(both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both))
+        .where(rough >= ROUGH_SIMILARITY)
+        .where(_common_share(_shingles(F.col("a_line")), _shingles(F.col("b_line"))) >= SIMILARITY)
         .select("a", "b")
     )
     found = connected_components(links, "a", "b").select(F.col("node").alias("hash"), "component")
