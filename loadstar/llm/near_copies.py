@@ -16,11 +16,10 @@ and then verified on the whole texts:
    shingles are indexed one by one.
 3. *Combinations.* Documents that consist mostly of frequent shingles are also
    indexed by combinations of two neighbouring frequent ones.
-4. *Verification.* Each document is compared with the smallest of each index
-   entry, which joins large groups of near copies with few comparisons. Only
-   documents that share an entry but are not yet in one component are then
-   compared pair by pair, so no link between components is missed and no large
-   group is expanded.
+4. *Verification.* Each index entry draws one of its documents, a few times, and
+   the others are compared with it. This joins large groups of near copies with
+   few comparisons. Documents that share an entry but are not in one component by
+   then are compared pair by pair, so no link between components is missed.
 
 Documents with equal shingle sets count as one throughout.
 """
@@ -48,7 +47,9 @@ MISS_CHANCE = 1e-12
 # Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 4_000_000
 # Frequent shingles of a document that are combined.
-COMBINED = 96
+COMBINED = 48
+# Times that each index entry draws a document to compare the others with.
+DRAWS = 4
 # Similar documents share far more prefix shingles than this.
 SHARED_AT_LEAST = 3
 
@@ -192,28 +193,36 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text:
     entries.write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    # Compare each document with the smallest of each of its entries.
-    heads = entries.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    to_heads = entries.join(heads, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    to_heads.write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
-    _similar(compared, chosen, rows).write.parquet(f"{folder}/links/step=1")
-    links = spark.read.parquet(f"{folder}/links/step=1")
-    found = connected_components(links, "a", "b")
-
-    # Entries that still join several components: compare across these.
-    placed = entries.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    still = placed.join(open_keys, "key", "left_semi")
+    def placed(found: DataFrame | None) -> DataFrame:
+        """The entries that still join several components."""
+        if found is None:
+            own = entries.select("key", "id", F.col("id").alias("component"))
+        else:
+            own = entries.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+        several = own.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        return own.join(several, "key", "left_semi")
+
+    def compare(pairs: DataFrame, step: int) -> DataFrame:
+        """Verify pairs that were not compared before; the components of all links so far."""
+        if step:
+            pairs = pairs.join(spark.read.parquet(f"{folder}/compared"), ["a", "b"], "left_anti")
+        pairs.write.parquet(f"{folder}/compared/step={step}")
+        _similar(spark.read.parquet(f"{folder}/compared/step={step}"), chosen, rows).write.parquet(f"{folder}/links/step={step}")
+        return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
+
+    # Compare the documents of each entry with one of them, drawn anew each time.
+    found = None
+    for step in range(DRAWS):
+        still = placed(found)
+        drawn = still.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(step))).alias("head"))
+        met = still.join(drawn, "key").where("component <> head.component")
+        found = compare(met.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct(), step)
+
+    # What still joins several components is compared pair by pair across them.
+    still = placed(found)
     other = still.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    across = (
-        still.withColumnRenamed("id", "a").join(other, "key")
-        .where("a < b and component <> b_component").select("a", "b").distinct()
-        .join(compared, ["a", "b"], "left_anti")
-    )
-    _similar(across, chosen, rows).write.parquet(f"{folder}/links/step=2")
-    links = links.unionByName(spark.read.parquet(f"{folder}/links/step=2"))
-    found = connected_components(links, "a", "b")
+    across = still.withColumnRenamed("id", "a").join(other, "key").where("a < b and component <> b_component").select("a", "b").distinct()
+    found = compare(across, DRAWS)
 
     members = classes.join(found.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return signatures.join(members, "same", "left").select(
