@@ -129,14 +129,17 @@ def native_copy_statement(backend: str, table: str, columns: Sequence[str], file
     if d.name == "postgres":
         return f"COPY {t} ({cols}) FROM STDIN WITH (FORMAT csv, NULL '\\N')"
     if d.name == "mysql":
+        # Without an escape character \N is plain text, so fields pass through variables.
+        fields = ", ".join(f"@f{i}" for i in range(len(columns)))
+        sets = ", ".join(f"{d.ident(c)} = NULLIF(@f{i}, '\\\\N')" for i, c in enumerate(columns))
         return (
             f"LOAD DATA LOCAL INFILE '{file_uri}' INTO TABLE {t} FIELDS TERMINATED BY ',' "
-            f"OPTIONALLY ENCLOSED BY '\"' ESCAPED BY '' LINES TERMINATED BY '\\n' ({cols})"
+            f"OPTIONALLY ENCLOSED BY '\"' ESCAPED BY '' LINES TERMINATED BY '\\n' ({fields}) SET {sets}"
         )
     if d.name == "snowflake":
         return (
             f"COPY INTO {t} ({cols}) FROM '{file_uri}' FILE_FORMAT = (TYPE = CSV "
-            "FIELD_OPTIONALLY_ENCLOSED_BY = '\"' NULL_IF = () EMPTY_FIELD_AS_NULL = TRUE COMPRESSION = GZIP)"
+            "FIELD_OPTIONALLY_ENCLOSED_BY = '\"' ESCAPE_UNENCLOSED_FIELD = NONE NULL_IF = () EMPTY_FIELD_AS_NULL = TRUE COMPRESSION = GZIP)"
         )
     raise ValueError(f"backend {backend!r} has no native bulk path")
 

@@ -31,7 +31,7 @@ NEVER_RETRY_TYPES = (
 # Built-in subclasses of the types above, which a type name alone does not reveal.
 NEVER_RETRY_SUBTYPES = (
     "IndentationError", "TabError", "UnicodeError", "UnicodeDecodeError", "UnicodeEncodeError",
-    "UnicodeTranslateError", "ModuleNotFoundError", "UnboundLocalError", "RecursionError",
+    "UnicodeTranslateError", "UnboundLocalError",
 )
 
 # Substrings (lower case) that mark an error as transient.

@@ -25,11 +25,10 @@ ROW_RETURNING_WORDS = ("select", "with", "show", "describe", "desc", "explain",
 # and the Unicode space separators.
 _WS_CHARS = r"\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _WS = "[" + _WS_CHARS + "]"
-# A leftover str.format / f-string placeholder such as {} or {name}.
+# Braces that text formatting should have filled in: the statement was built, not bound.
 FORMAT_BRACES = r"(?U)\{[\p{L}\p{N}_]*\}"
-# A quoted string literal sitting where a bind parameter belongs: after a
-# comparison (=, <>, !=, <=, >=, <, >; each ends in one of = < >, which is
-# enough to find a match) or after a whole word LIKE, ILIKE or IN.
+# A value in quotes right behind something that compares. Every comparison sign
+# ends in one of = < >, so these three stand for all; the words must be whole.
 _NOT_WORD = r"[\p{L}\p{N}_]"
 INTERPOLATED_LITERAL = (
     r"(?i)(?:[=<>]|(?<!" + _NOT_WORD + r")(?:LIKE|ILIKE|IN)(?!" + _NOT_WORD + r"))"

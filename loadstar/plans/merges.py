@@ -350,12 +350,13 @@ FROM clean_orders
 
 
 def upsert_order_prices(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert (o_orderkey, o_orderstatus, o_totalprice) changes into ``orders``."""
+    """Upsert (o_orderkey, o_orderstatus, o_totalprice) changes into ``orders``, in
+    the order of their ``seq``."""
     return merge.upsert(
         orders,
         changes,
         keys=["o_orderkey"],
-        order_by=["__seq"] if "__seq" in changes.columns else ["o_orderkey"],
+        order_by=["seq"],
         columns=["o_orderkey", "o_orderstatus", "o_totalprice"],
     )
 

@@ -70,7 +70,7 @@ def statements_per_connection(log: DataFrame, store: ObjectStore, prefix: str =
         .withColumn("__part", F.spark_partition_id())
         .checkpoint()
     )
-    part_path = F.format_string(f"{prefix}_parts/{run}/%s/%05d", F.col("connection"), F.col("__part"))
+    part_path = F.format_string(f"{prefix}_parts/{run}/%s/%010d", F.col("connection"), F.col("__part"))
     parts_path = f"{store.root}/_reports/{run}-parts"
     store.write(ranged.select(part_path.alias("path"), "content")).write.parquet(parts_path)
     parts = spark.read.parquet(parts_path)
@@ -106,7 +106,8 @@ FROM query_log GROUP BY connection
 
 def mirror_manifest(manifest: DataFrame, objects: DataFrame, archive: ObjectStore, overwrite: bool = True) -> DataFrame:
     """Copy each announced object to the archive (landing/ becomes archive/)
-    byte for byte; report per manifest row whether it was copied and its bytes."""
+    byte for byte; report per manifest row whether it was copied and its bytes.
+    With ``overwrite=False`` an object that the archive holds already isn't copied."""
     src = manifest.select("batch_id", "file_path").join(
         objects.select(F.col("path").alias("file_path"), "content"), "file_path", "left"
     )
@@ -116,12 +117,12 @@ def mirror_manifest(manifest: DataFrame, objects: DataFrame, archive: ObjectStor
     spark = manifest.sparkSession
     report_path = f"{archive.root}/_reports/{uuid.uuid4().hex}"
     written.write.parquet(report_path)
-    done = spark.read.parquet(report_path).select(F.col("path").alias("archive_path"), "n_bytes")
+    done = spark.read.parquet(report_path).where("written").select(F.col("path").alias("archive_path"), "n_bytes")
     return src.withColumn("archive_path", target).join(done, "archive_path", "left").select(
         "batch_id",
         "file_path",
-        F.col("content").isNotNull().alias("copied"),
-        F.coalesce(F.octet_length("content").cast("bigint"), F.lit(0).cast("bigint")).alias("bytes"),
+        F.col("n_bytes").isNotNull().alias("copied"),
+        F.coalesce("n_bytes", F.lit(0).cast("bigint")).alias("bytes"),
     )
 
 

@@ -68,7 +68,7 @@ def staged_merge(
     (
         changes.write.format("jdbc")
         .option("url", url)
-        .option("dbtable", staging)
+        .option("dbtable", dialects.dialect(backend).ident(staging))  # quoted as in the merge
         .option("batchsize", chunk_size)
         .option("truncate", "true")
         .options(**(properties or {}))

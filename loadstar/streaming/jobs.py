@@ -26,8 +26,10 @@ from loadstar.operators import merge
 from loadstar.operators.joins import small_side
 from loadstar.plans import landing
 from loadstar.plans.changes import REQUIRED
-from loadstar.runtime import unique_name
-from loadstar.sinks.lake_table import LakeTable
+from loadstar.sinks.versions import VersionedTable
+
+# New files that a micro-batch takes at most.
+MAX_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = 1) -> DataFrame:
+def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = MAX_FILES) -> DataFrame:
     """Count events and distinct users per kind over a stream of activity files.
 
     Each micro-batch is reduced to (kind, user_id, events) partial counts,
@@ -93,7 +95,7 @@ def count_kinds(spark: SparkSession, source_dir: str, paths: StreamPaths, max_fi
 
 
 def classify_error_stream(
-    spark: SparkSession, source_dir: str, connections: DataFrame, paths: StreamPaths, max_files: int = 1
+    spark: SparkSession, source_dir: str, connections: DataFrame, paths: StreamPaths, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Classify errors as they are logged and keep running counts per connection.
 
@@ -152,15 +154,6 @@ def orders_with_positions(table: DataFrame) -> DataFrame:
     return table
 
 
-def sync_table(spark: SparkSession, orders: DataFrame, root: str) -> LakeTable:
-    """A lake table for :func:`sync_orders`, seeded with ``orders`` and with
-    room for the applied (batch_id, seq) of each row."""
-    seeded = orders_with_positions(orders)
-    table = LakeTable.create(spark, unique_name("orders_sync"), root, seeded.schema)
-    table.publish(seeded)
-    return table
-
-
 _VALUES = ["customer", "region", "amount", "is_cancelled", "status", "loaded_at"]
 
 
@@ -206,31 +199,32 @@ def latest_per_key_of_collapsed(collapsed: DataFrame) -> DataFrame:
 def sync_orders(
     spark: SparkSession,
     source_dir: str,
-    table: LakeTable,
+    orders: DataFrame,
+    root: str,
     paths: StreamPaths,
-    max_files: int = 1,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Upsert each micro-batch of a change stream into the orders lake table.
-
-    Each micro-batch is split into valid and invalid changes (null key or
-    NOT NULL column; those go to a per-batch quarantine), and its valid
-    changes, collapsed to the latest per key with their (batch_id, seq), are
-    written to the table's change log under the batch id. That costs work in
-    proportion to the micro-batch, not to the table. When the stream has
-    caught up, the log is compacted into the table's next version in one
-    atomic publish; a key takes a logged change only when it is later than
-    the one it holds, so late batches and replays are harmless. Returns the
+    """Upsert each micro-batch of a change stream into the orders table under ``root``.
+
+    The table begins as ``orders`` when the folder is new; a later run, in this
+    or another process, goes on from its current version. Each micro-batch is
+    split into valid and invalid changes (null key or NOT NULL column; those go
+    to a per-batch quarantine), and its valid changes, collapsed to the latest
+    per key, give the next version. A key takes a change only when it is later
+    than the one it holds, so late batches and replays are harmless. Returns the
     table's rows without the position columns.
     """
+    table = VersionedTable(spark, root)
+    if not table.exists():
+        table.publish(orders_with_positions(orders))
     schema = spark.read.parquet(source_dir).schema
     changes = _source(spark, source_dir, schema, max_files)
     quarantine = f"{paths.output}/quarantine"
-    log = f"{paths.output}/change_log"
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         split = merge.split_valid(batch, merge.not_null_rules("order_id", REQUIRED))
         _write_epoch(split.invalid.dropDuplicates(["change_id"]), quarantine, epoch)
-        _write_epoch(latest_per_key(split.valid), log, epoch)
+        table.publish(apply_newer(table.read(), latest_per_key(split.valid)))
 
     query = (
         changes.writeStream.option("checkpointLocation", f"{paths.checkpoint}/orders")
@@ -239,38 +233,11 @@ def sync_orders(
         .start()
     )
     _run(query)
-    compact_change_log(spark, table, log)
     return table.read().drop(*ORDER_POSITION)
 
 
-def compact_change_log(spark: SparkSession, table: LakeTable, log: str) -> None:
-    """Publish the table with the logged changes not compacted yet applied.
-
-    Each compaction records the last batch id it covered. Compaction is
-    idempotent (only later changes apply), so a failure after the publish and
-    before the record simply applies the same batches again next time.
-    """
-    from pyspark.errors import AnalysisException
-
-    marks = f"{log}_compacted"
-    try:
-        logged = spark.read.parquet(log)
-    except AnalysisException:
-        return
-    try:
-        done = spark.read.parquet(marks).agg(F.max("through")).first()[0]
-    except AnalysisException:
-        done = None
-    pending = logged if done is None else logged.filter(F.col("batch") > done)
-    through = pending.agg(F.max("batch")).first()[0]
-    if through is None:
-        return
-    table.publish(apply_newer(orders_with_positions(table.read()), pending.drop("batch")))
-    spark.createDataFrame([(int(through),)], "through bigint").write.mode("append").parquet(marks)
-
-
 def load_landing_stream(
-    spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = 1
+    spark: SparkSession, source_dir: str, paths: StreamPaths, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Load order CSV drops as they land: each micro-batch of new objects is
     parsed and converted, good lines appended to landed_orders and bad lines

@@ -2,6 +2,9 @@
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from loadstar.plans import landing
 from loadstar.sources import csv_objects
 from loadstar.sinks.lake_table import LakeTable
@@ -87,11 +90,9 @@ def test_truncate_load_replaces_rows_atomically(spark):
     run = tempfile.mkdtemp(prefix="csv-")
     table = landing.landed_orders_table(spark, run)
     table.append(spark.createDataFrame([(1, "old", "x", 1.0, "s")], landing.LANDED_ORDERS_SCHEMA))
-    bad = _objects(spark).selectExpr("path", "content", "modified_at", "content_type", "etag", "1/0 AS boom")
-    try:
-        landing.replace_with_order_drops(bad.drop("content").withColumn("content", bad["boom"].cast("binary")), table, f"{run}/x")
-    except Exception:
-        pass
+    lost = _objects(spark).withColumn("content", F.when(F.length("path") > 0, F.raise_error(F.lit("object lost")).cast("binary")).otherwise(F.col("content")))
+    with pytest.raises(Exception, match="object lost"):
+        landing.replace_with_order_drops(lost, table, f"{run}/x")
     assert [r["customer"] for r in table.read().collect()] == ["old"]
     landing.replace_with_order_drops(_objects(spark), table, f"{run}/y")
     assert "old" not in [r["customer"] for r in table.read().collect()]

@@ -73,3 +73,9 @@ def test_native_copy_statements():
     assert dialects.native_copy_statement("postgres", "t", ["a"]).startswith('COPY "t" ("a") FROM STDIN')
     with pytest.raises(ValueError):
         dialects.native_copy_statement("sqlite", "t", ["a"])
+
+
+def test_native_copy_keeps_nulls_and_backslashes():
+    mysql = dialects.native_copy_statement("mysql", "t", ["a", "b"], "f.csv")
+    assert mysql.endswith(r"(@f0, @f1) SET `a` = NULLIF(@f0, '\\N'), `b` = NULLIF(@f1, '\\N')")
+    assert "ESCAPE_UNENCLOSED_FIELD = NONE" in dialects.native_copy_statement("snowflake", "t", ["a"], "@s")
