@@ -1,9 +1,9 @@
 """Quality filtering by weak supervision.
 
 Each rule looks at one trait of a text and votes good or bad, or abstains.
-Expectation-maximisation estimates from all documents' votes how accurate each
-rule is on good and on bad texts, without labels, and the posterior probability
-that a text is good decides. Vote patterns are counted in Spark; their number is
+Expectation-maximisation estimates from all documents' votes how far each rule
+can be trusted, without labels, and the posterior probability that a text is
+good decides. Vote patterns are counted in Spark; their number is
 bounded by the number of rules, so the estimation itself is small.
 """
 
@@ -94,34 +94,31 @@ def vote(traits: dict[str, float]) -> str:
     return "".join("0" if x is None else "-" if x > bad else "+" if x <= good else "0" for x, bad, good in values)
 
 
-def fit_votes(patterns: dict[str, int], rounds: int = 100) -> tuple[float, np.ndarray]:
-    """The share of good texts, and each rule's accuracy on bad and on good
-    texts, from the number of texts of each vote pattern.
+def fit_votes(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
+    """The probability that a text is good, for each pattern of votes, from the
+    number of texts that have it.
 
-    A rule looks for one defect. To begin with it is taken to find a fifth of all
-    bad texts and to condemn hardly any good one; it never comes to condemn more
-    than a tenth of the good ones, which keeps the two classes from trading places.
+    Bad texts differ in their defects, so there is one class of good texts and,
+    for each rule, one of texts with its defect. Expectation-maximisation finds
+    the classes' shares and how often each rule votes bad in each. What the
+    classes mean is held fast: a rule condemns at most a hundredth of the good
+    texts, and at least half of those with its own defect.
     """
     votes = np.array([[{"-": -1, "0": 0, "+": 1}[c] for c in p] for p in patterns]).reshape(len(patterns), len(RULES))
     counts = np.array(list(patterns.values()), float)
-    start, least = np.array([0.2, 0.999]), np.array([0.01, 0.9])
-    share, accuracy = 0.8, np.tile(start, (len(RULES), 1))
+    bad, good = (votes == -1).astype(float), (votes == 1).astype(float)
+    start = np.vstack([np.full(len(RULES), 0.002), np.full((len(RULES), len(RULES)), 0.05) + 0.85 * np.eye(len(RULES))])
+    most = np.vstack([np.full(len(RULES), 0.01), np.full((len(RULES), len(RULES)), 0.999)])
+    least = np.vstack([np.full(len(RULES), 1e-4), np.full((len(RULES), len(RULES)), 1e-3) + 0.499 * np.eye(len(RULES))])
+    condemns, shares = start, np.array([0.8, *[0.2 / len(RULES)] * len(RULES)])
     for _ in range(rounds):
-        good = posterior(votes, share, accuracy)
-        share = (counts @ good + 8) / (counts.sum() + 10)
-        for k, (own, belief) in enumerate(((-1, 1 - good), (1, good))):
-            weight = counts * belief
-            right, voted = weight @ (votes == own), weight @ (votes != 0)
-            accuracy[:, k] = np.clip((right + start[k]) / (voted + 1), least[k], 0.9999)
-    return share, accuracy
-
-
-def posterior(votes: np.ndarray, share: float, accuracy: np.ndarray) -> np.ndarray:
-    """The probability that a text with these votes is good."""
-    bad_right, good_right = np.log(accuracy).T
-    bad_wrong, good_wrong = np.log(1 - accuracy).T
-    odds = np.log(share / (1 - share)) + (votes == 1) @ (good_right - bad_wrong) - (votes == -1) @ (bad_right - good_wrong)
-    return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+        chance = np.log(shares) + bad @ np.log(condemns).T + good @ np.log(1 - condemns).T
+        belief = np.exp(chance - chance.max(axis=1, keepdims=True))
+        belief /= belief.sum(axis=1, keepdims=True)
+        weight = belief * counts[:, None]
+        shares = (weight.sum(axis=0) + 1) / (counts.sum() + len(shares))
+        condemns = np.clip((weight.T @ bad + start) / (weight.T @ (bad + good) + 1), least, most)
+    return dict(zip(patterns, belief[:, 0].tolist())) if patterns else {}
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +140,9 @@ def judge_quality(documents: DataFrame, id_column: str = "doc_id", text: str = "
     documents.select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(_measure, schema).write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
     patterns = {r["votes"]: r["n"] for r in measured.where("n_words > 0").groupBy("votes").agg(F.count("*").alias("n")).collect()}
-    share, accuracy = fit_votes(patterns)
-    # A rule's vote moves the log odds by a fixed amount, so the posterior is a sum.
-    odds = F.lit(float(np.log(share / (1 - share))))
-    for k, (bad, good) in enumerate(accuracy):
-        cast = F.substring("votes", k + 1, 1)
-        odds = odds + F.when(cast == "+", float(np.log(good / (1 - bad)))).when(cast == "-", float(np.log((1 - good) / bad))).otherwise(0.0)
-    judged = measured.withColumn("quality", 1 / (1 + F.exp(-odds)))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).withColumnRenamed("id", id_column)
+    # At most one row for each way that the rules can vote.
+    verdicts = spark.createDataFrame(list(fit_votes(patterns).items()), "votes string, quality double")
+    judged = measured.join(F.broadcast(verdicts), "votes", "left").fillna(0.0, ["quality"])
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).select(
+        F.col("id").alias(id_column), *_STATISTICS, "base_failed", "kept", "votes", "quality"
+    )

@@ -32,7 +32,7 @@ _SIGNED = rf"(?:(?<![^ ])|(?<=[^\x00-ɏ]))(?=(.{{1,{SIGNED_SHINGLE}}}))"
 _COMPARED = rf"(?=(.{{{SHINGLE}}}))"
 # Masks that put the shingle hashes in unrelated orders: odd multiples of the
 # golden ratio's 64-bit fraction.
-_MASKS = [((2 * k + 1) * 0x9E3779B97F4A7C15) % 2**63 for k in range(HASHES)]
+_MASKS = [(2 * k + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for k in range(HASHES)]
 
 
 def _signed(line: Column) -> Column:
