@@ -210,13 +210,15 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text:
         _similar(spark.read.parquet(f"{folder}/compared/step={step}"), chosen, rows).write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
 
-    # Compare the documents of each entry with one of them, drawn anew each time.
+    # Each entry draws a document, anew each time; every other one is compared with
+    # the draw that it shares most entries with.
     found = None
     for step in range(DRAWS):
         still = placed(found)
         drawn = still.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(step))).alias("head"))
         met = still.join(drawn, "key").where("component <> head.component")
-        found = compare(met.select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")).distinct(), step)
+        nearest = met.groupBy("id", F.col("head.id").alias("head")).agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("head"))
+        found = compare(nearest.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct(), step)
 
     # What still joins several components is compared pair by pair across them.
     still = placed(found)
