@@ -16,10 +16,13 @@ and then verified on the whole texts:
    shingles are indexed one by one.
 3. *Combinations.* Documents that consist mostly of frequent shingles are also
    indexed by combinations of two neighbouring frequent ones.
-4. *Verification.* Each index entry draws one of its documents, a few times, and
-   the others are compared with it. This joins large groups of near copies with
-   few comparisons. Documents that share an entry but are not in one component by
-   then are compared pair by pair, so no link between components is missed.
+4. *Centres.* Each index entry compares its documents with one of them: the one
+   that shares its entries with most others. Of a large group of near copies this
+   is the text that the others derive from, so it joins nearly all of them.
+5. *Verification.* Documents that share an entry but are not in one component by
+   then are compared with each other, so no link between components is missed.
+   Bitmaps that bound the number of shingles in which two documents differ drop
+   most of these pairs inside the join; the whole texts decide on the others.
 
 Documents with equal shingle sets count as one throughout.
 """
@@ -28,10 +31,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -48,16 +53,19 @@ MISS_CHANCE = 1e-12
 COUNTED_AT_ONCE = 4_000_000
 # Frequent shingles of a document that are combined.
 COMBINED = 48
-# Times that each index entry draws a document to compare the others with.
-DRAWS = 4
-# Similar documents share far more prefix shingles than this.
-SHARED_AT_LEAST = 3
+# Longs in the bitmap of a document's shingles.
+BITMAP_LONGS = 16
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays) if arrays else np.empty(0, np.int64)))
+
+
 def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     size = 0
@@ -118,21 +126,27 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bits, whether an odd number of shingles falls on it. Two
+    documents differ in at least as many shingles as their bitmaps do in bits."""
+    odd = np.bincount((shingles % np.uint64(64 * BITMAP_LONGS)).astype(np.int64), minlength=64 * BITMAP_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
         for batch in batches:
-            sizes, sets, keys = [], [], []
+            sizes, sets, keys, bits = [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py())
                 sizes.append(len(shingles))
                 sets.append(xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None)
                 keys.append(_signed(index_keys(shingles, common)))
-            ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
+                bits.append(parity_bitmap(shingles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["id", "n", "same", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), _lists(keys), _lists(bits)],
+                ["id", "n", "same", "keys", "bits"],
             )
 
     return run
@@ -153,18 +167,19 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _similar(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
-    """Of candidate pairs ``(a, b)``, those whose texts are similar."""
-    one, two = (signatures.select(F.col("id").alias(x), F.col("keys").alias(f"{x}_keys"), F.col("n").alias(f"{x}_n")) for x in "ab")
-    shared = F.size(F.array_intersect("a_keys", "b_keys"))
-    likely = (
-        pairs.join(one, "a").join(two, "b")
-        .where((F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * SIMILARITY_PERCENT))
-        .where((shared >= SHARED_AT_LEAST) | (F.least(F.size("a_keys"), F.size("b_keys")) < 20))
-        .select("a", "b")
+def _may_be_similar(a: str, b: str) -> Column:
+    """Whether sizes and bitmaps of two documents allow the similarity."""
+    differing = reduce(add, (F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(BITMAP_LONGS)))
+    both = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * SIMILARITY_PERCENT) & (
+        differing * (100 + SIMILARITY_PERCENT) <= both * (100 - SIMILARITY_PERCENT)
     )
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of candidate pairs ``(a, b)``, those whose texts are similar."""
     text_a, text_b = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-    return likely.join(text_a, "a").join(text_b, "b").select("a", "b", "a_text", "b_text").mapInArrow(_verify, "a long, b long")
+    return pairs.join(text_b, "b").join(text_a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_verify, "a long, b long")
 
 
 def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,50 +196,44 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text:
     folder = new_run_dir(spark, "near_copies")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(rows, "text"))
-    rows.mapInArrow(_signatures(frequent), "id long, n long, same long, keys array<long>").write.parquet(f"{folder}/signatures")
+    rows.mapInArrow(_signatures(frequent), "id long, n long, same long, keys array<long>, bits array<long>").write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
 
     # One document stands for all with the same set of shingles.
     classes = signatures.where("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    chosen = signatures.join(classes.where("first is not null").select(F.col("first").alias("id"), "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
-    entries = chosen.select(F.explode("keys").alias("key"), "id")
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-
-    def placed(found: DataFrame | None) -> DataFrame:
-        """The entries that still join several components."""
-        if found is None:
-            own = entries.select("key", "id", F.col("id").alias("component"))
-        else:
-            own = entries.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        several = own.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-        return own.join(several, "key", "left_semi")
+    firsts = classes.where("first is not null").select(F.col("first").alias("id"), "same")
+    signatures.join(firsts, ["id", "same"], "left_semi").select("id", F.explode("keys").alias("key")).distinct().write.parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+
+    # Entries of several documents, with what a comparison needs.
+    shared = keys.join(keys.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"), "key")
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    weights = shared.groupBy("id").agg(F.sum("holders").alias("weight"))
+    sketches = signatures.join(firsts, ["id", "same"], "left_semi").select("id", "n", "bits").join(weights, "id").dropDuplicates(["id"])
+    sketches.write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
 
     def compare(pairs: DataFrame, step: int) -> DataFrame:
-        """Verify pairs that were not compared before; the components of all links so far."""
-        if step:
-            pairs = pairs.join(spark.read.parquet(f"{folder}/compared"), ["a", "b"], "left_anti")
-        pairs.write.parquet(f"{folder}/compared/step={step}")
-        _similar(spark.read.parquet(f"{folder}/compared/step={step}"), chosen, rows).write.parquet(f"{folder}/links/step={step}")
+        """Verify pairs; the components of all links so far."""
+        pairs.select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct().write.parquet(f"{folder}/pairs/step={step}")
+        _similar(spark.read.parquet(f"{folder}/pairs/step={step}"), rows).write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b")
 
-    # Each entry draws a document, anew each time; every other one is compared with
-    # the draw that it shares most entries with.
-    found = None
-    for step in range(DRAWS):
-        still = placed(found)
-        drawn = still.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(step))).alias("head"))
-        met = still.join(drawn, "key").where("component <> head.component")
-        nearest = met.groupBy("id", F.col("head.id").alias("head")).agg(F.count("*").alias("n")).groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("head"))
-        found = compare(nearest.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct(), step)
-
-    # What still joins several components is compared pair by pair across them.
-    still = placed(found)
-    other = still.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"))
-    across = still.withColumnRenamed("id", "a").join(other, "key").where("a < b and component <> b_component").select("a", "b").distinct()
-    found = compare(across, DRAWS)
+    # Each document with the centres of its entries.
+    centres = shared.join(sketches.select("id", "weight"), "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("centre"))
+    near = shared.join(centres, "key").select("id", F.col("centre.id").alias("centre")).where("id <> centre").distinct()
+    one, two = (sketches.select(F.col("id").alias(x), F.struct("id", "n", "bits").alias(y)) for x, y in (("id", "one"), ("centre", "two")))
+    found = compare(near.join(one, "id").join(two, "centre").where(_may_be_similar("one", "two")), 0)
+
+    # Entries that still join several components: their documents across these.
+    placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    still = placed.join(several, "key", "left_semi").join(sketches, "id").select("key", F.struct("id", "component", "n", "bits").alias("one"))
+    across = still.join(still.withColumnRenamed("one", "two"), "key").where("one.id < two.id and one.component <> two.component")
+    found = compare(across.where(_may_be_similar("one", "two")), 1)
 
     members = classes.join(found.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return signatures.join(members, "same", "left").select(
