@@ -36,7 +36,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -55,6 +55,8 @@ COUNTED_AT_ONCE = 4_000_000
 COMBINED = 48
 # Longs in the bitmap of a document's shingles.
 BITMAP_LONGS = 16
+# Preceding entries of a document that are looked at to take each pair once.
+EARLIER_KEYS = 8
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -231,9 +233,15 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text:
     # Entries that still join several components: their documents across these.
     placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    still = placed.join(several, "key", "left_semi").join(sketches, "id").select("key", F.struct("id", "component", "n", "bits").alias("one"))
+    # A pair is taken from the first entry that it shares: those that share an
+    # earlier one nearby are left to that.
+    before = Window.partitionBy("id").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    still = (
+        placed.join(several, "key", "left_semi").withColumn("earlier", F.collect_list("key").over(before))
+        .join(sketches, "id").select("key", F.struct("id", "component", "n", "bits", "earlier").alias("one"))
+    )
     across = still.join(still.withColumnRenamed("one", "two"), "key").where("one.id < two.id and one.component <> two.component")
-    found = compare(across.where(_may_be_similar("one", "two")), 1)
+    found = compare(across.where(_may_be_similar("one", "two") & ~F.arrays_overlap("one.earlier", "two.earlier")), 1)
 
     members = classes.join(found.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return signatures.join(members, "same", "left").select(
