@@ -3,8 +3,10 @@ brute-force versions and exact round trips."""
 
 import itertools
 import os
+import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,30 @@ def test_a_chain_of_near_copies_is_one_component(spark):
     assert [r[0] for r in got] == [0]
 
 
+def test_edited_copies_of_one_text_equal_brute_force(spark):
+    """Made-up texts with 0 to 6 edits of one original: many pairs are close to the threshold."""
+    draw = random.Random(5)
+    original = [f"w{k}" for k in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(original)
+        for at in draw.sample(range(120), draw.randrange(7)):
+            words[at] = f"x{draw.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = [near_copies.shingle_set(t) for t in texts]
+    component = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        differing = len(sets[a]) + len(sets[b]) - 2 * both
+        bits = near_copies.parity_bitmap(sets[a]) ^ near_copies.parity_bitmap(sets[b])
+        assert sum(int(x).bit_count() for x in bits.view(np.uint64)) <= differing
+        if 100 * both >= 75 * (both + differing) and component[a] != component[b]:
+            old, new = max(component[a], component[b]), min(component[a], component[b])
+            component = [new if c == old else c for c in component]
+    got = near_copies.near_copy_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(component))
+
+
 def test_repeated_lines_keep_one(spark, docs, empty):
     line = "the quick brown fox jumps over the lazy dog near the old river bank at noon while a few grey herons look for frogs among the tall reeds and nobody else is there"
     rows = [(1, f"{line}\nfirst own line of text"), (2, f"second own line of text here\n{line.replace('noon', 'moon')}"), (3, line.upper()), (4, "nothing in common with the others"), (5, ""), (6, None), (7, "\n \n")]
