@@ -30,8 +30,8 @@ def read_csv_files(
     """Every CSV file under ``path`` as rows of strings.
 
     Without ``columns`` the first line of each file is its header and the
-    output has the header's names (files must agree). With ``columns`` every
-    line is data. Short rows are padded with null, long rows cut. A field
+    output has the columns of all headers, null where a file lacks one; finding
+    them reads the files once more. With ``columns`` every line is data. Short rows are padded with null, long rows cut. A field
     equal to ``null_marker`` (quoted or not) is null; ``None`` turns that off.
     Empty files hold no header; the ``binaryFile`` source skips them, and
     :func:`files_without_records` lists such files for a check.
@@ -57,10 +57,11 @@ def read_csv_files(
 
 
 def _header_of(records: DataFrame) -> list[str]:
-    first = records.select("header").limit(1).collect()
-    if not first:
+    """The columns of all files, in the order in which the files' paths bring them."""
+    headers = records.groupBy("header").agg(F.min("path").alias("path")).orderBy("path").collect()
+    if not headers:
         raise ValueError("no CSV file with a header line was found")
-    return list(first[0]["header"])
+    return list(dict.fromkeys(name for row in headers for name in row["header"]))
 
 
 def files_without_records(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:

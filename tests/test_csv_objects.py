@@ -152,3 +152,13 @@ def test_csv_files_keep_empty_fields_and_marker(spark):
     assert [(r["id"], r["name"], r["team"]) for r in latin] == [("5", "zoë", "beta")]
     given = read_csv_files(spark, folder, columns=["a", "b", "c"], glob="a.csv").orderBy("record").collect()
     assert [r["a"] for r in given] == ["id", "1", "2", "3", "4"]
+
+
+def test_csv_files_with_different_headers_keep_all_columns(spark, tmp_path):
+    from loadstar.sources.csv_files import read_csv_files
+
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("id,size\n2,9\n")
+    rows = read_csv_files(spark, str(tmp_path)).orderBy("id")
+    assert rows.columns == ["path", "record", "id", "name", "size"]
+    assert [tuple(r)[2:] for r in rows.collect()] == [("1", "x", None), ("2", None, "9")]
