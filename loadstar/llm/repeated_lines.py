@@ -2,10 +2,11 @@
 exactly or nearly, by DataFrame operations alone.
 
 Lines are compared in lower case and without outer spaces. A MinHash signature
-of each line's character shingles gives index keys, each made of two minima. Each line is compared with the first of each of
-its keys by the exact Jaccard similarity of their character shingles, similar
-lines are joined by a distributed union-find, and each component keeps one
-line: the first of the document with the smallest id.
+of each line's character shingles gives index keys, each made of two minima.
+Each line is compared with the first of each of its keys by the exact Jaccard
+similarity of their character shingles, similar lines are joined by a
+distributed union-find, and each component keeps one line: the first of the
+document with the smallest id.
 """
 
 from __future__ import annotations
@@ -23,31 +24,26 @@ SIGNED_SHINGLE = 10
 HASHES = 6
 # Minima that make up the keys. Any four of six shared minima share a pair.
 PAIRS = [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5)]
-# Lines below this similarity of their signature shingles aren't looked at closer.
-ROUGH_SIMILARITY = 0.4
 
-# Signature shingles begin at words, and at every character of scripts that
-# are written without spaces.
-_SIGNED = rf"(?:(?<![^ ])|(?<=[^\x00-ɏ]))(?=(.{{1,{SIGNED_SHINGLE}}}))"
-_COMPARED = rf"(?=(.{{{SHINGLE}}}))"
-# Masks that put the shingle hashes in unrelated orders: odd multiples of the
-# golden ratio's 64-bit fraction.
-_MASKS = [(2 * k + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for k in range(HASHES)]
+# Points on the circle of 64-bit hashes: odd multiples of the golden ratio's
+# fraction. The first shingle hash from a point on is that point's minimum.
+_POINTS = [(2 * k + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for k in range(HASHES)]
 
 
-def _signed(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_SIGNED), F.lit(1))
+def _shingles(line: Column, size: int) -> Column:
+    """The ``size`` characters from every character on; a shorter line is one shingle."""
+    return F.when(F.length(line) < size, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{size}}}))"), F.lit(1)))
 
 
-def _keys(line: Column) -> Column:
-    """Index keys of a line: one for each of ``PAIRS``."""
-    shingles = F.transform(_signed(line), lambda s: F.xxhash64(s))
-    least = F.transform(F.array(shingles), lambda h: F.array(*[F.array_min(F.transform(h, lambda x, m=m: x.bitwiseXOR(F.lit(m)))) for m in _MASKS]))[0]
-    return F.transform(F.array(least), lambda m: F.array(*[F.xxhash64(F.lit(i * HASHES + j), m[i], m[j]) for i, j in PAIRS]))[0]
-
-
-def _shingles(line: Column) -> Column:
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(F.regexp_extract_all(line, F.lit(_COMPARED), F.lit(1))))
+def _with_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with their index ``keys``: one for each of ``PAIRS``."""
+    names = lines.columns
+    hashed = lines.withColumn("hashes", F.sort_array(F.transform(_shingles(F.col("line"), SIGNED_SHINGLE), lambda s: F.xxhash64(s))))
+    for k, point in enumerate(_POINTS):
+        # In order with the point, its minimum comes next, or first of all after the last.
+        hashed = hashed.withColumn(f"all{k}", F.sort_array(F.array_append("hashes", F.lit(point))))
+    minima = [F.coalesce(F.get(f"all{k}", F.array_position(f"all{k}", F.lit(point)).cast("int")), F.get("hashes", F.lit(0))).alias(f"m{k}") for k, point in enumerate(_POINTS)]
+    return hashed.select(*names, *minima).select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
 
 
 def _common_share(one: Column, two: Column) -> Column:
@@ -70,7 +66,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
         .withColumn("line", F.lower(F.trim("line")))
         .where(F.regexp_like("line", F.lit(r"\S")))
     )
-    lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash"), _keys(F.col("line")).alias("keys")).write.parquet(f"{folder}/lines")
+    _with_keys(lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash"))).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
     # Candidates: each line with the first line of each key.
@@ -90,13 +86,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    rough = _common_share(F.array_distinct(_signed(F.col("a_line"))), F.array_distinct(_signed(F.col("b_line"))))
     one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
     links = (
         pairs.join(one, "a").join(two, "b")
         .where(F.least(F.length("a_line"), F.length("b_line")) >= 0.5 * F.greatest(F.length("a_line"), F.length("b_line")))
-        .where(rough >= ROUGH_SIMILARITY)
-        .where(_common_share(_shingles(F.col("a_line")), _shingles(F.col("b_line"))) >= SIMILARITY)
+        .where(_common_share(*(F.array_distinct(_shingles(F.col(f"{x}_line"), SHINGLE)) for x in "ab")) >= SIMILARITY)
         .select("a", "b")
     )
     found = connected_components(links, "a", "b").select(F.col("node").alias("hash"), "component")

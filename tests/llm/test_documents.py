@@ -104,6 +104,17 @@ def test_repeated_lines_keep_one(spark, docs, empty):
     assert repeated_lines.repeated_lines(empty).count() == 0
 
 
+def test_lines_without_spaces_are_compared_throughout(spark):
+    # Made-up addresses and table rows: copies differ at the start, others share it.
+    draw = random.Random(4)
+    rows = []
+    for i in range(60):
+        own = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz0123456789,/") for _ in range(150))
+        rows += [(3 * i, f"https://www.{own}"), (3 * i + 1, f"http://www.{own}")]
+    gone = repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_id"]) for r in gone} == {(3 * i + 1, 3 * i) for i in range(60)}
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     rows = [(i, "w " * (1 + i % 17), None if i % 4 == 3 else f"s{i % 4}", None) for i in range(4000)]
     many = spark.createDataFrame(rows, SCHEMA)
