@@ -4,13 +4,18 @@ exactly or nearly, by DataFrame operations alone.
 Lines are compared in lower case and without outer spaces. A MinHash signature
 of each line's character shingles gives index keys, each made of two minima.
 Each line is compared with the first of each of its keys by the exact Jaccard
-similarity of their character shingles, similar lines are joined by a
-distributed union-find, and each component keeps one line: the first of the
-document with the smallest id.
+similarity of their character shingles, and similar lines are joined by a
+distributed union-find. Lines that share a key but are not in one component by
+then are compared with each other, so a first line that is unlike both of two
+near copies doesn't keep them apart. Each component keeps one line: the first of
+the document with the smallest id.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ SIGNED_SHINGLE = 10
 HASHES = 6
 # Minima that make up the keys. Any four of six shared minima share a pair.
 PAIRS = [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5)]
+# Longs in the bitmap of a line's shingles.
+BITMAP_LONGS = 4
 
 # Points on the circle of 64-bit hashes: odd multiples of the golden ratio's
 # fraction. The first shingle hash from a point on is that point's minimum.
@@ -46,9 +53,22 @@ def _with_keys(lines: DataFrame) -> DataFrame:
     return hashed.select(*names, *minima).select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
 
 
-def _common_share(one: Column, two: Column) -> Column:
-    """The Jaccard similarity of two arrays of distinct values."""
-    return F.transform(F.array(F.struct(one.alias("x"), two.alias("y"))), lambda s: F.transform(F.array(F.size(F.array_intersect(s.x, s.y))), lambda n: n / (F.size(s.x) + F.size(s.y) - n))[0])[0]
+def _similar(one: Column, two: Column) -> Column:
+    """Whether two arrays of distinct values reach the Jaccard similarity."""
+    return F.size(F.array_intersect(one, two)) * (1 + SIMILARITY) >= SIMILARITY * (F.size(one) + F.size(two)) - 1e-9
+
+
+def _parity(hashes: Column, k: int) -> Column:
+    """Long ``k`` of a bitmap that tells for each bit whether an odd number of hashes falls on it."""
+    mine = F.filter(hashes, lambda x: F.pmod(F.shiftright(x, 6), F.lit(BITMAP_LONGS)) == k)
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(x, F.lit(64)).cast("int"))))
+
+
+def _may_be_similar(one: str, two: str) -> Column:
+    """Whether sizes and bitmaps of two lines allow the similarity."""
+    differing = reduce(add, (F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{two}.bits")[k])) for k in range(BITMAP_LONGS)))
+    both = F.col(f"{one}.n") + F.col(f"{two}.n")
+    return (F.least(f"{one}.n", f"{two}.n") >= SIMILARITY * F.greatest(f"{one}.n", f"{two}.n") - 1e-9) & (differing * (1 + SIMILARITY) <= (1 - SIMILARITY) * both + 1e-9)
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,31 +89,45 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     _with_keys(lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash"))).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    # Candidates: each line with the first line of each key.
+    # Keys of several lines, with the first line of each.
     keyed = lines.select(F.explode("keys").alias("key"), "hash")
-    heads = keyed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("last")).where("a < last").select("key", "a")
+    heads = keyed.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last")).where("head < last").select("key", "head")
     heads.write.parquet(f"{folder}/heads")
-    pairs = keyed.join(spark.read.parquet(f"{folder}/heads"), "key").where("a <> hash").select("a", F.col("hash").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    keyed.join(spark.read.parquet(f"{folder}/heads"), "key").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
-    # Verify them on the whole lines.
-    wanted = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash"))).distinct()
+    # One text for each line that shares a key.
     places = lines.groupBy("hash").agg(F.min(F.struct("id", "line_no")).alias("place"))
     places.write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    chosen = places.join(wanted, "hash", "left_semi").select("hash", "place.id", "place.line_no")
+    chosen = places.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place.id", "place.line_no")
     texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
-    links = (
-        pairs.join(one, "a").join(two, "b")
-        .where(F.least(F.length("a_line"), F.length("b_line")) >= 0.5 * F.greatest(F.length("a_line"), F.length("b_line")))
-        .where(_common_share(*(F.array_distinct(_shingles(F.col(f"{x}_line"), SHINGLE)) for x in "ab")) >= SIMILARITY)
-        .select("a", "b")
-    )
-    found = connected_components(links, "a", "b").select(F.col("node").alias("hash"), "component")
+
+    # What a comparison needs of each. Two lines differ in at least as many
+    # shingles as their bitmaps do in bits.
+    hashed = texts.select("hash", F.array_distinct(F.transform(_shingles(F.col("line"), SHINGLE), lambda s: F.xxhash64(s))).alias("shingles"))
+    hashed.select("hash", "shingles", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+    one, two = (sketches.select(F.col("hash").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
+
+    def compare(pairs: DataFrame, step: int) -> DataFrame:
+        """Verify pairs ``(a, b)``; the components of all links so far."""
+        pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
+        pairs = spark.read.parquet(f"{folder}/pairs/step={step}").join(one, "a").join(two, "b")
+        pairs.where(_similar(F.col("a_shingles"), F.col("b_shingles"))).select("a", "b").write.parquet(f"{folder}/links/step={step}")
+        return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
+
+    # Each line with the first of its keys.
+    found = compare(shared.where("head <> hash").select(F.col("head").alias("a"), F.col("hash").alias("b")), 0)
+
+    # Keys that still join several components: their lines across these.
+    placed = shared.join(found, "hash", "left").select("key", "hash", F.coalesce("component", "hash").alias("component"))
+    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    still = placed.join(several, "key", "left_semi").join(sketches.select("hash", "n", "bits"), "hash").select("key", F.struct("hash", "component", "n", "bits").alias("one"))
+    across = still.join(still.withColumnRenamed("one", "two"), "key").where("one.hash < two.hash and one.component <> two.component")
+    found = compare(across.where(_may_be_similar("one", "two")).select(F.col("one.hash").alias("a"), F.col("two.hash").alias("b")), 1)
 
     # The first place of each component stays.
     grouped = places.join(found, "hash", "left").select("hash", "place", F.coalesce("component", "hash").alias("component"))

@@ -104,6 +104,22 @@ def test_repeated_lines_keep_one(spark, docs, empty):
     assert repeated_lines.repeated_lines(empty).count() == 0
 
 
+def test_near_copies_of_lines_meet_past_an_unlike_first_line(spark):
+    # Made-up lines: one frequent passage, and an ending that only two of them share nearly.
+    draw = random.Random(3)
+    passage = "this notice is printed below every article of the paper and in each of its weekly supplements "
+
+    def ending():
+        return "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(62))
+
+    rows = []
+    for i in range(300):
+        own = ending()
+        rows += [(2 * i, passage + own), (2 * i + 1, passage + own[:-1] + "#")]
+    gone = repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["kept_id"]) for r in gone} >= {(2 * i + 1, 2 * i) for i in range(300)} and len(gone) == 300
+
+
 def test_lines_without_spaces_are_compared_throughout(spark):
     # Made-up addresses and table rows: copies differ at the start, others share it.
     draw = random.Random(4)
