@@ -1,7 +1,8 @@
 """Replacement of personal data and secrets by surrogates of the same kind.
 
-E-mail addresses, phone, card and network numbers, secrets and titled names are
-found by pattern. Each gets a surrogate that looks like it: digits stand for
+E-mail addresses, phone, card and network numbers and secrets are found by
+pattern, as are names after a title or with a known first name. Every other
+mention of a word of such a name in the same text is found too. Each gets a surrogate that looks like it: digits stand for
 digits, vowels for vowels of the same script, capitals stay capitals, valid card
 numbers stay valid, and a known first name gives way to one of the same gender.
 
@@ -36,17 +37,22 @@ _GENDER = {first: group for group, names in FIRST_NAMES.items() for first in nam
 _CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñßš", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщьъ", "αειουωη", "βγδζθκλμνξπρστφχψ"]
 _HEX = ["0123456789", "abcdef"]
 
+# A word of a name, without the ending of a possessive; further ones begin with a capital.
+_NAME_WORD = r"(?:[\w-]|'(?!s\b)(?=\w))+"
+_NEXT_NAME = rf" [A-ZА-ЯЁÀ-Ý]{_NAME_WORD}"
+_FIRST_NAME = "|".join(form for first in _GENDER for form in (first.capitalize(), first.upper()))
+
 _PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{12,}|(?i:\b(?:password|passwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<value>[\w+/.-]{6,})",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra|Г-н|Г-жа)\.? (?P<name>[^\W\d_][\w'-]+(?: [A-ZА-ЯÀ-Ý][\w'-]+)?)",
+    "name": rf"\b(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra|Г-н|Г-жа)\.? (?P<name>[^\W\d_]{_NAME_WORD}(?:{_NEXT_NAME}){{0,2}})|(?P<untitled>(?:{_FIRST_NAME})(?:{_NEXT_NAME}){{1,2}}))",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<![\w+])(?:\d[ -]?){12,18}\d(?!\w)",
-    "phone": r"(?<![\w.])\+?\(?\d{1,4}\)?[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{2,4}(?!\w)",
+    "phone": r"(?<![\w.])(?:(?:\+|00)[1-9]\d{7,14}|(?:(?:\+|00)\d{1,3}[ .-]?(?:\(0\))?\d|0\d)(?:[ .-]\d{2}){4}|\+?\(?\d{1,4}\)?[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{2,4})(?!\w)",
 }
 _FOUND = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 # A text without one of these can't match the pattern.
-_NEEDS = {"email": ("@",), "ip": (".",), "name": ("r", "s", "e", "н", "а"), "secret": ("AKIA", "=", ":")}
+_NEEDS = {"email": ("@",), "ip": (".",), "secret": ("AKIA", "=", ":")}
 _DIGIT_RUN = re.compile(r"\d{2}")
 
 
@@ -143,12 +149,19 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     taken: list[tuple[int, int, str]] = []
     digits = _DIGIT_RUN.search(text) is not None
     for kind, pattern in _FOUND.items():
-        if not any(n in text for n in _NEEDS[kind]) if kind in _NEEDS else not digits:
+        if not any(n in text for n in _NEEDS[kind]) if kind in _NEEDS else kind != "name" and not digits:
             continue
         for match in pattern.finditer(text):
             start, end = match.span(match.lastgroup or 0)
             if all(end <= s or start >= e for s, e, _ in taken):
                 taken.append((start, end, kind))
+    words = {word for start, end, kind in taken if kind == "name" for word in text[start:end].split(" ") if word[0].isupper()}
+    if words:
+        forms = sorted({form for word in words for form in (word, word.upper(), word.capitalize())}, key=len, reverse=True)
+        for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, forms))})\b", text):
+            start, end = match.span()
+            if all(end <= s or start >= e for s, e, _ in taken):
+                taken.append((start, end, "name"))
     return sorted(taken)
 
 

@@ -270,6 +270,20 @@ def test_surrogates_are_distinct_and_of_their_kind(spark, docs, empty):
     assert surrogates.pseudonymise(empty, b"k").count() == 0
 
 
+def test_every_mention_of_a_name_and_common_phone_forms_are_replaced():
+    # Made-up people and numbers.
+    text = "Dr. Anna Weber called. Weber said that WEBER's car is Anna's. Then John Kim met Paul; Kim left."
+    new, entities = surrogates.replace_entities(text, b"k")
+    # A permutation may leave a first name as it is, as it does John with this key.
+    assert not re.search("anna|weber|kim", new, re.I) and "Paul" in new and len(entities) == 6
+    surname = re.match(r"Dr\. \w+ (\w+) called\. (\w+) said that (\w+)'s", new).groups()
+    assert surname[0] == surname[1] == surname[2].capitalize()
+    for number in ("+4915112345678", "004915112345678", "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+1 (555) 200-0100"):
+        found = surrogates.find_entities(f"Call {number}, please.")
+        assert [(s, e) for s, e, _ in found] == [(5, 5 + len(number))], number
+    assert surrogates.find_entities("Call +4915112345678 or 06 12 34 56 78.") == [(5, 19, "phone"), (23, 37, "phone")]
+
+
 def test_permutation_is_one_to_one():
     assert sorted(surrogates.permute(i, 1000, b"k", "s") for i in range(1000)) == list(range(1000))
 
