@@ -94,21 +94,21 @@ def vote(traits: dict[str, float]) -> str:
     return "".join("0" if x is None else "-" if x > bad else "+" if x <= good else "0" for x, bad, good in values)
 
 
-def fit_votes(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
+def fit_votes(patterns: dict[str, int], rounds: int = 3000) -> dict[str, float]:
     """The probability that a text is good, for each pattern of votes, from the
     number of texts that have it.
 
     Bad texts differ in their defects, so there is one class of good texts and,
     for each rule, one of texts with its defect. Expectation-maximisation finds
-    the classes' shares and how often each rule votes bad in each. What the
-    classes mean is held fast: a rule condemns at most a hundredth of the good
-    texts, and at least half of those with its own defect.
+    the classes' shares and how often each rule votes bad in each. A rule
+    condemns at least half of the texts with its own defect. Its errors hit texts
+    of every kind alike, so it condemns good texts as often as those with the
+    other defect that it condemns least. A noisy rule alone thus condemns no text.
     """
     votes = np.array([[{"-": -1, "0": 0, "+": 1}[c] for c in p] for p in patterns]).reshape(len(patterns), len(RULES))
     counts = np.array(list(patterns.values()), float)
     bad, good = (votes == -1).astype(float), (votes == 1).astype(float)
     start = np.vstack([np.full(len(RULES), 0.002), np.full((len(RULES), len(RULES)), 0.05) + 0.85 * np.eye(len(RULES))])
-    most = np.vstack([np.full(len(RULES), 0.01), np.full((len(RULES), len(RULES)), 0.999)])
     least = np.vstack([np.full(len(RULES), 1e-4), np.full((len(RULES), len(RULES)), 1e-3) + 0.499 * np.eye(len(RULES))])
     condemns, shares = start, np.array([0.8, *[0.2 / len(RULES)] * len(RULES)])
     for _ in range(rounds):
@@ -117,7 +117,11 @@ def fit_votes(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
         belief /= belief.sum(axis=1, keepdims=True)
         weight = belief * counts[:, None]
         shares = (weight.sum(axis=0) + 1) / (counts.sum() + len(shares))
-        condemns = np.clip((weight.T @ bad + start) / (weight.T @ (bad + good) + 1), least, most)
+        condemns = np.clip((weight.T @ bad + start) / (weight.T @ (bad + good) + 1), least, 0.999)
+        # Defects that hardly any text has say nothing about errors.
+        telling = (weight.sum(axis=0)[1:, None] >= 10) & ~np.eye(len(RULES), dtype=bool)
+        errors = np.where(telling, condemns[1:], np.inf).min(axis=0)
+        condemns[0] = np.clip(np.where(np.isfinite(errors), errors, start[0]), least[0], 0.999)
     return dict(zip(patterns, belief[:, 0].tolist())) if patterns else {}
 
 

@@ -167,6 +167,17 @@ def test_quality_statistics_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_a_noisy_rule_alone_condemns_no_text():
+    # Made-up votes: each of the first three rules finds its own defect in 4% of
+    # the texts; the last condemns every tenth text, whatever the others say.
+    patterns = {}
+    for defect, share in ((None, 88), (0, 4), (1, 4), (2, 4)):
+        others = "".join("-" if k == defect else "+" for k in range(len(quality.RULES) - 1))
+        patterns |= {others + "+": 90 * share, others + "-": 10 * share}
+    good = quality.fit_votes(patterns)
+    assert all((p.count("-", 0, -1) == 0) == (chance > 0.5) for p, chance in good.items()), good
+
+
 def test_pieces_round_trip_and_order(docs, empty):
     encoded = pieces.encode_pieces(docs, n=3)
     for r in pieces.decode_pieces(encoded, to="back").join(docs, "doc_id").collect():
