@@ -22,7 +22,8 @@ READ_SCHEMA = "path string, content binary, n_bytes bigint, found boolean"
 _COPY_BUFFER = 1 << 20
 
 
-def _filesystem(root: str):
+def file_system(root: str):
+    """The ``pyarrow`` file system of a root URI, and the root's path on it."""
     from pyarrow import fs
 
     if "://" in root and not root.startswith("file:"):
@@ -88,7 +89,7 @@ class ObjectStore:
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyarrow import fs as pafs
 
-            filesystem, base = _filesystem(root)
+            filesystem, base = file_system(root)
             made: set[str] = set()
             done = {"path": [], "n_bytes": [], "n_rows": [], "written": []}
             current = {"path": None, "stream": None, "bytes": 0, "rows": 0, "skip": False}
@@ -145,7 +146,7 @@ class ObjectStore:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyarrow import fs as pafs
 
-            filesystem, base = _filesystem(root)
+            filesystem, base = file_system(root)
             for batch in batches:
                 out = {"path": [], "content": [], "n_bytes": [], "found": []}
                 for path in batch.column("path").to_pylist():
@@ -183,7 +184,7 @@ class ObjectStore:
         ship_package(spark)
         root = self.root
         scheme = self.scheme
-        filesystem, base = _filesystem(root)
+        filesystem, base = file_system(root)
         start = f"{base}/{self.location(prefix)}".rstrip("/")
         info = filesystem.get_file_info(start)
         entries = []
@@ -197,7 +198,7 @@ class ObjectStore:
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyarrow import fs as inner
 
-            fs_, _ = _filesystem(root)
+            fs_, _ = file_system(root)
             for batch in batches:
                 out = {"local": [], "size": [], "mtime_ns": []}
                 for folder in batch.column("local").to_pylist():
@@ -241,8 +242,8 @@ class ObjectStore:
         def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyarrow import fs as pafs
 
-            src_fs, src_base = _filesystem(src_root)
-            dst_fs, dst_base = _filesystem(dst_root)
+            src_fs, src_base = file_system(src_root)
+            dst_fs, dst_base = file_system(dst_root)
             for batch in batches:
                 cols = batch.to_pydict()
                 out = {"path": [], "target_path": [], "copied": [], "n_bytes": []}
@@ -283,7 +284,7 @@ class ObjectStore:
         store = self
 
         def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, base = _filesystem(root)
+            filesystem, base = file_system(root)
             for batch in batches:
                 cols = batch.to_pydict()
                 out_paths, sizes = [], []
