@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar.llm.archives import normalise_archives, page_of, read_index, read_records, write_archives
 from loadstar.llm.licenses import find_licenses
 from loadstar.llm.mixing import taken_words
 from loadstar.llm.near_copies import near_copy_components
+from loadstar.llm.phrases import collocations
 from loadstar.llm.pieces import encode_pieces
 from loadstar.llm.quality import judge_quality
 from loadstar.llm.repeated_lines import repeated_lines
@@ -19,6 +21,7 @@ from loadstar.llm.surrogates import pseudonymise
 from loadstar.llm.token_counts import length_histogram, limit_totals
 from loadstar.llm.top_products import top_products
 from loadstar.llm.toxicity import fit_toxicity, score_toxicity
+from loadstar.runtime import new_run_dir
 from loadstar.sources.tables import read_table
 
 # For these reports only: real data needs a key of its own.
@@ -81,3 +84,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copy_components(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in an archive with an index gives it back."""
+    folder = new_run_dir(spark, "archived_pages")
+    write_archives(read_table(spark, data_dir, "pages"), f"{folder}/whole").write.parquet(f"{folder}/written")
+    normalise_archives(spark.read.parquet(f"{folder}/written"), f"{folder}/records").write.parquet(f"{folder}/normalised")
+    records = read_records(read_index(spark.read.parquet(f"{folder}/normalised")))
+    # A record that holds its page's content speaks for itself, not by what it states.
+    return records.select(
+        page_of("record_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "size").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"),
+        "record_type",
+        page_of("refers_to").cast("long").alias("refers_to"),
+    )
