@@ -38,8 +38,9 @@ _HELD = 400_000
 # Bits of the bitmap for each frequent pair, and at most in all (16 MB).
 _BITS_EACH, _MOST_BITS = 16, 2**27
 
-_COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
-_STREAM = "lang string, " + ", ".join(f"{c} string" for c in _COLUMNS) + ", n bigint"
+
+def _columns(size: int) -> list[str]:
+    return [f"w{k}" for k in range(1, size + 1)]
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -80,44 +81,48 @@ def _as_rows(counters: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(windows), 50_000):
             part, counts = zip(*windows[start : start + 50_000])
             columns = [pa.array(c, pa.binary()).cast(pa.string()) for c in zip(*part)]
-            columns += [pa.array([""] * len(part))] * (LONGEST - len(columns))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), *columns, pa.array(counts, pa.int64())], ["lang", *_COLUMNS, "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part)), *columns, pa.array(counts, pa.int64())], ["lang", *_columns(len(columns)), "n"])
 
 
-def _run_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The total of every run of equal first words in a sorted stream, for each
-    number of words, none included (a language's total). ``cut`` marks runs at
-    the ends of a batch, which may go on beyond it."""
+def _run_totals(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator[pa.RecordBatch]:
+    """The totals of runs of equal first words in a sorted stream of windows, for
+    each number of words: those of ``least`` or more, and of runs at the ends of a
+    batch, which may go on beyond it."""
     for batch in batches:
-        size, counts = len(batch), batch.column("n").to_numpy()
-        if not size:
+        rows, counts = len(batch), batch.column("n").to_numpy()
+        if not rows:
             continue
-        changes = np.zeros(size, bool)
-        changes[0] = True
-        for depth, name in enumerate(["lang", *_COLUMNS]):
+
+        def differs(name: str) -> np.ndarray:
             column = batch.column(name)
-            changes[1:] |= pc.not_equal(column.slice(1), column.slice(0, size - 1)).to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(changes)
+            return pc.not_equal(column.slice(1), column.slice(0, rows - 1)).to_numpy(zero_copy_only=False)
+
+        begins = np.concatenate([[True], differs("lang")])
+        for depth, name in enumerate(_columns(size), 1):
+            begins[1:] |= differs(name)
+            starts = np.flatnonzero(begins)
             totals = np.add.reduceat(counts, starts)
-            cut = np.zeros(len(starts), bool)
-            cut[[0, -1]] = True
-            first = batch.take(pa.array(starts))
-            columns = [first.column(c) if k <= depth else pa.array([""] * len(starts)) for k, c in enumerate(["lang", *_COLUMNS])]
-            out = pa.RecordBatch.from_arrays([*columns, pa.array(totals), pa.array(cut)], ["lang", *_COLUMNS, "n", "cut"])
-            # A window that ends before this depth was counted at its last word.
-            yield out if depth == 0 else out.filter(pc.not_equal(out.column(name), ""))
-
-
-def _counted(windows: DataFrame, least: int, folder: str) -> DataFrame:
-    """Phrases that begin windows ``least`` times or more, with the number of all
-    words of each language as an empty phrase: ``lang``, ``words``, ``n``."""
+            kept = totals >= least
+            kept[[0, -1]] = True
+            first = batch.take(pa.array(starts[kept]))
+            words = [first.column(c) if k < depth else pa.array([""] * len(first)) for k, c in enumerate(_columns(size))]
+            out = pa.RecordBatch.from_arrays([first.column("lang"), *words, pa.array(totals[kept])], ["lang", *_columns(size), "n"])
+            # A window that ends before this word was counted at its last one.
+            yield out.filter(pc.not_equal(first.column(name), ""))
+
+
+def _counted(windows: DataFrame, size: int, least: int, folder: str) -> DataFrame:
+    """Phrases that begin ``windows`` (a table under ``folder`` afterwards)
+    ``least`` times or more: ``lang``, ``words``, ``n``."""
+    spark, columns = windows.sparkSession, _columns(size)
     windows.write.parquet(f"{folder}/windows")
-    order = ["lang", *_COLUMNS]
-    stream = windows.sparkSession.read.parquet(f"{folder}/windows").repartitionByRange(*order).sortWithinPartitions(*order)
-    totals = stream.mapInArrow(_run_totals, f"{_STREAM}, cut boolean").where((F.col("n") >= least) | F.col("cut") | (F.col("w1") == ""))
-    whole = totals.groupBy(*order).agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("w1") == ""))
-    whole.select("lang", F.array_remove(F.array(*_COLUMNS), "").alias("words"), "n").write.parquet(f"{folder}/counted")
-    return windows.sparkSession.read.parquet(f"{folder}/counted")
+    # Languages share few words, so the first word sorts most.
+    order = ["w1", "lang", *columns[1:]]
+    stream = spark.read.parquet(f"{folder}/windows").repartitionByRange(*order).sortWithinPartitions(*order)
+    totals = stream.mapInArrow(lambda batches: _run_totals(batches, size, least), windows.schema)
+    whole = totals.groupBy("lang", *columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    whole.select("lang", F.array_remove(F.array(*columns), "").alias("words"), "n").write.parquet(f"{folder}/counted")
+    return spark.read.parquet(f"{folder}/counted")
 
 
 def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
@@ -137,10 +142,10 @@ def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def count_phrases(texts: DataFrame, least: int, folder: str) -> DataFrame:
+def count_phrases(texts: DataFrame, least: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to four words that occur ``least`` times or more within
-    pieces, by language: ``lang``, ``words``, ``n``; the empty phrase has the
-    number of all words. ``texts`` has ``lang`` and the texts as binary ``body``."""
+    pieces, by language (``lang``, ``words``, ``n``), and the number of all words
+    of each (``lang``, ``total``). ``texts`` has ``lang`` and the texts as binary ``body``."""
     spark = texts.sparkSession
     ship_package(spark)
 
@@ -157,12 +162,13 @@ def count_phrases(texts: DataFrame, least: int, folder: str) -> DataFrame:
                         counters.clear()
             yield from _as_rows(counters)
 
-        return texts.mapInArrow(run, _STREAM)
+        return texts.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in _columns(size)), "n bigint"]))
 
-    short = _counted(windows(2), least, f"{folder}/short")
+    short = _counted(windows(2), 2, least, f"{folder}/short")
+    totals = spark.read.parquet(f"{folder}/short/windows").groupBy("lang").agg(F.sum("n").alias("total"))
     bitmap = spark.sparkContext.broadcast(_pair_bitmap(short.where(F.size("words") == 2)))
-    longer = _counted(windows(LONGEST, bitmap), least, f"{folder}/long")
-    return short.unionByName(longer.where(F.size("words") > 2))
+    longer = _counted(windows(LONGEST, bitmap), LONGEST, least, f"{folder}/long")
+    return short.unionByName(longer.where(F.size("words") > 2)), totals
 
 
 def _with_parts(phrases: DataFrame, order: Column, to: str) -> DataFrame:
@@ -198,9 +204,8 @@ def collocations(documents: DataFrame, text: str = "text", lang: str = "lang", l
     """
     folder = new_run_dir(documents.sparkSession, "collocations")
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("body"))
-    counted = count_phrases(texts, least, folder)
-    totals = counted.where(F.size("words") == 0).select("lang", F.col("n").alias("total"))
-    begun = _with_parts(counted.where(F.size("words") > 0), F.col("words"), "begins")
+    counted, totals = count_phrases(texts, least, folder)
+    begun = _with_parts(counted, F.col("words"), "begins")
     _with_parts(begun, F.reverse("words"), "ends").where(F.size("words") > 1).write.parquet(f"{folder}/parts")
     phrases = documents.sparkSession.read.parquet(f"{folder}/parts").withColumn("size", F.size("words"))
 
