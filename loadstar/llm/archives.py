@@ -33,7 +33,7 @@ SHARED_BYTES = 1000
 # Bytes of content after which a task begins a new archive.
 ARCHIVE_BYTES = 1 << 30
 # Records next to each other that a task reads, in compressed bytes.
-READ_BYTES = 64 << 20
+READ_BYTES = 16 << 20
 # A content's record is joined to its pages in so many parts, so that a very
 # common content isn't one task's work.
 SALTS = 16
@@ -185,7 +185,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 made.append(f"{folder}/{name}")
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.string()), pa.array([f"{m}.index" for m in made], pa.string())], ["archive", "index"])
 
-    return archives.select("archive").repartition("archive").mapInArrow(rewrite, "archive string, index string")
+    # A set number of tasks: Spark would join those whose rows are few, however long their files.
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(rewrite, "archive string, index string")
 
 
 def read_index(archives: DataFrame) -> DataFrame:
@@ -245,7 +246,8 @@ def read_records(places: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     stretch = F.floor(F.col("offset") / READ_BYTES)
-    ordered = places.select("archive", "offset", "length").repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    ordered = places.select("archive", "offset", "length").repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, "record_id string, record_type string, refers_to string, url string, digest string, size bigint, payload binary")
 
 

@@ -10,10 +10,10 @@ The same order counts the phrases: windows of words, sorted, hold all
 occurrences of a phrase in one run. Streams are dealt to tasks by ranges; a run
 that a range or a batch of rows cuts is added up at the end.
 
-Words are counted with pairs first. Longer windows then begin only where a pair
-that is frequent enough begins, and end where the next pair isn't. A bitmap
-tells these pairs; its size has a bound, and where it errs, it lets more windows
-through, which changes no count.
+Most windows hold a pair of words that is too rare to matter. Windows therefore
+begin only where a frequent pair begins, and end where the next pair isn't. A
+bitmap tells these pairs; its size has a bound, and where it errs, it lets more
+windows through, which changes no count.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ LONGEST = 4
 _PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 # Windows that a task holds before it passes them on.
 _HELD = 400_000
+# Pairs whose hashes a task counts at once.
+_PAIRS = 4_000_000
 # Bits of the bitmap for each frequent pair, and at most in all (16 MB).
-_BITS_EACH, _MOST_BITS = 16, 2**27
+_BITS_EACH, _MOST_BITS = 64, 2**27
 
 
 def _columns(size: int) -> list[str]:
@@ -54,15 +56,14 @@ def _words(text: bytes | None) -> list[bytes]:
     return words
 
 
-def _pair_slots(lang: str, words: list[bytes], size: int) -> np.ndarray:
-    """The bit of each pair of neighbours in a bitmap of ``size`` bits."""
-    own = mix(hash_words([lang.encode()]))
-    return window_hashes(hash_words(words) ^ own, 2) & np.uint64(size - 1)
+def _pairs(lang: str, words: list[bytes]) -> np.ndarray:
+    """A hash of each pair of neighbours."""
+    return window_hashes(hash_words(words) ^ mix(hash_words([lang.encode()])), 2)
 
 
 def _frequent_windows(lang: str, words: list[bytes], bitmap: np.ndarray) -> Iterator[tuple[bytes, ...]]:
     """Windows of frequent pairs."""
-    slots = _pair_slots(lang, words, len(bitmap) * 8)
+    slots = _pairs(lang, words) & np.uint64(len(bitmap) * 8 - 1)
     may = (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
     may = np.concatenate([may, np.zeros(LONGEST, bool)])
     at = np.flatnonzero(may)
@@ -125,18 +126,34 @@ def _counted(windows: DataFrame, size: int, least: int, folder: str) -> DataFram
     return spark.read.parquet(f"{folder}/counted")
 
 
-def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
-    """A bitmap of the frequent ``pairs``, of at most ``_MOST_BITS`` bits."""
-    size = min(_MOST_BITS, 1 << max(16, (pairs.count() * _BITS_EACH).bit_length()))
+def _pair_bitmap(texts: DataFrame, least: int, folder: str) -> np.ndarray:
+    """A bitmap of the pairs of neighbours that occur ``least`` times or more, of at most ``_MOST_BITS`` bits."""
+
+    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty(0, np.uint64)]
         for batch in batches:
-            found = [int(_pair_slots(lang, [w.encode() for w in words], size)[0]) for lang, words in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["slot"])
+            for lang, body in zip(batch.column("lang").to_pylist(), batch.column("body")):
+                words = _words(body.as_py())
+                if words:
+                    held.append(_pairs(lang, words))
+                if sum(map(len, held)) > _PAIRS:
+                    yield totals(held)
+                    held = [np.empty(0, np.uint64)]
+                elif len(held) > 1000:
+                    held = [np.concatenate(held)]
+        yield totals(held)
 
-    one = F.call_function("shiftleft", F.lit(1), (F.col("slot") % 8).cast("int"))
-    filled = pairs.select("lang", "words").mapInArrow(slots, "slot bigint").groupBy(F.floor(F.col("slot") / 8).alias("at")).agg(F.bit_or(one).cast("smallint").alias("bits"))
-    rows = filled.toArrow()
+    spark = texts.sparkSession
+    texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    size = min(_MOST_BITS, 1 << max(16, (pairs.count() * _BITS_EACH).bit_length()))
+    slot = F.col("pair").bitwiseAND(F.lit(size - 1))
+    bit = F.call_function("shiftleft", F.lit(1), (slot % 8).cast("int"))
+    rows = pairs.groupBy(F.floor(slot / 8).alias("at")).agg(F.bit_or(bit).cast("smallint").alias("bits")).toArrow()
     bitmap = np.zeros(size // 8, np.uint8)
     bitmap[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
     return bitmap
@@ -164,11 +181,11 @@ def count_phrases(texts: DataFrame, least: int, folder: str) -> tuple[DataFrame,
 
         return texts.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in _columns(size)), "n bigint"]))
 
-    short = _counted(windows(2), 2, least, f"{folder}/short")
-    totals = spark.read.parquet(f"{folder}/short/windows").groupBy("lang").agg(F.sum("n").alias("total"))
-    bitmap = spark.sparkContext.broadcast(_pair_bitmap(short.where(F.size("words") == 2)))
-    longer = _counted(windows(LONGEST, bitmap), LONGEST, least, f"{folder}/long")
-    return short.unionByName(longer.where(F.size("words") > 2)), totals
+    alone = _counted(windows(1), 1, least, f"{folder}/words")
+    totals = spark.read.parquet(f"{folder}/words/windows").groupBy("lang").agg(F.sum("n").alias("total"))
+    bitmap = spark.sparkContext.broadcast(_pair_bitmap(texts, least, folder))
+    together = _counted(windows(LONGEST, bitmap), LONGEST, least, f"{folder}/phrases")
+    return alone.unionByName(together.where(F.size("words") > 1)), totals
 
 
 def _with_parts(phrases: DataFrame, order: Column, to: str) -> DataFrame:

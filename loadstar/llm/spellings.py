@@ -31,6 +31,8 @@ GROUPS = 12
 BRANCH_GROUPS = 2
 # Words that a task holds at most of a branch.
 BRANCH_WORDS = 100_000
+# Words and questions that a task gets on average.
+TASK_ROWS = 50_000
 _BATCH = 20_000
 
 
@@ -159,7 +161,8 @@ def near_words(counted: DataFrame, folder: str) -> DataFrame:
     parts = placed.where("not asks").groupBy("branch").agg(F.ceil(F.count("*") / BRANCH_WORDS).alias("parts"))
     own_part = F.array(F.pmod(F.xxhash64("word"), F.col("parts")))
     dealt = placed.join(parts, "branch").withColumn("part", F.explode(F.when(F.col("asks"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(own_part)))
-    ordered = dealt.select("branch", "part", "asks", "word", "n").repartition("branch", "part").sortWithinPartitions("branch", "part", "asks")
+    tasks = 1 + placed.count() // TASK_ROWS
+    ordered = dealt.select("branch", "part", "asks", "word", "n").repartition(tasks, "branch", "part").sortWithinPartitions("branch", "part", "asks")
     return ordered.mapInArrow(_search, "word string, n bigint, near string, near_n bigint")
 
 
