@@ -16,6 +16,7 @@ distinctness over whole tables.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -53,23 +54,37 @@ _PATTERNS = {
 _FOUND = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 # A text without one of these can't match the pattern.
 _NEEDS = {"email": ("@",), "ip": (".",), "secret": ("AKIA", "=", ":")}
+# Characters that are permuted at once.
+_PART = 200
 _DIGIT_RUN = re.compile(r"\d{2}")
 
 
-def _round(key: bytes, shape: str, k: int, value: int) -> int:
-    return int.from_bytes(hashlib.blake2b(f"{shape}|{k}|{value}".encode(), key=key, digest_size=16).digest(), "big")
+def _round(key: bytes, shape: str, k: int, value: int, below: int) -> int:
+    text, width = f"{shape}|{k}|{value:x}".encode(), max(16, below.bit_length() // 8 + 9)
+    if width > 64:
+        return int.from_bytes(hashlib.shake_256(len(key).to_bytes(4, "big") + key + text).digest(width), "big")
+    return int.from_bytes(hashlib.blake2b(text, key=key, digest_size=width).digest(), "big")
 
 
 def permute(value: int, size: int, key: bytes, shape: str) -> int:
-    """A keyed permutation of the numbers below ``size``: a Feistel network over
-    the next square, repeated until it ends below ``size``."""
-    side = int(size**0.5) + 1
-    while side * side < size:
-        side += 1
-    while True:
+    """A keyed permutation of the numbers below ``size`` that leaves none in place.
+
+    A Feistel network over the next square, repeated until it ends below ``size``,
+    puts the numbers in a secret order. Each gives way to the next one in it.
+    """
+    side = math.isqrt(size - 1) + 1
+    while True:  # the number's place in that order
+        left, right = divmod(value, side)
+        for k in reversed(range(6)):
+            left, right = (right - _round(key, shape, k, left, side)) % side, left
+        value = left * side + right
+        if value < size:
+            break
+    value = (value + 1) % size
+    while True:  # the number at the next place
         left, right = divmod(value, side)
         for k in range(6):
-            left, right = right, (left + _round(key, shape, k, right)) % side
+            left, right = right, (left + _round(key, shape, k, right, side)) % side
         value = left * side + right
         if value < size:
             return value
@@ -77,7 +92,14 @@ def permute(value: int, size: int, key: bytes, shape: str) -> int:
 
 def same_shape(text: str, key: bytes, classes: list[str] = _CLASSES) -> str:
     """A keyed permutation of the strings shaped like ``text``. Upper and lower
-    case forms of one string get forms of one surrogate."""
+    case forms of one string get forms of one surrogate. Long strings are taken in
+    parts, each under a key that depends on the parts before it."""
+    if len(text) > _PART:
+        parts = []
+        for start in range(0, len(text), _PART):
+            parts.append(same_shape(text[start : start + _PART], key, classes))
+            key = hashlib.blake2b(text[start : start + _PART].lower().encode("utf-8", "surrogatepass"), key=key, digest_size=32).digest()
+        return "".join(parts)
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
     kinds = [next((i for i, letters in enumerate(classes) if c in letters), -1) for c in low]
     value, size = 0, 1

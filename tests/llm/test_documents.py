@@ -310,3 +310,28 @@ def test_pipeline_keeps_clean_documents(spark, folder):
         assert after.columns == docs.columns and after.count() > 0.5 * docs.count(), name
         docs = after
     assert corpus_pipeline.encode(spark, docs, data_dir).where("size(ids) <> n_tokens").count() == 0
+
+
+def test_permutation_moves_every_number():
+    for size in (2, 3, 15, 16, 17, 1000):
+        for key in (b"a", b"b"):
+            images = [surrogates.permute(x, size, key, "shape") for x in range(size)]
+            assert sorted(images) == list(range(size)) and all(x != y for x, y in enumerate(images))
+
+
+def test_first_names_never_stay():
+    for key in (b"one", b"two", b"surrogates of the report"):
+        for names in surrogates.FIRST_NAMES.values():
+            new = [surrogates.surrogate("name", n.capitalize(), key) for n in names]
+            assert sorted(n.lower() for n in new) == sorted(names) and all(n.lower() != o for n, o in zip(new, names))
+
+
+def test_long_secrets_are_replaced_whole():
+    # Made-up secrets.
+    rng = random.Random(1)
+    for length in (40, 80, 300, 5_000, 300_000):
+        secret = "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABC0123456789", k=length))
+        changed = secret[:-1] + ("a" if secret[-1] != "a" else "e")
+        new = surrogates.surrogate("secret", secret, b"key")
+        assert len(new) == length and new != surrogates.surrogate("secret", changed, b"key")
+        assert sum(a == b for a, b in zip(secret, new)) < length / 4 + 8
