@@ -61,6 +61,7 @@ class PieceEncoder(dict):
     def __init__(self, model: bytes, n: int = 2):
         super().__init__()
         self.n = n
+        self.searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
         pieces = SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
         special = [pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i) for i in range(size)]
@@ -111,21 +112,26 @@ class PieceEncoder(dict):
         """The ``n`` best segmentations of ``word`` as (score, ids), best first,
         by A-star from its end: what a partial segmentation can still reach is
         exactly the forward score of its start."""
+        if word in self.searched:
+            return self.searched[word]
         best, into = self.forward(word)
         found, made = [], 0
         heap = [(-best[-1], len(word), 0, 0, None)]
         while heap and len(found) < self.n:
             total, end, _, after, rest = heapq.heappop(heap)
             if end == 0:
-                ids: tuple[int, ...] = ()
+                ids: list[int] = []
                 while rest is not None:
                     ids += rest[0]
                     rest = rest[1]
-                found.append((-total, ids))
+                found.append((-total, tuple(ids)))
                 continue
             for start, (score, piece_ids) in into[end]:
                 made += 1
                 heapq.heappush(heap, (-(after + score + best[start]), start, made, after + score, (piece_ids, rest)))
+        if len(self.searched) >= _REMEMBERED // 10:
+            self.searched.clear()
+        self.searched[word] = found
         return found
 
     def __missing__(self, word: str) -> tuple[bytes, int, int]:
