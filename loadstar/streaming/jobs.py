@@ -26,7 +26,7 @@ from loadstar.operators import merge
 from loadstar.operators.joins import small_side
 from loadstar.plans import landing
 from loadstar.plans.changes import REQUIRED
-from loadstar.sinks.versions import VersionedTable
+from loadstar.sinks.versions import KeyedTable
 
 # New files that a micro-batch takes at most.
 MAX_FILES = 1000
@@ -141,59 +141,28 @@ def classify_error_stream(
     )
 
 
-ORDER_POSITION = ["applied_batch_id", "applied_seq"]
+ORDER_POSITION = ("applied_batch_id", "applied_seq")
 
 
 def orders_with_positions(table: DataFrame) -> DataFrame:
     """The orders target with the (batch_id, seq) of the change each row holds
     (null for rows no change has touched yet)."""
-    cols = table.columns
-    for c in ORDER_POSITION:
-        if c not in cols:
-            table = table.withColumn(c, F.lit(None).cast("bigint"))
-    return table
+    return table.withColumns({c: F.lit(None).cast("bigint") for c in ORDER_POSITION if c not in table.columns})
 
 
-_VALUES = ["customer", "region", "amount", "is_cancelled", "status", "loaded_at"]
-
-
-def latest_per_key(valid_changes: DataFrame) -> DataFrame:
-    """Valid changes collapsed to the latest per order, with its (batch_id, seq)."""
-    stamped = valid_changes.select(
+def orders_of_changes(valid_changes: DataFrame) -> DataFrame:
+    """Valid changes as rows of the orders target, with their position in the feed."""
+    return valid_changes.select(
         "order_id", "customer", "region", "amount", "is_cancelled", "status",
         F.col("arrived_at").alias("loaded_at"),
         F.col("batch_id").alias("applied_batch_id"),
         F.col("seq").alias("applied_seq"),
     )
-    collapsed = merge.collapse_changes(stamped, ["order_id"], ORDER_POSITION, [*_VALUES, *ORDER_POSITION])
-    return collapsed.select("order_id", *[F.col(f"__last.{c}").alias(c) for c in [*_VALUES, *ORDER_POSITION]])
-
-
-def apply_newer(target: DataFrame, collapsed: DataFrame) -> DataFrame:
-    """Upsert collapsed changes whose (batch_id, seq) is later than what each key holds.
-
-    A late change never overwrites a later one, and re-applying a change
-    already held is a no-op, so applying the same changes twice changes nothing.
-    """
-    latest = latest_per_key_of_collapsed(collapsed).withColumn("__c", F.lit(True))
-    joined = target.withColumn("__t", F.lit(True)).join(latest, "order_id", "full_outer")
-    incoming = F.struct(F.col("__last.applied_batch_id"), F.col("__last.applied_seq"))
-    held = F.struct(F.col("applied_batch_id"), F.col("applied_seq"))
-    take = F.col("__c").isNotNull() & (
-        F.col("__t").isNull() | F.col("applied_batch_id").isNull() | (incoming > held)
-    )
-    cols = []
-    for c in target.columns:
-        if c == "order_id":
-            cols.append(F.col(c))
-        else:
-            cols.append(F.when(take, F.col(f"__last.{c}")).otherwise(F.col(c)).alias(c))
-    return joined.select(*cols)
 
 
-def latest_per_key_of_collapsed(collapsed: DataFrame) -> DataFrame:
-    """Collapsed change sets (from several micro-batches) reduced to one row per key."""
-    return merge.collapse_changes(collapsed, ["order_id"], ORDER_POSITION, [*_VALUES, *ORDER_POSITION])
+def order_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The orders table kept under ``root``."""
+    return KeyedTable(spark, root, "order_id", ORDER_POSITION)
 
 
 def sync_orders(
@@ -207,14 +176,15 @@ def sync_orders(
     """Upsert each micro-batch of a change stream into the orders table under ``root``.
 
     The table begins as ``orders`` when the folder is new; a later run, in this
-    or another process, goes on from its current version. Each micro-batch is
-    split into valid and invalid changes (null key or NOT NULL column; those go
-    to a per-batch quarantine), and its valid changes, collapsed to the latest
-    per key, give the next version. A key takes a change only when it is later
-    than the one it holds, so late batches and replays are harmless. Returns the
-    table's rows without the position columns.
+    or another process, goes on from where it stands. Each micro-batch is split
+    into valid and invalid changes (null key or NOT NULL column; those go to a
+    per-batch quarantine). The latest valid change of each key is written beside
+    the table's current version, so a micro-batch writes no more than its own
+    size. A key takes a change only when it is later than the one it holds, so
+    late batches and replays are harmless. Returns the table's rows without the
+    position columns.
     """
-    table = VersionedTable(spark, root)
+    table = order_table(spark, root)
     if not table.exists():
         table.publish(orders_with_positions(orders))
     schema = spark.read.parquet(source_dir).schema
@@ -224,7 +194,7 @@ def sync_orders(
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         split = merge.split_valid(batch, merge.not_null_rules("order_id", REQUIRED))
         _write_epoch(split.invalid.dropDuplicates(["change_id"]), quarantine, epoch)
-        table.publish(apply_newer(table.read(), latest_per_key(split.valid)))
+        table.change(orders_of_changes(split.valid))
 
     query = (
         changes.writeStream.option("checkpointLocation", f"{paths.checkpoint}/orders")
