@@ -30,8 +30,12 @@ class ConstraintViolation(RuntimeError):
     """A new version breaks a rule of its table; it was not published."""
 
 
-def _schema_ddl(schema: StructType) -> str:
-    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+def _schema_ddl(schema: StructType, defaults: dict[str, str]) -> str:
+    columns = []
+    for f in schema.fields:
+        default = f" DEFAULT {defaults[f.name]}" if f.name in defaults else ""
+        columns.append(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}{default}")
+    return ", ".join(columns)
 
 
 @dataclass
@@ -51,18 +55,30 @@ class LakeTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, name: str, root: str, schema: StructType, bucket_by: tuple[str, int] | None = None
+        cls,
+        spark: SparkSession,
+        name: str,
+        root: str,
+        schema: StructType,
+        bucket_by: tuple[str, int] | None = None,
+        defaults: dict[str, str] | None = None,
     ) -> "LakeTable":
-        """Create an empty table with a fixed definition under ``root``."""
+        """Create an empty table with a fixed definition under ``root``.
+
+        ``defaults`` holds SQL expressions for the columns that an append may
+        leave out; they are kept in the table's definition.
+        """
         table = cls(spark, name, root, bucket_by)
         first = table._new_version_path()
-        if bucket_by is None:
+        if defaults and bucket_by is None:
+            spark.sql(f"CREATE TABLE {_quote(name)} ({_schema_ddl(schema, defaults)}) USING parquet LOCATION {_sql_string(first)}")
+        elif bucket_by is None:
             # A catalog call, not a job: the table starts empty at its first location.
             spark.catalog.createTable(name, path=first, source="parquet", schema=schema)
         else:
             key, n = bucket_by
             spark.sql(
-                f"CREATE TABLE {_quote(name)} ({_schema_ddl(schema)}) USING parquet "
+                f"CREATE TABLE {_quote(name)} ({_schema_ddl(schema, defaults or {})}) USING parquet "
                 f"CLUSTERED BY ({_quote(key)}) SORTED BY ({_quote(key)}) INTO {int(n)} BUCKETS "
                 f"LOCATION {_sql_string(first)}"
             )
@@ -150,7 +166,8 @@ class LakeTable:
         return self.publish(df, not_null=not_null)
 
     def append(self, df: DataFrame) -> None:
-        """Append ``df`` to the current version by column name.
+        """Append ``df`` to the current version by column name. Columns that it
+        lacks take their default, or null.
 
         Spark's file commit protocol makes the append exactly-once even when
         tasks are retried: only committed task output becomes visible.
@@ -159,8 +176,13 @@ class LakeTable:
             self._read_only.rstrip("/").split(":", 1)[-1]
         ):
             raise ValueError(f"{self.name} still reads adopted data; publish a version before appending")
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("append").insertInto(self.name)
+        fields = [f for f in self.schema.fields if f.name in df.columns]
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        if len(fields) == len(self.schema.fields):
+            rows.write.mode("append").insertInto(self.name)
+        else:
+            written = ", ".join(_quote(f.name) for f in fields)
+            self.spark.sql(f"INSERT INTO {_quote(self.name)} ({written}) SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
     def drop(self) -> None:
