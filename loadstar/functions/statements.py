@@ -29,9 +29,9 @@ _WS = "[" + _WS_CHARS + "]"
 FORMAT_BRACES = r"(?U)\{[\p{L}\p{N}_]*\}"
 # A value in quotes right behind something that compares. Every comparison sign
 # ends in one of = < >, so these three stand for all; the words must be whole.
-_NOT_WORD = r"[\p{L}\p{N}_]"
+_WORD_CHAR = r"[\p{L}\p{N}_]"
 INTERPOLATED_LITERAL = (
-    r"(?i)(?:[=<>]|(?<!" + _NOT_WORD + r")(?:LIKE|ILIKE|IN)(?!" + _NOT_WORD + r"))"
+    r"(?i)(?:[=<>]|(?<!" + _WORD_CHAR + r")(?:LIKE|ILIKE|IN)(?!" + _WORD_CHAR + r"))"
     + _WS + r"*\(?" + _WS + r"*'[^']*'"
 )
 SNIPPET_LIMIT = 160
@@ -81,3 +81,13 @@ def snippet(sql, limit: int = SNIPPET_LIMIT) -> Column:
     return F.when(
         F.char_length(flat) > limit, F.concat(F.substring(flat, 1, limit - 3), F.lit("..."))
     ).otherwise(flat)
+
+
+# A quoted literal, in which two quotes stand for one, or a number that isn't part
+# of a name. A quote that nothing closes begins no literal.
+_VALUE = r"'[^']*+(?:''[^']*+)*+'|(?<![\p{L}\p{N}_])\p{Nd}++(?![\p{L}\p{N}_])"
+
+
+def template(sql) -> Column:
+    """The statement with ``?`` for each quoted literal and number, in lower case, on one line."""
+    return F.lower(F.trim(F.regexp_replace(F.regexp_replace(_col(sql), _VALUE, "?"), _WS + "+", " ")))

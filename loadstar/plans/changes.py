@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions.values import to_cents
 from loadstar.operators.merge import first_failed_rule, not_null_rules
-from loadstar.operators.ordered import min_over_later
+from loadstar.operators.ordered import min_over_later, number_runs
 from loadstar.sources.tables import read_table
 
 APPLY_ORDER = ["batch_id", "seq"]
@@ -292,3 +292,35 @@ def approx_orders_per_batch(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_distinct_keys_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders touched per change batch (1% standard error)."""
     return approx_orders_per_batch(read_table(spark, data_dir, "order_changes"))
+
+
+def version_history(changes: DataFrame) -> DataFrame:
+    """Every state that each order went through: a row per run of valid changes that
+    leave its values as they are, with where it begins in the feed and where the next one does."""
+    values = WRITTEN[1:]
+    valid = changes.dropna(subset=["order_id", *REQUIRED]).dropDuplicates(["change_id"]).select(*WRITTEN, *APPLY_ORDER, "changed_at")
+    return number_runs(valid, "order_id", APPLY_ORDER, values).select(
+        "order_id", F.col("run").alias("version"), *values, F.col("batch_id").alias("from_batch_id"), F.col("seq").alias("from_seq"), "changed_at",
+        F.col("next.batch_id").alias("to_batch_id"), F.col("next.seq").alias("to_seq"), F.col("n_rows").alias("n_changes"),
+    )
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each order went through in the change feed."""
+    return version_history(read_table(spark, data_dir, "order_changes"))
+
+
+ORDER_VERSION_HISTORY_SQL = """
+WITH valid AS (
+  SELECT DISTINCT ON (change_id) * FROM order_changes
+  WHERE order_id IS NOT NULL AND customer IS NOT NULL AND region IS NOT NULL AND amount IS NOT NULL AND is_cancelled IS NOT NULL),
+marked AS (
+  SELECT *, row_number() OVER o = 1 OR (lag((customer, region, amount, is_cancelled, coalesce(status, chr(0)))) OVER o)
+            IS DISTINCT FROM (customer, region, amount, is_cancelled, coalesce(status, chr(0))) AS starts
+  FROM valid WINDOW o AS (PARTITION BY order_id ORDER BY batch_id, seq)),
+placed AS (SELECT *, sum(starts::int) OVER (PARTITION BY order_id ORDER BY batch_id, seq) AS version FROM marked),
+sized AS (SELECT *, count(*) OVER (PARTITION BY order_id, version) AS n_changes FROM placed)
+SELECT order_id, version::bigint, customer, region, amount, is_cancelled, status, batch_id, seq, changed_at,
+       lead(batch_id) OVER o, lead(seq) OVER o, n_changes
+FROM sized WHERE starts WINDOW o AS (PARTITION BY order_id ORDER BY batch_id, seq)
+"""

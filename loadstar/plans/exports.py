@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadstar.functions.values import nan_to_null
-from loadstar.runtime import new_run_dir, unique_name
+from loadstar.runtime import new_run_dir, unique_name, write_report
 from loadstar.sinks import files
 from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table
@@ -92,7 +92,9 @@ def bulk_insert(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> D
     reordered = source.select(*reversed(SOURCE_ORDER_COLUMNS)).schema
     run_dir = new_run_dir(spark, "bulk_insert")
     table = LakeTable.create(spark, unique_name("orders_copy"), f"{run_dir}/orders_copy", reordered)
-    return append_by_name(source, table, chunk_size).table.select(*SOURCE_ORDER_COLUMNS)
+    loaded = append_by_name(source, table, chunk_size)
+    write_report(spark, run_dir, rows=loaded.rows_written, chunks=loaded.chunks)
+    return loaded.table.select(*SOURCE_ORDER_COLUMNS)
 
 
 BULK_INSERT_SQL = "SELECT order_id, customer, region, amount_cents, status, updated_at FROM source_orders"
@@ -121,7 +123,9 @@ def frame_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = read_table(spark, data_dir, "activity")
     run_dir = new_run_dir(spark, "frame_insert")
     table = LakeTable.create(spark, unique_name("activity_copy"), f"{run_dir}/activity", frame.schema)
-    return append_by_name(nan_free(frame_to_spark(spark, frame)), table).table
+    loaded = append_by_name(nan_free(frame_to_spark(spark, frame)), table)
+    write_report(spark, run_dir, rows=loaded.rows_written, chunks=loaded.chunks)
+    return loaded.table
 
 
 FRAME_INSERT_SQL = """

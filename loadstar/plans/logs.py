@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadstar.functions import errors, statements
 from loadstar.operators.joins import join_small
+from loadstar.operators.ordered import latest_before
 from loadstar.sources.tables import read_table
 
 
@@ -165,3 +166,47 @@ def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "error_log"),
         read_table(spark, data_dir, "connections"),
     )
+
+
+def templates_per_connection(log: DataFrame) -> DataFrame:
+    """Per connection and template of statements: how many there are, how many had
+    no bound values, how many different texts they were, and when the first and last came.
+
+    Equal texts are counted first, so each is turned into its template once.
+    """
+    unbound = F.coalesce("n_params", F.lit(0)) == 0
+    texts = log.where(~statements.is_blank("sql")).groupBy("connection", "sql").agg(
+        F.count("*").alias("n"), F.count_if(unbound).alias("n_unbound"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last")
+    )
+    return texts.groupBy("connection", statements.template("sql").alias("template")).agg(
+        F.sum("n").alias("n_statements"), F.sum("n_unbound").alias("n_unbound"), F.count("*").alias("n_texts"), F.min("first").alias("first_logged_at"), F.max("last").alias("last_logged_at")
+    )
+
+
+def statement_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates that each connection's statements share; the most used unbound ones should take bound values."""
+    return templates_per_connection(read_table(spark, data_dir, "query_log"))
+
+
+def statements_before_errors(errors_log: DataFrame, log: DataFrame) -> DataFrame:
+    """Each error with the statement last sent through its connection, and how many seconds before."""
+    found = latest_before(errors_log, log, "connection", ("id", "occurred_at"), ("id", "logged_at"))
+    # Only ids were sorted; the long statements join at the end.
+    sent = found.where("state_id is not null").join(log.select(F.col("id").alias("state_id"), "sql", "logged_at"), "state_id")
+    micros = F.unix_micros(F.col("occurred_at").cast("timestamp")) - F.unix_micros(F.col("logged_at").cast("timestamp"))
+    return errors_log.join(sent, F.col("id") == F.col("event_id"), "left").select(
+        F.col("id").alias("error_id"), "connection", "error_type", "occurred_at", F.col("state_id").alias("statement_id"), "sql", (micros / 1_000_000).alias("lag_seconds")
+    )
+
+
+def error_statement_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged error, the statement last sent through the same connection."""
+    return statements_before_errors(read_table(spark, data_dir, "error_log"), read_table(spark, data_dir, "query_log"))
+
+
+ERROR_STATEMENT_TRACE_SQL = """
+WITH last AS (SELECT connection, logged_at, max_by({'id': id, 'sql': sql}, id) AS statement FROM query_log GROUP BY ALL)
+SELECT e.id AS error_id, e.connection, error_type, occurred_at, statement.id AS statement_id, statement.sql AS sql,
+       (epoch_us(occurred_at) - epoch_us(logged_at)) / 1e6 AS lag_seconds
+FROM error_log e ASOF LEFT JOIN last l ON e.connection = l.connection AND e.occurred_at >= l.logged_at
+"""

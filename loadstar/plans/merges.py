@@ -14,10 +14,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadstar import dialects
+from loadstar.functions.errors import canonical_backend
 from loadstar.functions.values import to_cents
 from loadstar.operators import merge
 from loadstar.plans.changes import APPLY_ORDER, REQUIRED, WRITTEN, repeated_keys
-from loadstar.runtime import new_run_dir, unique_name
+from loadstar.runtime import new_run_dir, unique_name, write_report
 from loadstar.sinks.lake_table import LakeTable
 from loadstar.sources.tables import read_table, table_path
 
@@ -96,6 +98,7 @@ def apply_change_feed(table: LakeTable, changes: DataFrame, run_dir: str) -> Mer
     )
     table.publish(nxt.drop("merge_action"), not_null=NOT_NULL)
     counts = {**seen.get, **actions.get}
+    write_report(spark, run_dir, **counts)
     return MergeResult(table.read(), quarantine, spark.read.parquet(repeated_path), counts)
 
 
@@ -248,6 +251,7 @@ def update_where_job(spark: SparkSession, data_dir: str) -> MergeResult:
     run_dir = new_run_dir(spark, "update_where")
     table = orders_table(spark, data_dir, run_dir)
     affected = _counted_update(table, open_new_apac(table.read()), "__affected")
+    write_report(spark, run_dir, affected=affected)
     return MergeResult(table.read(), counts={"affected": affected})
 
 
@@ -281,6 +285,7 @@ def delete_where_job(spark: SparkSession, data_dir: str) -> MergeResult:
     obs = Observation()
     kept = flagged.observe(obs, F.count_if(F.col("__hit")).alias("deleted")).filter(~F.col("__hit")).drop("__hit")
     table.publish(kept, not_null=NOT_NULL)
+    write_report(spark, run_dir, **obs.get)
     return MergeResult(table.read(), counts={"deleted": int(obs.get["deleted"])})
 
 
@@ -307,6 +312,7 @@ def apply_many_job(spark: SparkSession, data_dir: str) -> MergeResult:
     obs = Observation()
     kept = hit.observe(obs, F.count_if(F.col("__hit")).alias("affected")).filter(~F.col("__hit")).drop("__hit")
     table.publish(kept.select(*current.columns), not_null=NOT_NULL)
+    write_report(spark, run_dir, **obs.get)
     return MergeResult(table.read(), counts={"affected": int(obs.get["affected"])})
 
 
@@ -374,3 +380,16 @@ def status_totals_above(orders: DataFrame, bound: float = 10_000.0) -> DataFrame
 def merged_status_totals(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert a change set into the orders table, then total orders above 10,000 per status."""
     return status_totals_above(upsert_order_prices(orders, changes))
+
+
+def merge_statements(connections: DataFrame, target: str = "orders", staging: str = "orders_stage") -> DataFrame:
+    """For each SQL dialect among the backends of ``connections``, the one statement
+    that merges staged orders into the orders table. Object stores have none."""
+    statements = [(name, dialects.merge_from_staging(name, target, staging, WRITTEN, ["order_id"])) for name in dialects.DIALECTS]
+    written = connections.sparkSession.createDataFrame(statements, "dialect string, statement string")
+    return written.join(connections.select(canonical_backend("backend").alias("dialect")), "dialect", "left_semi")
+
+
+def dialect_merge_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement that merges staged orders, for every SQL dialect in use."""
+    return merge_statements(read_table(spark, data_dir, "connections"))

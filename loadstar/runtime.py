@@ -43,6 +43,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/loadstar/{job}/{uuid.uuid4().hex}"
 
 
+def write_report(spark: SparkSession, run_dir: str, **counts: int) -> None:
+    """Keep a run's counts as a one-row table, ``report`` in its folder."""
+    row = spark.createDataFrame([tuple(map(int, counts.values()))], ", ".join(f"{name} bigint" for name in counts))
+    row.coalesce(1).write.parquet(f"{run_dir}/report")
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table name."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -9,6 +9,10 @@ first and last ranges); the bounds only shape the split.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadstar.operators.ordered import with_running_count
+from loadstar.sources.tables import read_table
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict | None = None) -> tuple:
@@ -53,3 +57,46 @@ def jdbc_scan(
         .option("numPartitions", num_partitions)
         .load()
     )
+
+
+SCAN_PLAN = "range_no int, lower_key bigint, upper_key bigint, n_rows bigint, fetch_size int"
+
+
+def even_key_ranges(keys: DataFrame, key: str, num_ranges: int = 16, fetch_size: int = 1000) -> DataFrame:
+    """Ranges of ``key`` that hold equally many rows each, for as many readers.
+
+    The cuts are keys at exact ranks, so gaps between keys don't matter; the key must
+    be unique. The first range has no lower and the last no upper limit, so rows
+    added since are read too. Fewer rows than ranges give a range each, no rows one.
+    """
+    if num_ranges < 1:
+        raise ValueError("a scan needs at least one range")
+    placed = with_running_count(keys.select(F.col(key).cast("bigint").alias("key")), ["key"], "rank")
+    n_rows = placed.count()
+    num_ranges = max(1, min(num_ranges, n_rows))
+    sizes = [n_rows // num_ranges + (k < n_rows % num_ranges) for k in range(num_ranges)]
+    firsts = [sum(sizes[:k]) + 1 for k in range(1, num_ranges)]
+    cuts = [None, *(r["key"] for r in placed.where(F.col("rank").isin(firsts)).orderBy("rank").collect()), None]
+    rows = [(k + 1, cuts[k], cuts[k + 1], size, fetch_size) for k, size in enumerate(sizes)]
+    return keys.sparkSession.createDataFrame(rows, SCAN_PLAN)
+
+
+def range_predicates(plan: DataFrame, key: str) -> list[str]:
+    """The condition that each reader of a plan adds to its query, for ``spark.read.jdbc(predicates=...)``."""
+    conditions = []
+    for row in plan.orderBy("range_no").collect():
+        limits = [f"{key} >= {row['lower_key']}"] * (row["lower_key"] is not None) + [f"{key} < {row['upper_key']}"] * (row["upper_key"] is not None)
+        conditions.append(" AND ".join(limits) or "1 = 1")
+    return conditions
+
+
+def jdbc_scan_plan(spark: SparkSession, data_dir: str, num_ranges: int = 16, fetch_size: int = 1000) -> DataFrame:
+    """The key ranges in which parallel readers take the source orders."""
+    return even_key_ranges(read_table(spark, data_dir, "source_orders"), "order_id", num_ranges, fetch_size)
+
+
+JDBC_SCAN_PLAN_SQL = """
+WITH placed AS (SELECT order_id, ntile(16) OVER (ORDER BY order_id) AS range_no FROM source_orders),
+ranges AS (SELECT range_no, min(order_id) AS least, count(*) AS n_rows FROM placed GROUP BY range_no)
+SELECT range_no::int, CASE WHEN range_no > 1 THEN least END, lead(least) OVER (ORDER BY range_no), n_rows, 1000 FROM ranges
+"""

@@ -8,7 +8,8 @@ import pytest
 
 from conftest import duck_rows
 from helpers import assert_same_rows
-from loadstar.plans import activity, changes, exports, logs, merges, objects, orders, staging
+from loadstar.plans import activity, changes, exports, logs, merges, objects, orders, releases, staging
+from loadstar.sources import jdbc
 
 CASES = [
     (changes.change_latest_per_order, changes.CHANGE_LATEST_PER_ORDER_SQL, ["order_changes"]),
@@ -18,6 +19,10 @@ CASES = [
     (changes.target_key_audit, changes.TARGET_KEY_AUDIT_SQL, ["clean_orders"]),
     (changes.batch_reconcile, changes.BATCH_RECONCILE_SQL, ["order_changes", "batch_manifest"]),
     (changes.change_rejections_per_batch, changes.CHANGE_REJECTIONS_PER_BATCH_SQL, ["order_changes"]),
+    (changes.order_version_history, changes.ORDER_VERSION_HISTORY_SQL, ["order_changes"]),
+    (logs.error_statement_trace, logs.ERROR_STATEMENT_TRACE_SQL, ["error_log", "query_log"]),
+    (jdbc.jdbc_scan_plan, jdbc.JDBC_SCAN_PLAN_SQL, ["source_orders"]),
+    (releases.verified_batch_upsert, releases.VERIFIED_BATCH_UPSERT_SQL, ["clean_orders", "order_changes", "batch_manifest"]),
     (merges.order_change_upsert, merges.NEXT_ORDERS_STATE_SQL, ["clean_orders", "order_changes"]),
     (merges.customer_order_totals, merges.CUSTOMER_ORDER_TOTALS_SQL, ["clean_orders", "order_changes"]),
     (merges.upsert_columns, merges.UPSERT_COLUMNS_SQL, ["clean_orders", "order_changes"]),
