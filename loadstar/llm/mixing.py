@@ -111,11 +111,13 @@ def taken_words(documents: DataFrame, id_column: str = "doc_id", text: str = "te
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", weights: tuple = WEIGHTS, budget_share: float = BUDGET_SHARE) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as it is taken. Rows
-    whose id is null are not taken."""
+    that repeat an id, or have none, are taken as often as the one of them that
+    is taken most."""
     taken = taken_words(documents, id_column, text, source, weights, budget_share)
-    copies = taken.where("copies > 0").groupBy(F.col(id_column).alias("_taken_id")).agg(F.max("copies").alias("_copies"))
+    copies = taken.where("copies > 0").groupBy(F.col(id_column).alias("id")).agg(F.max("copies").alias("copies"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("row_id"))  # no column can clash
     return (
-        documents.join(copies, documents[id_column] == F.col("_taken_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
+        rows.join(copies, F.col("row_id").eqNullSafe(F.col("id")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )

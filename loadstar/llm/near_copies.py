@@ -51,8 +51,10 @@ FREQUENT_SHARE = 1 / 1000
 MISS_CHANCE = 1e-12
 # Shingles that a task gathers before it counts them.
 COUNTED_AT_ONCE = 4_000_000
-# Frequent shingles of a document that are combined.
-COMBINED = 48
+# Frequent shingles of a document that are combined. Of two similar documents
+# at least 0.625 of them are shared, so each further pair is shared with a chance
+# of over 0.18 and all are missed with one below MISS_CHANCE.
+COMBINED = 144
 # Longs in the bitmap of a document's shingles.
 BITMAP_LONGS = 16
 # Preceding entries of a document that are looked at to take each pair once.

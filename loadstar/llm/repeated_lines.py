@@ -28,29 +28,38 @@ SHINGLE = 5
 SIGNED_SHINGLE = 10
 HASHES = 6
 # Minima that make up the keys. Any four of six shared minima share a pair.
-PAIRS = [(0, 1), (0, 2), (1, 2), (3, 4), (3, 5), (4, 5)]
+PAIRS = [(0, 2), (0, 4), (2, 4), (1, 3), (1, 5), (3, 5)]
 # Longs in the bitmap of a line's shingles.
 BITMAP_LONGS = 4
 
-# Points on the circle of 64-bit hashes: odd multiples of the golden ratio's
-# fraction. The first shingle hash from a point on is that point's minimum.
-_POINTS = [(2 * k + 1) * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for k in range(HASHES)]
+# Points at equal distances on the circle of 64-bit hashes. The first shingle
+# hash from a point on is that point's minimum.
+_POINTS = [(2 * k + 1) * 2**63 // HASHES - 2**63 for k in range(HASHES)]
 
 
-def _shingles(line: Column, size: int) -> Column:
-    """The ``size`` characters from every character on; a shorter line is one shingle."""
-    return F.when(F.length(line) < size, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{size}}}))"), F.lit(1)))
+def _shingle_hashes(line: Column, size: int) -> Column:
+    """Hashes of the ``size`` characters from every character on; a shorter line is one shingle.
+
+    They are cut from UTF-16 bytes, where each cut takes the same short time;
+    cutting text counts its characters from the start."""
+    units = F.encode(line, "UTF-16BE")
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * size - 1), F.lit(1)), F.lit(2))
+    return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, 2 * size)))
 
 
 def _with_keys(lines: DataFrame) -> DataFrame:
     """``lines`` with their index ``keys``: one for each of ``PAIRS``."""
     names = lines.columns
-    hashed = lines.withColumn("hashes", F.sort_array(F.transform(_shingles(F.col("line"), SIGNED_SHINGLE), lambda s: F.xxhash64(s))))
-    for k, point in enumerate(_POINTS):
-        # In order with the point, its minimum comes next, or first of all after the last.
-        hashed = hashed.withColumn(f"all{k}", F.sort_array(F.array_append("hashes", F.lit(point))))
-    minima = [F.coalesce(F.get(f"all{k}", F.array_position(f"all{k}", F.lit(point)).cast("int")), F.get("hashes", F.lit(0))).alias(f"m{k}") for k, point in enumerate(_POINTS)]
-    return hashed.select(*names, *minima).select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
+    hashed = lines.withColumn("hashes", _shingle_hashes(F.col("line"), SIGNED_SHINGLE))
+    # In order with the points, the minimum of each comes next to it.
+    found = hashed.select(*names, F.array_min("hashes").alias("least"), F.sort_array(F.concat("hashes", F.array(*map(F.lit, _POINTS)))).alias("circle"))
+    following = [F.get("circle", F.array_position("circle", F.lit(point)).cast("int")).alias(f"m{k}") for k, point in enumerate(_POINTS)]
+    found = found.select(*names, "least", *following)
+    # Past the last point's hashes the circle starts anew; a point without hashes takes the next one's.
+    found = found.withColumn(f"m{HASHES - 1}", F.coalesce(f"m{HASHES - 1}", "least"))
+    for k in reversed(range(HASHES - 1)):
+        found = found.withColumn(f"m{k}", F.when(F.col(f"m{k}") == _POINTS[k + 1], F.col(f"m{k + 1}")).otherwise(F.col(f"m{k}")))
+    return found.select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
 
 
 def _similar(one: Column, two: Column) -> Column:
@@ -105,22 +114,26 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     texts.write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    # What a comparison needs of each. Two lines differ in at least as many
-    # shingles as their bitmaps do in bits.
-    hashed = texts.select("hash", F.array_distinct(F.transform(_shingles(F.col("line"), SHINGLE), lambda s: F.xxhash64(s))).alias("shingles"))
-    hashed.select("hash", "shingles", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
+    # What a first comparison needs of each. Two lines differ in at least as
+    # many shingles as their bitmaps do in bits.
+    hashed = texts.select("hash", F.array_distinct(_shingle_hashes(F.col("line"), SHINGLE)).alias("shingles"))
+    hashed.select("hash", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    one, two = (sketches.select(F.col("hash").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
+    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
 
     def compare(pairs: DataFrame, step: int) -> DataFrame:
-        """Verify pairs ``(a, b)``; the components of all links so far."""
+        """Verify pairs ``(a, b)`` on the lines themselves; the components of all links so far."""
         pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
         pairs = spark.read.parquet(f"{folder}/pairs/step={step}").join(one, "a").join(two, "b")
-        pairs.where(_similar(F.col("a_shingles"), F.col("b_shingles"))).select("a", "b").write.parquet(f"{folder}/links/step={step}")
+        shingles = (F.array_distinct(_shingle_hashes(F.col(f"{x}_line"), SHINGLE)).alias(f"{x}_shingles") for x in "ab")
+        compared = pairs.select("a", "b", *shingles)
+        compared.where(_similar(F.col("a_shingles"), F.col("b_shingles"))).select("a", "b").write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
 
     # Each line with the first of its keys.
-    found = compare(shared.where("head <> hash").select(F.col("head").alias("a"), F.col("hash").alias("b")), 0)
+    one_sketch, two_sketch = (sketches.select(F.col("hash").alias(x), F.struct("n", "bits").alias(y)) for x, y in (("a", "one"), ("b", "two")))
+    near = shared.where("head <> hash").select(F.col("head").alias("a"), F.col("hash").alias("b")).distinct()
+    found = compare(near.join(one_sketch, "a").join(two_sketch, "b").where(_may_be_similar("one", "two")).select("a", "b"), 0)
 
     # Keys that still join several components: their lines across these.
     placed = shared.join(found, "hash", "left").select("key", "hash", F.coalesce("component", "hash").alias("component"))
