@@ -258,10 +258,25 @@ def test_license_families(spark, empty):
         (7, "This work is licensed under the GNU General Public License, version 3."),
     ]
     got = {(r["doc_id"], r["line_no"]): (r["family"], r["confirmed"]) for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {(1, 1): ("apache-2.0", True), (2, 0): ("mit", True), (3, 0): ("unknown", False), (7, 0): ("gpl", True)}
+    assert got == {(1, 1): ("apache-2.0", True), (2, 0): ("mit", True), (7, 0): ("gpl", True)}
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_short_notices_are_found_amid_the_documents(spark, sf):
+    # Notices of a few words, in made-up documents among many without any.
+    notices = {
+        "Text is available under CC BY 4.0.": "cc-by", "Distributed under GPLv3.": "gpl", "SPDX: Apache-2.0": "apache-2.0", "Licencia MIT": "mit",
+        f"{PLAIN} Released under the MIT License.": "mit",
+    }
+    others = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "text")
+    mine = spark.createDataFrame([(-1 - k, f"first line\n{line}") for k, line in enumerate(notices)], others.schema)
+    found = licenses.find_licenses(others.unionByName(mine)).collect()
+    assert {(r["doc_id"], r["line_no"], r["family"]) for r in found if r["doc_id"] < 0} == {(-1 - k, 1, family) for k, family in enumerate(notices.values())}
+    # The given documents say "license" or "rights reserved" in every notice they hold.
+    stated = others.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.regexp_like("line", F.lit("(?i)licen[sc]|rights reserved")))
+    assert {r["doc_id"] for r in found if r["doc_id"] >= 0} == {r["doc_id"] for r in stated.collect()}
+
+
 def test_surrogates_are_distinct_and_of_their_kind(spark, docs, empty):
     # Made-up personal data and secrets.
     cards = [f"{4000000000000 + i * 7919}{d}" for i in range(40) for d in [surrogates._check_digit(str(4000000000000 + i * 7919))]]
