@@ -24,6 +24,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache-2.0",
         "Apache License 2.0",
         "Apache-Lizenz 2.0",
     ],
@@ -32,6 +33,7 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "SPDX: MIT",
         "Licencia MIT",
         "Licence MIT",
         "MIT-Lizenz",
@@ -40,6 +42,8 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GPL-2.0",
+        "GPL-3.0",
         "Distributed under GPLv3.",
         "Distributed under GPLv2.",
         "Released under the GNU GPL v3",
@@ -48,10 +52,12 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "BSD-3-Clause",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
+        "MPL-2.0",
     ],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by": ["Licensed under CC BY 4.0.", "Text is available under CC BY 4.0.", "Content under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
