@@ -37,12 +37,17 @@ BITMAP_LONGS = 4
 _POINTS = [(2 * k + 1) * 2**63 // HASHES - 2**63 for k in range(HASHES)]
 
 
-def _shingle_hashes(line: Column, size: int) -> Column:
-    """Hashes of the ``size`` characters from every character on; a shorter line is one shingle.
-
-    They are cut from UTF-16 bytes, where each cut takes the same short time;
+def _units(line: str) -> Column:
+    """The line's UTF-16 bytes. Each cut of these takes the same short time;
     cutting text counts its characters from the start."""
-    units = F.encode(line, "UTF-16BE")
+    return F.encode(line, "UTF-16BE")
+
+
+def _shingle_hashes(name: str, size: int) -> Column:
+    """Hashes of the ``size`` characters from every character on; a shorter line
+    is one shingle. ``name`` is a column of ``_units``, stored or made in an
+    earlier step: an expression would be worked out anew for each shingle."""
+    units = F.col(name)
     starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * size - 1), F.lit(1)), F.lit(2))
     return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, 2 * size)))
 
@@ -50,7 +55,7 @@ def _shingle_hashes(line: Column, size: int) -> Column:
 def _with_keys(lines: DataFrame) -> DataFrame:
     """``lines`` with their index ``keys``: one for each of ``PAIRS``."""
     names = lines.columns
-    hashed = lines.withColumn("hashes", _shingle_hashes(F.col("line"), SIGNED_SHINGLE))
+    hashed = lines.withColumn("units", _units("line")).select(*names, _shingle_hashes("units", SIGNED_SHINGLE).alias("hashes"))
     # In order with the points, the minimum of each comes next to it.
     found = hashed.select(*names, F.array_min("hashes").alias("least"), F.sort_array(F.concat("hashes", F.array(*map(F.lit, _POINTS)))).alias("circle"))
     following = [F.get("circle", F.array_position("circle", F.lit(point)).cast("int")).alias(f"m{k}") for k, point in enumerate(_POINTS)]
@@ -62,9 +67,10 @@ def _with_keys(lines: DataFrame) -> DataFrame:
     return found.select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
 
 
-def _similar(one: Column, two: Column) -> Column:
-    """Whether two arrays of distinct values reach the Jaccard similarity."""
-    return F.size(F.array_intersect(one, two)) * (1 + SIMILARITY) >= SIMILARITY * (F.size(one) + F.size(two)) - 1e-9
+def _similar(one: str, two: str) -> Column:
+    """Whether the shingles of two lines reach the Jaccard similarity."""
+    shared = F.size(F.array_intersect(_shingle_hashes(f"{one}_units", SHINGLE), _shingle_hashes(f"{two}_units", SHINGLE)))
+    return shared * (1 + SIMILARITY) >= SIMILARITY * (F.col(f"{one}_n") + F.col(f"{two}_n")) - 1e-9
 
 
 def _parity(hashes: Column, k: int) -> Column:
@@ -111,23 +117,19 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     places = spark.read.parquet(f"{folder}/places")
     chosen = places.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place.id", "place.line_no")
     texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
-    texts.write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
 
-    # What a first comparison needs of each. Two lines differ in at least as
-    # many shingles as their bitmaps do in bits.
-    hashed = texts.select("hash", F.array_distinct(_shingle_hashes(F.col("line"), SHINGLE)).alias("shingles"))
-    hashed.select("hash", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
+    # What a comparison needs of each. Two lines differ in at least as many
+    # shingles as their bitmaps do in bits.
+    hashed = texts.select("hash", _units("line").alias("units")).select("hash", "units", F.array_distinct(_shingle_hashes("units", SHINGLE)).alias("shingles"))
+    hashed.select("hash", "units", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"{x}_line")) for x in "ab")
+    one, two = (sketches.select(F.col("hash").alias(x), F.col("units").alias(f"{x}_units"), F.col("n").alias(f"{x}_n")) for x in "ab")
 
     def compare(pairs: DataFrame, step: int) -> DataFrame:
-        """Verify pairs ``(a, b)`` on the lines themselves; the components of all links so far."""
+        """Verify pairs ``(a, b)`` on the whole lines; the components of all links so far."""
         pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
         pairs = spark.read.parquet(f"{folder}/pairs/step={step}").join(one, "a").join(two, "b")
-        shingles = (F.array_distinct(_shingle_hashes(F.col(f"{x}_line"), SHINGLE)).alias(f"{x}_shingles") for x in "ab")
-        compared = pairs.select("a", "b", *shingles)
-        compared.where(_similar(F.col("a_shingles"), F.col("b_shingles"))).select("a", "b").write.parquet(f"{folder}/links/step={step}")
+        pairs.where(_similar("a", "b")).select("a", "b").write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
 
     # Each line with the first of its keys.
