@@ -30,11 +30,13 @@ HASHES = 6
 # Minima that make up the keys. Any four of six shared minima share a pair.
 PAIRS = [(0, 2), (0, 4), (2, 4), (1, 3), (1, 5), (3, 5)]
 # Longs in the bitmap of a line's shingles.
-BITMAP_LONGS = 4
+BITMAP_LONGS = 16
 
 # Points at equal distances on the circle of 64-bit hashes. The first shingle
-# hash from a point on is that point's minimum.
+# hash from a point on is that point's minimum. The last point's arc runs over
+# the highest hash to the lowest.
 _POINTS = [(2 * k + 1) * 2**63 // HASHES - 2**63 for k in range(HASHES)]
+_STARTS = [-(2**63), *_POINTS]
 
 
 def _units(line: str) -> Column:
@@ -43,47 +45,63 @@ def _units(line: str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def _shingle_hashes(name: str, size: int) -> Column:
-    """Hashes of the ``size`` characters from every character on; a shorter line
-    is one shingle. ``name`` is a column of ``_units``, stored or made in an
-    earlier step: an expression would be worked out anew for each shingle."""
-    units = F.col(name)
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * size - 1), F.lit(1)), F.lit(2))
-    return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, 2 * size)))
+def _starts(units: Column, size: int) -> Column:
+    """Where shingles of ``size`` characters begin: at every character; a shorter line is one shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * size - 1), F.lit(1)), F.lit(2))
+
+
+def _shingles_of(lines: DataFrame, size: int) -> DataFrame:
+    """A row for each shingle of ``lines`` (``hash``, ``units``): ``hash``, the
+    number of ``places`` where its line's shingles begin, and the ``shingle``'s hash."""
+    places = F.greatest(F.octet_length("units") / 2 - (size - 1), F.lit(1.0))
+    each = lines.select("hash", "units", places.alias("places"), F.explode(_starts(F.col("units"), size)).alias("at"))
+    return each.select("hash", "places", F.xxhash64(F.substring(F.col("units"), F.col("at"), F.lit(2 * size))).alias("shingle"))
 
 
 def _with_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with their index ``keys``: one for each of ``PAIRS``."""
-    names = lines.columns
-    hashed = lines.withColumn("units", _units("line")).select(*names, _shingle_hashes("units", SIGNED_SHINGLE).alias("hashes"))
-    # In order with the points, the minimum of each comes next to it.
-    found = hashed.select(*names, F.array_min("hashes").alias("least"), F.sort_array(F.concat("hashes", F.array(*map(F.lit, _POINTS)))).alias("circle"))
-    following = [F.get("circle", F.array_position("circle", F.lit(point)).cast("int")).alias(f"m{k}") for k, point in enumerate(_POINTS)]
-    found = found.select(*names, "least", *following)
-    # Past the last point's hashes the circle starts anew; a point without hashes takes the next one's.
-    found = found.withColumn(f"m{HASHES - 1}", F.coalesce(f"m{HASHES - 1}", "least"))
-    for k in reversed(range(HASHES - 1)):
-        found = found.withColumn(f"m{k}", F.when(F.col(f"m{k}") == _POINTS[k + 1], F.col(f"m{k + 1}")).otherwise(F.col(f"m{k}")))
-    return found.select(*names, F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
+    """The index ``keys`` of each ``hash`` of ``lines``: one for each of ``PAIRS``."""
+    shingle = F.col("shingle")
+
+    def first(k: int) -> Column:
+        within = shingle >= _STARTS[k]
+        return F.min(F.when(within & (shingle < _STARTS[k + 1]) if k < HASHES else within, shingle)).alias(f"a{k}")
+
+    found = _shingles_of(lines, SIGNED_SHINGLE).groupBy("hash").agg(*map(first, range(HASHES + 1)))
+    # An arc without hashes takes the next one's; past the last, the circle starts anew.
+    minima = [F.coalesce(*(f"a{(k + i) % (HASHES + 1)}" for i in range(HASHES + 1))).alias(f"m{k - 1}") for k in range(1, HASHES + 1)]
+    return found.select("hash", *minima).select("hash", F.array(*[F.xxhash64(F.lit(i * HASHES + j), f"m{i}", f"m{j}") for i, j in PAIRS]).alias("keys"))
+
+
+def _shingle_set(name: str) -> Column:
+    """Hashes of a line's shingles. The array around ``name`` hands the same bytes
+    to all cuts; a column would be copied for each."""
+    cut = F.transform(F.array(name), lambda units: F.transform(_starts(units, SHINGLE), lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * SHINGLE)))))
+    return F.array_distinct(F.get(cut, F.lit(0)))
 
 
-def _similar(one: str, two: str) -> Column:
-    """Whether the shingles of two lines reach the Jaccard similarity."""
-    shared = F.size(F.array_intersect(_shingle_hashes(f"{one}_units", SHINGLE), _shingle_hashes(f"{two}_units", SHINGLE)))
-    return shared * (1 + SIMILARITY) >= SIMILARITY * (F.col(f"{one}_n") + F.col(f"{two}_n")) - 1e-9
+def _similar(pairs: DataFrame) -> DataFrame:
+    """``pairs`` whose shingles reach the Jaccard similarity."""
+    # Rows made by inline are complete: Spark doesn't work out the sets anew for each use.
+    sets = pairs.select("a", "b", F.inline(F.array(F.struct(_shingle_set("a_units").alias("one"), _shingle_set("b_units").alias("two")))))
+    sized = sets.select("a", "b", F.size(F.array_intersect("one", "two")).alias("shared"), (F.size("one") + F.size("two")).alias("both"))
+    return sized.where(F.col("shared") * (1 + SIMILARITY) >= SIMILARITY * F.col("both") - 1e-9).select("a", "b")
 
 
-def _parity(hashes: Column, k: int) -> Column:
-    """Long ``k`` of a bitmap that tells for each bit whether an odd number of hashes falls on it."""
-    mine = F.filter(hashes, lambda x: F.pmod(F.shiftright(x, 6), F.lit(BITMAP_LONGS)) == k)
-    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(x, F.lit(64)).cast("int"))))
+def _sketches(lines: DataFrame) -> DataFrame:
+    """A bitmap of each line's shingles, and the number of places where they begin."""
+    shingle = F.col("shingle")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(F.lit(63)).cast("int"))
+    part = F.shiftright(shingle, 6).bitwiseAND(F.lit(BITMAP_LONGS - 1))
+    bits = [F.bit_or(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"b{k}") for k in range(BITMAP_LONGS)]
+    found = _shingles_of(lines, SHINGLE).groupBy("hash").agg(F.max("places").alias("n"), *bits)
+    return found.select("hash", "n", F.array(*(f"b{k}" for k in range(BITMAP_LONGS))).alias("bits"))
 
 
 def _may_be_similar(one: str, two: str) -> Column:
-    """Whether sizes and bitmaps of two lines allow the similarity."""
+    """Whether the bitmaps of two lines allow the similarity: the lines differ in
+    at least as many shingles as these do in bits."""
     differing = reduce(add, (F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{two}.bits")[k])) for k in range(BITMAP_LONGS)))
-    both = F.col(f"{one}.n") + F.col(f"{two}.n")
-    return (F.least(f"{one}.n", f"{two}.n") >= SIMILARITY * F.greatest(f"{one}.n", f"{two}.n") - 1e-9) & (differing * (1 + SIMILARITY) <= (1 - SIMILARITY) * both + 1e-9)
+    return differing * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col(f"{one}.n") + F.col(f"{two}.n")) + 1e-9
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,11 +119,12 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
         .withColumn("line", F.lower(F.trim("line")))
         .where(F.regexp_like("line", F.lit(r"\S")))
     )
-    _with_keys(lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash"))).write.parquet(f"{folder}/lines")
+    lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash")).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
+    _with_keys(lines.select("hash", _units("line").alias("units"))).write.parquet(f"{folder}/keys")
 
     # Keys of several lines, with the first line of each.
-    keyed = lines.select(F.explode("keys").alias("key"), "hash")
+    keyed = spark.read.parquet(f"{folder}/keys").select(F.explode("keys").alias("key"), "hash")
     heads = keyed.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last")).where("head < last").select("key", "head")
     heads.write.parquet(f"{folder}/heads")
     keyed.join(spark.read.parquet(f"{folder}/heads"), "key").distinct().write.parquet(f"{folder}/shared")
@@ -118,18 +137,18 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     chosen = places.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place.id", "place.line_no")
     texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
 
-    # What a comparison needs of each. Two lines differ in at least as many
-    # shingles as their bitmaps do in bits.
-    hashed = texts.select("hash", _units("line").alias("units")).select("hash", "units", F.array_distinct(_shingle_hashes("units", SHINGLE)).alias("shingles"))
-    hashed.select("hash", "units", F.size("shingles").alias("n"), F.array(*(_parity(F.col("shingles"), k) for k in range(BITMAP_LONGS))).alias("bits")).write.parquet(f"{folder}/sketches")
+    # What comparisons need of each.
+    texts.select("hash", _units("line").alias("units")).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    _sketches(texts).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    one, two = (sketches.select(F.col("hash").alias(x), F.col("units").alias(f"{x}_units"), F.col("n").alias(f"{x}_n")) for x in "ab")
+    one, two = (texts.select(F.col("hash").alias(x), F.col("units").alias(f"{x}_units")) for x in "ab")
 
     def compare(pairs: DataFrame, step: int) -> DataFrame:
         """Verify pairs ``(a, b)`` on the whole lines; the components of all links so far."""
         pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
         pairs = spark.read.parquet(f"{folder}/pairs/step={step}").join(one, "a").join(two, "b")
-        pairs.where(_similar("a", "b")).select("a", "b").write.parquet(f"{folder}/links/step={step}")
+        _similar(pairs).write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
 
     # Each line with the first of its keys.

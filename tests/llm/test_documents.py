@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -131,6 +132,16 @@ def test_lines_without_spaces_are_compared_throughout(spark):
     assert {(r["doc_id"], r["kept_id"]) for r in gone} == {(3 * i + 1, 3 * i) for i in range(60)}
 
 
+def test_shingles_of_a_long_line_take_time_linear_in_its_length(spark):
+    # A made-up line of 400,000 characters.
+    line = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz ", k=400_000))
+    stored = spark.createDataFrame([(line,)], "line string").select(repeated_lines._units("line").alias("units"))
+    began = time.monotonic()
+    [(size,)] = stored.repartition(1).select(F.size(repeated_lines._shingle_set("units"))).collect()
+    assert size == len({line[i : i + 5] for i in range(len(line) - 4)})
+    assert time.monotonic() - began < 20
+
+
 def test_mix_meets_its_targets(spark, docs, empty):
     rows = [(i, "w " * (1 + i % 17), None if i % 4 == 3 else f"s{i % 4}", None) for i in range(4000)]
     many = spark.createDataFrame(rows, SCHEMA)
