@@ -33,7 +33,7 @@ from loadstar.runtime import new_run_dir, ship_package
 LONGEST = 4
 # One table turns A-Z to lower case, each mark that ends a piece to a newline, and tabs to spaces.
 _PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
-# Windows that a task holds before it passes them on.
+# Words in the windows that a task holds before it passes them on.
 _HELD = 400_000
 # Pairs whose hashes a task counts at once.
 _PAIRS = 4_000_000
@@ -129,9 +129,16 @@ def _counted(windows: DataFrame, size: int, least: int, folder: str) -> DataFram
 def _pair_bitmap(texts: DataFrame, least: int, folder: str) -> np.ndarray:
     """A bitmap of the pairs of neighbours that occur ``least`` times or more, of at most ``_MOST_BITS`` bits."""
 
-    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+    def totals(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        pairs = np.concatenate(held)
+        held.clear()
+        pairs.sort()
+        starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else np.empty(0, np.int64)
+        # In small batches, as both sides hold a whole one.
+        for at in range(0, len(starts), 50_000):
+            part = starts[at : at + 50_001]
+            counts = np.diff(part, append=len(pairs)) if at + 50_000 >= len(starts) else np.diff(part)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[part[: len(counts)]].view(np.int64)), pa.array(counts)], ["pair", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.uint64)]
@@ -141,11 +148,11 @@ def _pair_bitmap(texts: DataFrame, least: int, folder: str) -> np.ndarray:
                 if words:
                     held.append(_pairs(lang, words))
                 if sum(map(len, held)) > _PAIRS:
-                    yield totals(held)
+                    yield from totals(held)
                     held = [np.empty(0, np.uint64)]
                 elif len(held) > 1000:
                     held = [np.concatenate(held)]
-        yield totals(held)
+        yield from totals(held)
 
     spark = texts.sparkSession
     texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair").write.parquet(f"{folder}/pairs")
@@ -174,7 +181,7 @@ def count_phrases(texts: DataFrame, least: int, folder: str) -> tuple[DataFrame,
                     words = _words(body.as_py())
                     if words:
                         counters[lang].update(_frequent_windows(lang, words, bitmap.value) if bitmap else zip(*(words[k:] for k in range(size))))
-                    if sum(map(len, counters.values())) > _HELD:
+                    if sum(map(len, counters.values())) * size > _HELD:
                         yield from _as_rows(counters)
                         counters.clear()
             yield from _as_rows(counters)
