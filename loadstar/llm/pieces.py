@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -170,11 +171,16 @@ class PieceEncoder(dict):
         if self.n > 1:
             # The next best texts change the words that lose least.
             for at in heapq.nsmallest(self.n - 1, range(len(words)), key=gaps.__getitem__):
+                most = ranked[-1][0] if len(ranked) == self.n else math.inf
+                if gaps[at] > most:
+                    break
                 first, *rest = self.search(words[at])
-                ranked = sorted(ranked + [(d + first[0] - s, (*edits, (at, ids))) for d, edits in ranked for s, ids in rest])[: self.n]
+                more = [(loss, (*edits, (at, ids))) for d, edits in ranked for s, ids in rest if (loss := d + first[0] - s) <= most]
+                ranked = sorted(ranked + more)[: self.n]
         others = []
+        before = [0, *accumulate(map(len, packed))] if len(ranked) > 1 else []
         for loss, edits in ranked[1:]:
-            changed = [{"at": sum(map(len, packed[:at])) // 4, "dropped": len(packed[at]) // 4, "ids": list(ids)} for at, ids in sorted(edits)]
+            changed = [{"at": before[at] // 4, "dropped": len(packed[at]) // 4, "ids": list(ids)} for at, ids in sorted(edits)]
             others.append({"score": (score - loss) / _UNIT, "edits": changed})
         return b"".join(packed), score / _UNIT, others
 
@@ -240,6 +246,6 @@ def decode_pieces(encoded: DataFrame, ids: str = "ids", to: str = "text", model_
     @F.pandas_udf("string")
     def decoded(values):
         encoder = _encoder(model, 1)
-        return values.map(lambda x: None if x is None else encoder.decode(x))
+        return values.map(lambda x: None if x is None else encoder.decode(x.tolist()))
 
     return encoded.withColumn(to, decoded(ids))

@@ -14,7 +14,7 @@ from loadstar.llm.licenses import find_licenses
 from loadstar.llm.mixing import taken_words
 from loadstar.llm.near_copies import near_copy_components
 from loadstar.llm.phrases import collocations
-from loadstar.llm.pieces import encode_pieces
+from loadstar.llm.pieces import decode_pieces, encode_pieces
 from loadstar.llm.quality import judge_quality
 from loadstar.llm.repeated_lines import repeated_lines
 from loadstar.llm.surrogates import pseudonymise
@@ -42,8 +42,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best encodings of every document."""
-    return encode_pieces(read_table(spark, data_dir, "documents"), n=2)
+    """The ten best encodings of every document, and whether decoding the best restores its text."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), n=10, keep=("doc_id", "text"))
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decode_pieces(encoded, to="decoded").withColumn("restored", restored).drop("text", "decoded")
 
 
 def token_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadstar.llm import licenses, mixing, near_copies, pieces, quality, repeated_lines, surrogates, token_counts, top_products, toxicity
+from loadstar.llm import licenses, mixing, near_copies, pieces, quality, queries, repeated_lines, surrogates, token_counts, top_products, toxicity
 
 SCHEMA = "doc_id long, text string, source string, extra string"
 PLAIN = " ".join(f"word{i} goes on" for i in range(40))
@@ -198,6 +198,13 @@ def test_pieces_round_trip_and_order(docs, empty):
     assert pieces.encode_pieces(empty).count() == 0
 
 
+def test_the_report_has_ten_encodings_and_decodes_each_text(docs, tmp_path, spark):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in queries.piece_encodings(spark, str(tmp_path)).collect()}
+    assert all(r["restored"] for r in got.values()) and len(got) == len(TEXTS) + 1
+    assert len(got[0]["alternatives"]) == 9 and not got[8]["alternatives"]
+
+
 def test_n_best_equals_all_segmentations():
     with open(pieces.default_model(), "rb") as file:
         encoder = pieces.PieceEncoder(file.read(), 6)
