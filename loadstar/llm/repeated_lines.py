@@ -3,12 +3,15 @@ exactly or nearly, by DataFrame operations alone.
 
 Lines are compared in lower case and without outer spaces. A MinHash signature
 of each line's character shingles gives index keys, each made of two minima.
-Each line is compared with the first of each of its keys by the exact Jaccard
+Each line is compared with the centre of each of its keys by the exact Jaccard
 similarity of their character shingles, and similar lines are joined by a
-distributed union-find. Lines that share a key but are not in one component by
-then are compared with each other, so a first line that is unlike both of two
-near copies doesn't keep them apart. Each component keeps one line: the first of
-the document with the smallest id.
+distributed union-find. Where a key still joins several components, each line is
+compared with the most similar of a few others, and then those outside the
+centre's component with all: so a centre that is unlike both of two near copies
+doesn't keep them apart, and a large group of near copies is mostly one component
+before its lines meet each other. Bitmaps reject nearly all pairs that are not
+similar. Each component keeps one line: the first of the document with the
+smallest id.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstar.llm.components import connected_components
@@ -31,6 +34,8 @@ HASHES = 6
 PAIRS = [(0, 2), (0, 4), (2, 4), (1, 3), (1, 5), (3, 5)]
 # Longs in the bitmap of a line's shingles.
 BITMAP_LONGS = 16
+# Lines of a key that all others are compared with before any two are.
+CENTRES = 8
 
 # Points at equal distances on the circle of 64-bit hashes. The first shingle
 # hash from a point on is that point's minimum. The last point's arc runs over
@@ -51,11 +56,9 @@ def _starts(units: Column, size: int) -> Column:
 
 
 def _shingles_of(lines: DataFrame, size: int) -> DataFrame:
-    """A row for each shingle of ``lines`` (``hash``, ``units``): ``hash``, the
-    number of ``places`` where its line's shingles begin, and the ``shingle``'s hash."""
-    places = F.greatest(F.octet_length("units") / 2 - (size - 1), F.lit(1.0))
-    each = lines.select("hash", "units", places.alias("places"), F.explode(_starts(F.col("units"), size)).alias("at"))
-    return each.select("hash", "places", F.xxhash64(F.substring(F.col("units"), F.col("at"), F.lit(2 * size))).alias("shingle"))
+    """A row for each shingle of ``lines`` (``hash``, ``units``): ``hash`` and the ``shingle``'s hash."""
+    each = lines.select("hash", "units", F.explode(_starts(F.col("units"), size)).alias("at"))
+    return each.select("hash", F.xxhash64(F.substring(F.col("units"), F.col("at"), F.lit(2 * size))).alias("shingle"))
 
 
 def _with_keys(lines: DataFrame) -> DataFrame:
@@ -88,20 +91,25 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """A bitmap of each line's shingles, and the number of places where they begin."""
+    """The number of each line's shingles, and a bitmap that tells in each bit
+    whether an odd number of them fall on it."""
+    each = lines.select("hash", F.explode(_shingle_set("units")).alias("shingle"))
     shingle = F.col("shingle")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(F.lit(63)).cast("int"))
     part = F.shiftright(shingle, 6).bitwiseAND(F.lit(BITMAP_LONGS - 1))
-    bits = [F.bit_or(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"b{k}") for k in range(BITMAP_LONGS)]
-    found = _shingles_of(lines, SHINGLE).groupBy("hash").agg(F.max("places").alias("n"), *bits)
+    bits = [F.call_function("bit_xor", F.when(part == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"b{k}") for k in range(BITMAP_LONGS)]
+    found = each.groupBy("hash").agg(F.count("*").alias("n"), *bits)
     return found.select("hash", "n", F.array(*(f"b{k}" for k in range(BITMAP_LONGS))).alias("bits"))
 
 
+def _differing(one: str, two: str) -> Column:
+    """In how many bits the bitmaps of two lines differ: in no more than the lines in shingles."""
+    return reduce(add, (F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{two}.bits")[k])) for k in range(BITMAP_LONGS)))
+
+
 def _may_be_similar(one: str, two: str) -> Column:
-    """Whether the bitmaps of two lines allow the similarity: the lines differ in
-    at least as many shingles as these do in bits."""
-    differing = reduce(add, (F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{two}.bits")[k])) for k in range(BITMAP_LONGS)))
-    return differing * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col(f"{one}.n") + F.col(f"{two}.n")) + 1e-9
+    """Whether the bitmaps of two lines allow the similarity."""
+    return _differing(one, two) * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col(f"{one}.n") + F.col(f"{two}.n")) + 1e-9
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -123,11 +131,13 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     lines = spark.read.parquet(f"{folder}/lines")
     _with_keys(lines.select("hash", _units("line").alias("units"))).write.parquet(f"{folder}/keys")
 
-    # Keys of several lines, with the first line of each.
+    # Keys of several lines, with the centre of each: the line whose keys most lines share.
     keyed = spark.read.parquet(f"{folder}/keys").select(F.explode("keys").alias("key"), "hash")
-    heads = keyed.groupBy("key").agg(F.min("hash").alias("head"), F.max("hash").alias("last")).where("head < last").select("key", "head")
-    heads.write.parquet(f"{folder}/heads")
-    keyed.join(spark.read.parquet(f"{folder}/heads"), "key").distinct().write.parquet(f"{folder}/shared")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    keyed.join(sizes, "key").write.parquet(f"{folder}/sized")
+    sized = spark.read.parquet(f"{folder}/sized").withColumn("weight", F.sum("size").over(Window.partitionBy("hash")))
+    heads = sized.groupBy("key").agg(F.max(F.struct("weight", "hash")).alias("most")).select("key", F.col("most.hash").alias("head"))
+    sized.select("key", "hash").join(heads, "key").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     # One text for each line that shares a key.
@@ -144,24 +154,41 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     sketches = spark.read.parquet(f"{folder}/sketches")
     one, two = (texts.select(F.col("hash").alias(x), F.col("units").alias(f"{x}_units")) for x in "ab")
 
-    def compare(pairs: DataFrame, step: int) -> DataFrame:
-        """Verify pairs ``(a, b)`` on the whole lines; the components of all links so far."""
+    def compare(pairs: DataFrame, step: int, found: DataFrame | None = None) -> DataFrame:
+        """Verify pairs ``(a, b)`` on the whole lines; the components of all links so
+        far. These are still those ``found`` before if there are no pairs."""
         pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
-        pairs = spark.read.parquet(f"{folder}/pairs/step={step}").join(one, "a").join(two, "b")
-        _similar(pairs).write.parquet(f"{folder}/links/step={step}")
+        pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
+        if found is not None and pairs.isEmpty():
+            return found
+        _similar(pairs.join(one, "a").join(two, "b")).write.parquet(f"{folder}/links/step={step}")
         return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
 
-    # Each line with the first of its keys.
+    # Each line with the centres of its keys.
     one_sketch, two_sketch = (sketches.select(F.col("hash").alias(x), F.struct("n", "bits").alias(y)) for x, y in (("a", "one"), ("b", "two")))
     near = shared.where("head <> hash").select(F.col("head").alias("a"), F.col("hash").alias("b")).distinct()
     found = compare(near.join(one_sketch, "a").join(two_sketch, "b").where(_may_be_similar("one", "two")).select("a", "b"), 0)
 
-    # Keys that still join several components: their lines across these.
-    placed = shared.join(found, "hash", "left").select("key", "hash", F.coalesce("component", "hash").alias("component"))
-    several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    still = placed.join(several, "key", "left_semi").join(sketches.select("hash", "n", "bits"), "hash").select("key", F.struct("hash", "component", "n", "bits").alias("one"))
-    across = still.join(still.withColumnRenamed("one", "two"), "key").where("one.hash < two.hash and one.component <> two.component")
-    found = compare(across.where(_may_be_similar("one", "two")).select(F.col("one.hash").alias("a"), F.col("two.hash").alias("b")), 1)
+    def apart(found: DataFrame) -> DataFrame:
+        """The lines of keys that still join several components, with these (``line``)."""
+        placed = shared.join(found, "hash", "left").select("key", "head", "hash", F.coalesce("component", "hash").alias("component"))
+        several = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+        return placed.join(several, "key", "left_semi").join(sketches, "hash").select("key", "head", F.struct("hash", "component", "n", "bits").alias("one"))
+
+    # Each line of these with the most similar of a few others that its keys join it with.
+    still = apart(found)
+    some = still.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("one.hash")))).where(F.col("turn") <= CENTRES)
+    across = still.join(some.select("key", F.col("one").alias("two")), "key").where("one.component <> two.component").where(_may_be_similar("one", "two"))
+    best = across.groupBy("one.hash").agg(F.min_by("two.hash", _differing("one", "two")).alias("b"))
+    found = compare(best.select(F.least("hash", "b").alias("a"), F.greatest("hash", "b").alias("b")), 1, found)
+
+    # What is still outside the component of its key's centre, with all others.
+    still = apart(found)
+    main = still.where("one.hash = head").select("key", F.col("one.component").alias("main"))
+    still = still.join(main, "key").select("key", "one", F.expr("one.component <> main").alias("outside"))
+    across = still.where("outside").select("key", "one").join(still.withColumnRenamed("one", "two"), "key")
+    across = across.where("one.component <> two.component and (one.hash < two.hash or not outside)").where(_may_be_similar("one", "two"))
+    found = compare(across.select(F.least("one.hash", "two.hash").alias("a"), F.greatest("one.hash", "two.hash").alias("b")), 2, found)
 
     # The first place of each component stays.
     grouped = places.join(found, "hash", "left").select("hash", "place", F.coalesce("component", "hash").alias("component"))

@@ -121,6 +121,32 @@ def test_near_copies_of_lines_meet_past_an_unlike_first_line(spark):
     assert {(r["doc_id"], r["kept_id"]) for r in gone} >= {(2 * i + 1, 2 * i) for i in range(300)} and len(gone) == 300
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    # Made-up lines: each has four other words than the first, so only the first is similar to all.
+    draw = random.Random(7)
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+
+    first = [word() for _ in range(60)]
+    rows = [(0, " ".join(first))]
+    for i in range(1, 150):
+        words = list(first)
+        for at in draw.sample(range(60), 4):
+            words[at] = word()
+        rows.append((i, " ".join(words)))
+    compared, similar = [], repeated_lines._similar
+
+    def counted(pairs):
+        compared.append(pairs.count())
+        return similar(pairs)
+
+    monkeypatch.setattr(repeated_lines, "_similar", counted)
+    gone = repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(gone) >= 145 and {r["kept_id"] for r in gone} == {0}
+    assert sum(compared) < 3 * len(rows)
+
+
 def test_lines_without_spaces_are_compared_throughout(spark):
     # Made-up addresses and table rows: copies differ at the start, others share it.
     draw = random.Random(4)
