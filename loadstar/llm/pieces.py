@@ -23,6 +23,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -31,8 +32,10 @@ from loadstar.runtime import ship_package
 
 # Scores are kept as whole millionths, so that ties are exact.
 _UNIT = 1_000_000
-# Words that a task remembers.
-_REMEMBERED = 500_000
+# Words that a task remembers, at most: half of them since the last half was full.
+_REMEMBERED = 200_000
+# Texts whose encodings are held at once.
+_TEXTS = 1000
 
 ENCODED = (
     "ids array<int>, n_tokens int, score double, "
@@ -55,6 +58,13 @@ def _word_pattern(pieces) -> str:
     return f" +[^ {alone}]*|[{alone}]|[^ {alone}]+" if alone else " +[^ ]*|[^ ]+"
 
 
+def _bytes_of(pieces: SentencePieceProcessor, i: int) -> bytes:
+    """What piece ``i`` stands for in a text; control pieces stand for nothing."""
+    if pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i):
+        return b""
+    return bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
+
+
 class PieceEncoder(dict):
     """Maps each word to its best segmentation: the ids, packed as 32-bit
     integers, the score, and how much the second best loses against it."""
@@ -62,6 +72,7 @@ class PieceEncoder(dict):
     def __init__(self, model: bytes, n: int = 2):
         super().__init__()
         self.n = n
+        self.older: dict[str, tuple[bytes, int, int]] = {}
         self.searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
         pieces = SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
@@ -72,8 +83,7 @@ class PieceEncoder(dict):
             # Merge ranks, not log probabilities: take them as ranks under Zipf's law.
             order = sorted(plain, key=lambda i: -scores[i])
             scores = {i: -math.log(rank + 2) for rank, i in enumerate(order)}
-        self.bytes_of = [b"" if special[i] else bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in range(size)]
-        self.byte_ids = {self.bytes_of[i][0]: i for i in range(size) if pieces.is_byte(i)}
+        self.byte_ids = {_bytes_of(pieces, i)[0]: i for i in range(size) if pieces.is_byte(i)}
         self.unknown = round((min(scores.values()) - 10) * _UNIT)
         # Every start of a piece is a key; those that are no piece themselves hold None.
         self.lattice: dict[str, tuple[int, tuple[int, ...]] | None] = {}
@@ -130,43 +140,72 @@ class PieceEncoder(dict):
             for start, (score, piece_ids) in into[end]:
                 made += 1
                 heapq.heappush(heap, (-(after + score + best[start]), start, made, after + score, (piece_ids, rest)))
-        if len(self.searched) >= _REMEMBERED // 10:
+        if len(self.searched) >= _REMEMBERED // 20:
             self.searched.clear()
         self.searched[word] = found
         return found
 
     def __missing__(self, word: str) -> tuple[bytes, int, int]:
-        # The search's first way back from the end. As the forward scores are
-        # exact, the best branch that it leaves aside is the second best result.
-        best, into = self.forward(word)
-        end, after, second, parts = len(word), 0, -(10**18), []
+        # Words that are met again move on to the newer half.
+        entry = self.older.pop(word, None) or self.segment(word)
+        if len(self) >= _REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self[word] = entry
+        return entry
+
+    def segment(self, word: str) -> tuple[bytes, int, int]:
+        """The best segmentation of ``word``: its packed ids, its score, and how
+        much the second best loses against it."""
+        # The forward pass without its lattice: the two best scores up to each
+        # position, and the piece that ends the best.
+        length, lookup = len(word), self.lattice.get
+        best = [0] + [-(10**18)] * length
+        second = [-(10**18)] * (length + 1)
+        came = [0] * (length + 1)
+        last: list[tuple[int, ...]] = [()] * (length + 1)
+        for start in range(length):
+            here, other = best[start], second[start]
+            if not lookup(word[start]):
+                score, end = here + self.unknown, start + 1
+                if score > best[end]:
+                    second[end] = max(best[end], other + self.unknown)
+                    best[end], came[end], last[end] = score, start, tuple(self.byte_ids[b] for b in word[start].encode())
+                elif score > second[end]:
+                    second[end] = score
+            for end in range(start + 1, length + 1):
+                piece = lookup(word[start:end], 0)
+                if piece:
+                    score = here + piece[0]
+                    if score > best[end]:
+                        before, after = best[end], other + piece[0]
+                        second[end] = before if before > after else after
+                        best[end] = score
+                        came[end] = start
+                        last[end] = piece[1]
+                    elif score > second[end]:
+                        second[end] = score
+                elif piece == 0:
+                    break
+        end, parts = length, []
         while end:
-            taken = None
-            for edge in into[end]:
-                reach = best[edge[0]] + edge[1][0]
-                if taken is None and reach == best[end]:
-                    taken = edge
-                elif reach + after > second:
-                    second = reach + after
-            end = taken[0]
-            after += taken[1][0]
-            parts.append(taken[1][1])
+            parts.append(last[end])
+            end = came[end]
         ids = array("i")
         for part in reversed(parts):
             ids.extend(part)
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = entry = (ids.tobytes(), after, after - second)
-        return entry
+        return ids.tobytes(), best[-1], best[-1] - second[-1]
 
-    def encode(self, text: str | None) -> tuple[bytes, float, list[dict]]:
-        """Packed ids of the best segmentation, its score, and the next ones as
-        edits to it: from token ``at`` on, ``dropped`` tokens give way to ``ids``."""
+    def encode(self, text: str | None) -> tuple[bytes, float, list[tuple]]:
+        """Packed ids of the best segmentation, its score, and the next ones, each
+        with its score and its edits ``(at, dropped, ids)`` to the best: from token
+        ``at`` on, ``dropped`` tokens give way to ``ids``."""
         if not text:
             return b"", 0.0, []
         words = self.words.findall(" " + text)
-        packed, scores, gaps = zip(*map(self.__getitem__, words))
-        score = sum(scores)
+        found = list(map(self.__getitem__, words))
+        packed, gaps = [x[0] for x in found], [x[2] for x in found]
+        score = sum([x[1] for x in found])
         ranked: list[tuple[int, tuple]] = [(0, ())]
         if self.n > 1:
             # The next best texts change the words that lose least.
@@ -180,14 +219,9 @@ class PieceEncoder(dict):
         others = []
         before = [0, *accumulate(map(len, packed))] if len(ranked) > 1 else []
         for loss, edits in ranked[1:]:
-            changed = [{"at": before[at] // 4, "dropped": len(packed[at]) // 4, "ids": list(ids)} for at, ids in sorted(edits)]
-            others.append({"score": (score - loss) / _UNIT, "edits": changed})
+            others.append(((score - loss) / _UNIT, [(before[at] // 4, len(packed[at]) // 4, ids) for at, ids in sorted(edits)]))
         return b"".join(packed), score / _UNIT, others
 
-    def decode(self, ids) -> str:
-        """The text of ``ids``; control pieces have none."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
-
 
 _ENCODERS: dict[tuple[int, int], PieceEncoder] = {}
 
@@ -200,6 +234,45 @@ def _encoder(model, n: int) -> PieceEncoder:
     return _ENCODERS[key]
 
 
+def _list_of(lists: list, values: pa.Array) -> pa.ListArray:
+    """``values`` dealt to lists as long as ``lists``."""
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), values)
+
+
+def _as_column(alternatives: list[list[tuple]]) -> pa.ListArray:
+    """The alternatives of some texts, built column by column."""
+    each = [x for row in alternatives for x in row]
+    edits = [x for _, changed in each for x in changed]
+    ids = _list_of([x[2] for x in edits], pa.array([i for x in edits for i in x[2]], pa.int32()))
+    changes = pa.StructArray.from_arrays([pa.array([x[0] for x in edits], pa.int32()), pa.array([x[1] for x in edits], pa.int32()), ids], ["at", "dropped", "ids"])
+    scored = pa.StructArray.from_arrays([pa.array([x[0] for x in each], pa.float64()), _list_of([x[1] for x in each], changes)], ["score", "edits"])
+    return _list_of(alternatives, scored)
+
+
+_DECODERS: dict[int, pa.Array] = {}
+
+
+def _decoder(model) -> pa.Array:
+    """The bytes of each piece, kept by the worker from task to task."""
+    key = hash(model.value)
+    if key not in _DECODERS:
+        pieces = SentencePieceProcessor(model_proto=model.value)
+        _DECODERS[key] = pa.array([_bytes_of(pieces, i) for i in range(pieces.get_piece_size())], pa.binary())
+    return _DECODERS[key]
+
+
+def _texts_of(ids: pa.ListArray, bytes_of: pa.Array) -> pa.Array:
+    """The texts of lists of ids, without the space that encoding puts before each."""
+    parts = pa.ListArray.from_arrays(ids.offsets, bytes_of.take(ids.values))
+    joined = pc.if_else(ids.is_valid(), pc.binary_join(parts, b""), pa.scalar(None, pa.binary()))
+    try:
+        whole = joined.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that no text was encoded to
+        whole = pa.array([x if x is None else x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+    return pc.utf8_slice_codeunits(whole, 1)
+
+
 def _shared_model(spark, path: str | None):
     with open(path or default_model(), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -215,13 +288,12 @@ def encode_pieces(documents: DataFrame, n: int = 2, text: str = "text", keep: tu
     model = _shared_model(spark, model_path)
     chosen = documents.select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[:-1])
-    kinds = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model, n)
         for whole in batches:
-            for start in range(0, len(whole), 1000):  # bounds the ids held at once
-                batch = whole.slice(start, 1000)
+            for start in range(0, len(whole), _TEXTS):
+                batch = whole.slice(start, _TEXTS)
                 packed, scores, others = [], [], []
                 for value in batch.column(len(keep)):
                     ids, score, rest = encoder.encode(value.as_py())
@@ -231,7 +303,7 @@ def encode_pieces(documents: DataFrame, n: int = 2, text: str = "text", keep: tu
                 counts = np.array([len(x) // 4 for x in packed], np.int32)
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                columns = [*batch.columns[:-1], ids, pa.array(counts), pa.array(scores, pa.float64()), pa.array(others, kinds)]
+                columns = [*batch.columns[:-1], ids, pa.array(counts), pa.array(scores, pa.float64()), _as_column(others)]
                 yield pa.RecordBatch.from_arrays(columns, [*keep, "ids", "n_tokens", "score", "alternatives"])
 
     return chosen.mapInArrow(run, f"{schema}, {ENCODED}" if schema else ENCODED)
@@ -243,9 +315,10 @@ def decode_pieces(encoded: DataFrame, ids: str = "ids", to: str = "text", model_
     ship_package(spark)
     model = _shared_model(spark, model_path)
 
-    @F.pandas_udf("string")
-    def decoded(values):
-        encoder = _encoder(model, 1)
-        return values.map(lambda x: None if x is None else encoder.decode(x.tolist()))
+    @F.arrow_udf("string")
+    def decoded(values: pa.Array) -> pa.Array:
+        bytes_of = _decoder(model)
+        parts = [_texts_of(pa.concat_arrays([values.slice(start, _TEXTS)]), bytes_of) for start in range(0, len(values), _TEXTS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return encoded.withColumn(to, decoded(ids))

@@ -247,6 +247,16 @@ def test_n_best_equals_all_segmentations():
         assert encoder[word][1:] == (expected[0], expected[0] - expected[1])
 
 
+def test_a_task_remembers_frequent_words_and_few_others():
+    # Made-up words: one in every text, and 300,000 that come once.
+    with open(pieces.default_model(), "rb") as file:
+        encoder = pieces.PieceEncoder(file.read(), 1)
+    for start in range(0, 300_000, 1000):
+        encoder.encode("often " + " ".join(f"x{i:06}" for i in range(start, start + 1000)))
+    assert len(encoder) + len(encoder.older) <= 200_000
+    assert " often" in encoder or " often" in encoder.older
+
+
 def test_token_totals_equal_plain_sums(docs, empty):
     with open(token_counts.default_ranks(), "rb") as file:
         encoding = token_counts.load_encoding(file.read())
