@@ -3,7 +3,7 @@
 The links are rewritten round by round with the large-star and small-star
 steps of Kiveris et al. (2014), a distributed union-find: each node's links
 move to the smallest node it knows, until every component is a star around its
-smallest node. Each round is checkpointed, which cuts the lineage and survives
+smallest node. Each step is checkpointed, which cuts the lineage and survives
 lost executors.
 """
 
@@ -14,28 +14,21 @@ from pyspark.sql import functions as F
 
 from loadstar.runtime import checkpoint_root
 
-# A node's links are dealt to so many tasks, so that a node linked with a
-# large part of all others is not one task's work.
-SALTS = 8
 
-
-def _with_minimum(links: DataFrame, smallest: DataFrame) -> DataFrame:
-    """Each link ``(u, v)`` with ``m``, the smallest node known to ``u``."""
-    salted = links.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
-    dealt = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return salted.join(dealt, ["u", "salt"]).select("u", "v", "m")
+def _with_minimum(links: DataFrame) -> DataFrame:
+    """Each link ``(u, v)`` with ``m``, the smallest node that ``u`` is linked with.
+    Spark splits the links of a node that is linked with a large part of all others."""
+    return links.join(links.groupBy("u").agg(F.min("v").alias("m")), "u")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return _with_minimum(both, smallest).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    both = links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
+    return _with_minimum(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    moved = _with_minimum(links, smallest).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+    # The link with the smallest node stays; the others' ends move there.
+    return _with_minimum(links).select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -58,4 +51,5 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if now == seen or now[0] == 0:
             return state.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = now
-        state = _small_star(_large_star(state)).checkpoint()
+        # One step at a time: each reads its links twice, and a plan of both would hold the first step twice.
+        state = _small_star(_large_star(state).checkpoint()).checkpoint()

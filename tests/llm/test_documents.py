@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadstar.llm import licenses, mixing, near_copies, pieces, quality, queries, repeated_lines, surrogates, token_counts, top_products, toxicity
+from loadstar.llm import components, licenses, mixing, near_copies, pieces, quality, queries, repeated_lines, surrogates, token_counts, top_products, toxicity
 
 SCHEMA = "doc_id long, text string, source string, extra string"
 PLAIN = " ".join(f"word{i} goes on" for i in range(40))
@@ -121,6 +121,21 @@ def test_near_copies_of_lines_meet_past_an_unlike_first_line(spark):
     assert {(r["doc_id"], r["kept_id"]) for r in gone} >= {(2 * i + 1, 2 * i) for i in range(300)} and len(gone) == 300
 
 
+def test_each_step_of_components_joins_once(spark, monkeypatch, capsys):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    joins, keep = [], type(links).checkpoint
+
+    def counted(frame, *args):
+        capsys.readouterr()
+        frame.explain()
+        joins.append(capsys.readouterr().out.count("Join "))
+        return keep(frame, *args)
+
+    monkeypatch.setattr(type(links), "checkpoint", counted)
+    assert {tuple(r) for r in components.connected_components(links, "a", "b").collect()} == {(i, 0) for i in range(1, 41)}
+    assert max(joins) == 1
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     # Made-up lines: each has four other words than the first, so only the first is similar to all.
     draw = random.Random(7)
