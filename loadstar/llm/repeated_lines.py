@@ -122,14 +122,16 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "repeated_lines")
-    lines = (
+    # Texts are split anew where they are needed: a copy of them would take as much disk as the documents.
+    split = (
         documents.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
         .withColumn("line", F.lower(F.trim("line")))
         .where(F.regexp_like("line", F.lit(r"\S")))
+        .withColumn("hash", F.xxhash64("line"))
     )
-    lines.select("id", "line_no", "line", F.xxhash64("line").alias("hash")).write.parquet(f"{folder}/lines")
+    split.select("id", "line_no", "hash").write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    _with_keys(lines.select("hash", _units("line").alias("units"))).write.parquet(f"{folder}/keys")
+    _with_keys(split.select("hash", _units("line").alias("units"))).write.parquet(f"{folder}/keys")
 
     # Keys of several lines, with the centre of each: the line whose keys most lines share.
     keyed = spark.read.parquet(f"{folder}/keys").select(F.explode("keys").alias("key"), "hash")
@@ -145,7 +147,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
     places.write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
     chosen = places.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place.id", "place.line_no")
-    texts = lines.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
+    texts = split.alias("l").join(chosen.alias("c"), F.expr("l.hash = c.hash and l.id <=> c.id and l.line_no = c.line_no")).select("l.hash", "l.line").dropDuplicates(["hash"])
 
     # What comparisons need of each.
     texts.select("hash", _units("line").alias("units")).write.parquet(f"{folder}/texts")
@@ -156,13 +158,16 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text: str =
 
     def compare(pairs: DataFrame, step: int, found: DataFrame | None = None) -> DataFrame:
         """Verify pairs ``(a, b)`` on the whole lines; the components of all links so
-        far. These are still those ``found`` before if there are no pairs."""
+        far. Those ``found`` before stand for the links of earlier steps."""
         pairs.distinct().write.parquet(f"{folder}/pairs/step={step}")
         pairs = spark.read.parquet(f"{folder}/pairs/step={step}")
         if found is not None and pairs.isEmpty():
             return found
         _similar(pairs.join(one, "a").join(two, "b")).write.parquet(f"{folder}/links/step={step}")
-        return connected_components(spark.read.parquet(f"{folder}/links"), "a", "b").withColumnRenamed("node", "hash")
+        links = spark.read.parquet(f"{folder}/links/step={step}")
+        if found is not None:
+            links = links.unionByName(found.select(F.col("hash").alias("a"), F.col("component").alias("b")))
+        return connected_components(links, "a", "b").withColumnRenamed("node", "hash")
 
     # Each line with the centres of its keys.
     one_sketch, two_sketch = (sketches.select(F.col("hash").alias(x), F.struct("n", "bits").alias(y)) for x, y in (("a", "one"), ("b", "two")))

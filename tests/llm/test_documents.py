@@ -121,6 +121,15 @@ def test_near_copies_of_lines_meet_past_an_unlike_first_line(spark):
     assert {(r["doc_id"], r["kept_id"]) for r in gone} >= {(2 * i + 1, 2 * i) for i in range(300)} and len(gone) == 300
 
 
+def test_comparing_lines_keeps_no_copy_of_their_texts(spark, monkeypatch, tmp_path):
+    # Made-up lines of 1,000 characters, none like another.
+    draw = random.Random(8)
+    rows = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=1000))) for i in range(2000)]
+    monkeypatch.setattr(repeated_lines, "new_run_dir", lambda *_: f"{tmp_path}/run")
+    assert repeated_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(p.stat().st_size for p in tmp_path.rglob("*.parquet") if p.is_file()) < 500_000
+
+
 def test_each_step_of_components_joins_once(spark, monkeypatch, capsys):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
     joins, keep = [], type(links).checkpoint
