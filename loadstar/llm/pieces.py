@@ -7,8 +7,9 @@ which meets complete segmentations in order of their scores.
 
 No piece runs over the start of a word, so the lattice of a text falls apart
 into those of its words. Each distinct word is searched once per task, and the
-n best of a text are joined from those of its words. Characters that no piece
-covers are written as bytes, so decoding restores every text exactly.
+n best of a text are joined from those of its words. The new words of many texts
+take the forward pass together, in arrays. Characters that no piece covers are
+written as bytes, so decoding restores every text exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import math
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,11 @@ from loadstar.runtime import ship_package
 # Scores are kept as whole millionths, so that ties are exact.
 _UNIT = 1_000_000
 # Words that a task remembers, at most: half of them since the last half was full.
-_REMEMBERED = 200_000
-# Texts whose encodings are held at once.
-_TEXTS = 1000
+_REMEMBERED = 100_000
+# Texts whose encodings are held at once, and texts whose new words are segmented together.
+_TEXTS, _TOGETHER = 1000, 100
+# Words that go through arrays at once, and the longest of them. Fewer or longer ones are faster alone.
+_FEWEST, _MOST, _LONGEST = 100, 4096, 64
 
 ENCODED = (
     "ids array<int>, n_tokens int, score double, "
@@ -65,6 +69,99 @@ def _bytes_of(pieces: SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
 
 
+class _Trie:
+    """The starts of all pieces as a trie in arrays. The child of a node for a
+    character is at the node's ``base`` plus the character's code, if ``parent``
+    names the node there."""
+
+    def __init__(self, lattice: dict[str, tuple[int, tuple[int, ...]] | None]):
+        nodes = {"": 0} | {text: k for k, text in enumerate(lattice, 1)}
+        codes = {c: k for k, c in enumerate(sorted({text[-1] for text in lattice}))}
+        self.other = len(codes)
+        self.codes = np.full(0x110000, self.other, np.int32)
+        self.codes[[ord(c) for c in codes]] = list(codes.values())
+        self.scores = np.array([0] + [piece[0] if piece else 0 for piece in lattice.values()], np.int64)
+        self.ids = np.array([-1] + [piece[1][0] if piece else -1 for piece in lattice.values()], np.int32)
+        children = defaultdict(list)
+        for text, node in nodes.items():
+            if text:
+                children[nodes[text[:-1]]].append((codes[text[-1]], node))
+        # The nodes with most children choose their places first, while most are free.
+        size, at = 8 * len(nodes), 0
+        self.base = np.zeros(len(nodes), np.int32)
+        taken: dict[int, tuple[int, int]] = {}
+        for node, below in sorted(children.items(), key=lambda x: -len(x[1])):
+            while any(at + code in taken for code, _ in below):
+                at = (at + 7919) % size
+            self.base[node] = at
+            taken.update((at + code, (node, child)) for code, child in below)
+            at = (at + 7919) % size
+        self.parent, self.child = np.full(size + self.other + 1, -1, np.int32), np.zeros(size + self.other + 1, np.int32)
+        places = list(taken)
+        self.parent[places], self.child[places] = zip(*taken.values())
+        # Whether a character is a piece by itself.
+        single = np.zeros(self.other + 1, bool)
+        for code, node in children[0]:
+            single[code] = self.ids[node] >= 0
+        self.single = single
+
+    def segment(self, words: list[str]) -> Iterator[tuple[bytes, int, int] | None]:
+        """For each of ``words`` what ``PieceEncoder.segment`` gives, or None if
+        it has characters that are no pieces."""
+        lengths, n = np.array([len(w) for w in words]), len(words)
+        longest = int(lengths.max())
+        points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        # A row for each position holds the words' characters there; past its end, a word has none that a piece goes on with.
+        chars = np.full((n, longest + 1), self.other, np.int32)
+        inside = np.arange(longest + 1) < lengths[:, None]
+        chars[inside] = self.codes[points]
+        covered = (self.single[chars] | ~inside).all(axis=1)
+        chars = chars.T.ravel()
+
+        # The pieces of each length, in the order of where they start.
+        found = []
+        start, node = np.arange(longest * n), np.zeros(longest * n, np.int32)
+        for size in range(1, longest + 1):
+            place = self.base[node] + chars[start + (size - 1) * n]
+            goes_on = np.flatnonzero(self.parent[place] == node)
+            if not len(goes_on):
+                break
+            start, node = start[goes_on], self.child[place[goes_on]]
+            ends = np.flatnonzero(self.ids[node] >= 0)
+            at, piece = start[ends], node[ends]
+            found.append((size, at, self.scores[piece], self.ids[piece], np.searchsorted(at, np.arange(longest + 1) * n).tolist()))
+
+        # The two best scores up to each position, and the piece that ends the best.
+        best, second = np.full((2, (longest + 1) * n), -(10**18))
+        best[:n] = 0
+        last, came = np.zeros((2, (longest + 1) * n), np.int32)
+        for k in range(longest):
+            for size, at, scores, ids, bounds in found:
+                part = slice(bounds[k], bounds[k + 1])
+                if part.start == part.stop:
+                    continue
+                here, gain = at[part], scores[part]
+                end = here + size * n
+                score, before = best[here] + gain, best[end]
+                better = score > before
+                second[end] = np.where(better, np.maximum(before, second[here] + gain), np.maximum(second[end], score))
+                best[end] = np.maximum(before, score)
+                end = end[better]
+                last[end], came[end] = ids[part][better], size
+
+        at = lengths * n + np.arange(n)
+        total, gap = best[at], best[at] - second[at]
+        columns, counts = [], np.zeros(n, np.int64)
+        while (left := (at >= n) & covered).any():
+            columns.append(last[at])
+            counts += left
+            at = at - came[at] * n
+        width = 4 * len(columns)
+        packed = np.stack(columns[::-1], axis=1).tobytes() if columns else b""
+        for k, (known, count, score, loss) in enumerate(zip(covered.tolist(), counts.tolist(), total.tolist(), gap.tolist()), 1):
+            yield (packed[k * width - 4 * count : k * width], score, loss) if known else None
+
+
 class PieceEncoder(dict):
     """Maps each word to its best segmentation: the ids, packed as 32-bit
     integers, the score, and how much the second best loses against it."""
@@ -94,6 +191,7 @@ class PieceEncoder(dict):
         for i, text in texts.items():
             self.lattice[text] = (round(scores[i] * _UNIT), (i,))
         self.words = re.compile(_word_pattern(texts.values()))
+        self.trie: _Trie | None = None
 
     def forward(self, word: str) -> tuple[list[int], list[list[tuple[int, tuple]]]]:
         """The best score up to each position of ``word``, and the pieces that end
@@ -196,20 +294,46 @@ class PieceEncoder(dict):
             ids.extend(part)
         return ids.tobytes(), best[-1], best[-1] - second[-1]
 
+    def learn(self, words: set[str]) -> None:
+        """Segment those of ``words`` that are new, together."""
+        unmet = [w for w in words if w not in self]
+        again = {w: self.older[w] for w in unmet if w in self.older}
+        new = sorted((w for w in unmet if len(w) <= _LONGEST and w not in again), key=len)
+        if len(new) < _FEWEST:
+            return
+        self.trie = self.trie or _Trie(self.lattice)
+        if len(self) + len(again) + len(new) > _REMEMBERED // 2:
+            self.older = dict(self)
+            self.clear()
+        self.update(again)
+        for start in range(0, len(new), _MOST):
+            part = new[start : start + _MOST]
+            self.update((word, entry) for word, entry in zip(part, self.trie.segment(part)) if entry)
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[tuple[bytes, float, list[tuple]]]:
+        """``encode`` for each of ``texts``."""
+        for start in range(0, len(texts), _TOGETHER):
+            split = [self.words.findall(" " + text) if text else [] for text in texts[start : start + _TOGETHER]]
+            self.learn(set(chain.from_iterable(split)))
+            yield from map(self.join, split)
+
     def encode(self, text: str | None) -> tuple[bytes, float, list[tuple]]:
         """Packed ids of the best segmentation, its score, and the next ones, each
         with its score and its edits ``(at, dropped, ids)`` to the best: from token
         ``at`` on, ``dropped`` tokens give way to ``ids``."""
-        if not text:
+        return self.join(self.words.findall(" " + text) if text else [])
+
+    def join(self, words: list[str]) -> tuple[bytes, float, list[tuple]]:
+        """The encodings of the text that consists of ``words``."""
+        if not words:
             return b"", 0.0, []
-        words = self.words.findall(" " + text)
         found = list(map(self.__getitem__, words))
-        packed, gaps = [x[0] for x in found], [x[2] for x in found]
-        score = sum([x[1] for x in found])
+        packed, scores, gaps = zip(*found)
+        score = sum(scores)
         ranked: list[tuple[int, tuple]] = [(0, ())]
         if self.n > 1:
             # The next best texts change the words that lose least.
-            for at in heapq.nsmallest(self.n - 1, range(len(words)), key=gaps.__getitem__):
+            for at in sorted(range(len(words)), key=gaps.__getitem__)[: self.n - 1]:
                 most = ranked[-1][0] if len(ranked) == self.n else math.inf
                 if gaps[at] > most:
                     break
@@ -295,8 +419,7 @@ def encode_pieces(documents: DataFrame, n: int = 2, text: str = "text", keep: tu
             for start in range(0, len(whole), _TEXTS):
                 batch = whole.slice(start, _TEXTS)
                 packed, scores, others = [], [], []
-                for value in batch.column(len(keep)):
-                    ids, score, rest = encoder.encode(value.as_py())
+                for ids, score, rest in encoder.encode_all(batch.column(len(keep)).to_pylist()):
                     packed.append(ids)
                     scores.append(score)
                     others.append(rest)

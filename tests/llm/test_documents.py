@@ -271,6 +271,22 @@ def test_n_best_equals_all_segmentations():
         assert encoder[word][1:] == (expected[0], expected[0] - expected[1])
 
 
+def test_new_words_of_many_texts_are_segmented_together(monkeypatch):
+    # Made-up words; some are long, and some have characters that are no pieces.
+    words = [f"{a}{b}tion{i}" for i, (a, b) in enumerate(itertools.product(("the", "aaaa", "über", "日本", "x-"), "abcdefghijklmnopqrstuvwxyz"))]
+    odd = ["\U0001f9ff\U000e0041", "ab\ue000c", "long" * 40]
+    texts = [" ".join(words[:70]), None, "", "\n\t ".join(words[60:] + odd), "  " + odd[1]]
+    with open(pieces.default_model(), "rb") as file:
+        model = file.read()
+    expected = [pieces.PieceEncoder(model, 4).encode(text) for text in texts]
+    encoder, alone = pieces.PieceEncoder(model, 4), []
+    segment = encoder.segment
+    monkeypatch.setattr(encoder, "segment", lambda word: alone.append(word) or segment(word))
+    assert list(encoder.encode_all(texts)) == expected
+    # White space that is no piece is left as an empty word here.
+    assert {word.strip() for word in alone} <= {*odd, ""}
+
+
 def test_a_task_remembers_frequent_words_and_few_others():
     # Made-up words: one in every text, and 300,000 that come once.
     with open(pieces.default_model(), "rb") as file:
